@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.growth import growth_by_era
 from quarry.plans import dashboard as dash
+from quarry.plans import harmonize as harm
+from quarry.plans import reports as rep
+from quarry.plans import validate as val
 from quarry.plans.selection import Selection, parse_label
+from quarry.sources.sdmx import latest_vintage
 from quarry.sources.tables import read_table
 
 # Named eras compared in releases: before COVID (2014 Q4 - 2019 Q1) and after (2021 Q2 - 2025 Q3).
@@ -170,3 +174,32 @@ def rank_countries_by_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.panel_key_conflicts(_q(spark, tables_dir))
+
+
+# --- SDMX feeds and the annual build -------------------------------------------------
+
+
+def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
+def sdmx_latest_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_vintage(_t(spark, tables_dir, "sdmx_coded_obs"))
+
+
+def harmonize_sdmx_gva(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return harm.harmonize_sdmx_gva(_t(spark, tables_dir, "sdmx_coded_obs"), _t(spark, tables_dir, "code_lists"))
+
+
+def harmonize_sdmx_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return harm.harmonize_sdmx_productivity(_t(spark, tables_dir, "sdmx_coded_obs"), _t(spark, tables_dir, "code_lists"))
+
+
+def growth_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.growth_league_table(_t(spark, tables_dir, "sdmx_labelled_obs"), "2025-Q3")
+
+
+def parse_quarter_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.parse_quarter_labels(
+        _t(spark, tables_dir, "sdmx_coded_obs"), _t(spark, tables_dir, "sdmx_labelled_obs"), _t(spark, tables_dir, "sheet_cells")
+    )

@@ -18,6 +18,7 @@ from quarry.operators.clean import filter_dimensions, filter_period_range
 from quarry.operators.copies import compact
 from quarry.operators.growth import growth_qoq, growth_yoy, quarter_of_year_filter, series_growth
 from quarry.operators.rank import order_pinned_first, with_position
+from quarry.operators.reshape import complete_grid
 from quarry.operators.rebase import (
     ANNUAL_KEYS,
     QUARTERLY_KEYS,
@@ -216,26 +217,11 @@ def growth_yoy_panel(panel: DataFrame, quarter_of_year: int = 4, fill: str = "ff
 
 
 def densify_quarterly_panel(panel: DataFrame) -> DataFrame:
-    """Panel rows plus a NULL-valued row for every (series, observed quarter) cell that is absent.
-
-    The quarter span is two scalar subqueries; each series expands it with
-    ``sequence`` and a semi join against the distinct observed quarters (a list
-    bounded by the calendar) removes quarters no series has.  Cells already
-    present are removed with an anti join on the full cell key.
-    """
+    """Panel rows plus a NULL-valued row for every (series, observed quarter) cell that is absent."""
     keyed = panel.withColumn("_period", period_of_quarter("quarter"))
-    lo = keyed.select(F.min("_period")).scalar()
-    hi = keyed.select(F.max("_period")).scalar()
-    observed = keyed.select("_period").distinct()
-    series = panel.select(*QUARTERLY_KEYS).distinct()
-    grid = series.select(*QUARTERLY_KEYS, F.explode(F.sequence(lo, hi)).alias("_period"))
-    grid = grid.join(observed, "_period", "left_semi")
-    present = keyed.select(*QUARTERLY_KEYS, "_period").distinct()
-    cond = [grid[k].eqNullSafe(present[k]) for k in [*QUARTERLY_KEYS, "_period"]]
-    missing = grid.join(present, cond, "left_anti").select(
-        (F.col("_period") / 4.0).alias("quarter"),
-        *QUARTERLY_KEYS,
-        F.lit(None).cast("double").alias("value"),
+    missing = complete_grid(keyed.select(*QUARTERLY_KEYS, "_period"), QUARTERLY_KEYS, "_period")
+    missing = missing.select(
+        (F.col("_period") / 4.0).alias("quarter"), *QUARTERLY_KEYS, F.lit(None).cast("double").alias("value")
     )
     return panel.select(*PANEL_COLUMNS).unionByName(missing.select(*PANEL_COLUMNS))
 

@@ -1,6 +1,7 @@
 import math
 import os
 from collections import Counter
+from datetime import timezone
 
 import pytest
 from pyspark.sql import SparkSession
@@ -32,6 +33,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return round(v, digits) + 0.0
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None).isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
