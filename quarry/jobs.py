@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.growth import growth_by_era
+from quarry.plans import bulletin_plans as bplans
 from quarry.plans import dashboard as dash
 from quarry.plans import harmonize as harm
 from quarry.plans import reports as rep
+from quarry.plans import sheet_plans as splans
 from quarry.plans import validate as val
 from quarry.plans.selection import Selection, parse_label
+from quarry.sources import bulletins, workbooks
 from quarry.sources.sdmx import latest_vintage
 from quarry.sources.tables import read_table
 
@@ -203,3 +206,50 @@ def parse_quarter_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return val.parse_quarter_labels(
         _t(spark, tables_dir, "sdmx_coded_obs"), _t(spark, tables_dir, "sdmx_labelled_obs"), _t(spark, tables_dir, "sheet_cells")
     )
+
+
+# --- Flash-release bulletins ---------------------------------------------------------
+
+
+def read_bulletin_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bulletins.read_bulletin_records(_t(spark, tables_dir, "bulletin_files"))
+
+
+def harmonize_flash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bplans.harmonize_flash(_t(spark, tables_dir, "bulletin_files"))
+
+
+def method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bplans.method_comparison(_t(spark, tables_dir, "bulletin_files"))
+
+
+def anchored_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bplans.anchored_trend(_t(spark, tables_dir, "bulletin_files"))
+
+
+# --- Workbook cells ------------------------------------------------------------------
+
+
+def read_workbook_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # The division sheet's quarter labels and the section columns A to T ('A', 'C:W').
+    return workbooks.read_workbook_region(_t(spark, tables_dir, "sheet_cells"), "Table_23", 5, "A,C:W", 8)
+
+
+def match_sheet_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splans.match_sheet_headers(_t(spark, tables_dir, "sheet_cells"))
+
+
+def harmonize_division_gva(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splans.harmonize_division_gva(_t(spark, tables_dir, "sheet_cells"), _t(spark, tables_dir, "code_lists"))
+
+
+def harmonize_sector_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splans.harmonize_sector_sheet(_t(spark, tables_dir, "sheet_cells"), _t(spark, tables_dir, "code_lists"))
+
+
+def contribution_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splans.contribution_table(_t(spark, tables_dir, "sheet_cells"))
+
+
+def decomposition_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splans.decomposition_table(_t(spark, tables_dir, "sheet_cells"))
