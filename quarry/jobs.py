@@ -8,9 +8,12 @@ so the same job can be scheduled against any landing folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.growth import growth_by_era
+from quarry.plans import build, refresh, releases
 from quarry.plans import bulletin_plans as bplans
 from quarry.plans import dashboard as dash
 from quarry.plans import harmonize as harm
@@ -18,9 +21,10 @@ from quarry.plans import reports as rep
 from quarry.plans import sheet_plans as splans
 from quarry.plans import validate as val
 from quarry.plans.selection import Selection, parse_label
-from quarry.sources import bulletins, workbooks
+from quarry.sources import bulletins, panel_csv, storage, workbooks
 from quarry.sources.sdmx import latest_vintage
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
+from quarry.streaming import sdmx_latest as sdmx_stream
 
 # Named eras compared in releases: before COVID (2014 Q4 - 2019 Q1) and after (2021 Q2 - 2025 Q3).
 COVID_ERAS = (("pre-COVID", "2014 Q4", "2019 Q1"), ("post-COVID", "2021 Q2", "2025 Q3"))
@@ -253,3 +257,90 @@ def contribution_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decomposition_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splans.decomposition_table(_t(spark, tables_dir, "sheet_cells"))
+
+
+# --- Writing, building, refreshing and streaming -------------------------------------
+
+# The exported selection: hourly productivity growth of the flagship countries and
+# two regions whose names are not ASCII.
+EXPORT = Selection(
+    countries=("UK", "Germany", "France", "Årdholm X000000", "Ćervik X000003"),
+    variable="Output Per Hour",
+    industries=("Total", "Manufacturing"),
+    start="2018 Q1",
+    end="2025 Q3",
+    view="qoq",
+)
+SELECTION_CSV_SCHEMA = (
+    "quarter_label STRING, quarter DOUBLE, country STRING, industry STRING, variable STRING, value DOUBLE, growth DOUBLE"
+)
+
+
+def write_panel_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    annual = _a(spark, tables_dir)
+    path = storage.fresh_dir(spark, "write_panel_csv")
+    panel_csv.write_panel_csv(annual, path, panel_csv.ANNUAL_HEADER)
+    back = panel_csv.read_panel_csv(spark, path, panel_csv.ANNUAL_CSV_SCHEMA)
+    panel_csv.assert_same_multiset(back, annual, "annual panel CSV")
+    return back
+
+
+def export_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = dash.query_quarterly(_q(spark, tables_dir), EXPORT)
+    path = storage.fresh_dir(spark, "export_selection")
+    panel_csv.write_panel_csv(rows, path)
+    back = panel_csv.read_panel_csv(spark, path, SELECTION_CSV_SCHEMA)
+    panel_csv.assert_same_multiset(back, rows, "exported selection")
+    return back
+
+
+def build_annual_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    panel = harm.build_annual_panel(_t(spark, tables_dir, "sdmx_labelled_obs"), _t(spark, tables_dir, "code_lists"))
+    path = storage.fresh_dir(spark, "build_annual_panel")
+    panel_csv.write_panel_csv(panel, path)
+    return panel_csv.read_panel_csv(spark, path, panel_csv.ANNUAL_CSV_SCHEMA)
+
+
+def build_quarterly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    panel = build.build_quarterly_panel(
+        _t(spark, tables_dir, "sdmx_coded_obs"),
+        _t(spark, tables_dir, "bulletin_files"),
+        _t(spark, tables_dir, "sheet_cells"),
+        _t(spark, tables_dir, "code_lists"),
+    )
+    path = storage.fresh_dir(spark, "build_quarterly_panel")
+    panel_csv.write_panel_csv(panel, path)
+    return panel_csv.read_panel_csv(spark, path, panel_csv.QUARTERLY_CSV_SCHEMA)
+
+
+def refresh_quarterly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # One stored panel per landing folder, at a stable place so reruns continue it.
+    name = "quarterly_panel-" + hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return refresh.refresh_quarterly_panel(
+        spark,
+        storage.table_dir(spark, name),
+        _q(spark, tables_dir),
+        _t(spark, tables_dir, "sdmx_coded_obs"),
+        _t(spark, tables_dir, "bulletin_files"),
+        _t(spark, tables_dir, "sheet_cells"),
+        _t(spark, tables_dir, "code_lists"),
+    )
+
+
+def stream_sdmx_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = storage.fresh_dir(spark, "stream_sdmx_latest")
+    query = sdmx_stream.start_latest_vintage_stream(
+        spark, table_path(tables_dir, "sdmx_coded_obs"), f"{folder}/table", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    return sdmx_stream.read_latest_table(spark, f"{folder}/table")
+
+
+def build_release_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return releases.build_release_tables(
+        spark,
+        storage.fresh_dir(spark, "build_release_tables"),
+        _t(spark, tables_dir, "bulletin_files"),
+        _t(spark, tables_dir, "sheet_cells"),
+        _t(spark, tables_dir, "sdmx_labelled_obs"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIRS = (Path(__file__).with_name("sql"), Path(__file__).parent.parent / "sources" / "sql")
+SQL_DIRS = tuple(Path(__file__).parent.parent / pkg / "sql" for pkg in ("plans", "sources", "streaming"))
 
 
 def reference_sql() -> dict[str, str]:
