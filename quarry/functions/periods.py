@@ -36,39 +36,40 @@ def trim_space(c) -> Column:
     return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
 
 
-def _layout_parts(text: Column, layout: str) -> tuple[Column, Column, Column]:
-    pattern = LAYOUTS[layout]
-    matched = text.rlike(pattern)
-    if layout == "quarter_first":
-        year = F.regexp_extract(text, pattern, 2)
-        quarter = F.regexp_extract(text, pattern, 1)
-    else:
-        year = F.regexp_extract(text, pattern, 1)
-        quarter = F.regexp_extract(text, pattern, 2)
-    return matched, year, quarter
+def _normalised(text: Column, layouts) -> Column:
+    """Rewrite the accepted layouts to 'YYYY Qn'; other text is left as it is."""
+    norm = text
+    if "quarter_first" in layouts:
+        norm = F.regexp_replace(norm, QUARTER_FIRST, "$2 Q$1")
+    if "year_dash" in layouts:
+        norm = F.regexp_replace(norm, YEAR_DASH, "$1 Q$2")
+    return norm
+
+
+def _valid(text: Column, norm: Column, layouts) -> Column:
+    valid = norm.rlike(YEAR_FIRST)
+    if "year_first" not in layouts:
+        valid = valid & ~text.rlike(YEAR_FIRST)
+    return valid
 
 
 def label_to_period(c, layouts=("year_first", "quarter_first", "year_dash")) -> Column:
     """Period number of a quarter label, or NULL when it is not a valid label.
 
-    ``layouts`` restricts which of the three layouts are accepted.
+    ``layouts`` restricts which of the three layouts are accepted.  Accepted
+    labels are first rewritten to 'YYYY Qn', so the year and quarter are read
+    by position.
     """
     text = trim_space(c)
-    result = F.lit(None).cast("int")
-    for layout in reversed(list(layouts)):
-        matched, year, quarter = _layout_parts(text, layout)
-        period = year.cast("int") * 4 + quarter.cast("int") - 1
-        result = F.when(matched, period).otherwise(result)
-    return result
+    norm = _normalised(text, layouts)
+    period = F.substring(norm, 1, 4).cast("int") * 4 + F.substring(norm, 7, 1).cast("int") - 1
+    return F.when(_valid(text, norm, layouts), period).otherwise(F.lit(None).cast("int"))
 
 
 def is_quarter_label(c, layouts=("year_first", "quarter_first", "year_dash")) -> Column:
     """True when the trimmed text is a valid quarter label in one of ``layouts``."""
     text = trim_space(c)
-    test = F.lit(False)
-    for layout in layouts:
-        test = test | text.rlike(LAYOUTS[layout])
-    return F.when(as_col(c).isNull(), F.lit(False)).otherwise(test)
+    return F.when(as_col(c).isNull(), F.lit(False)).otherwise(_valid(text, _normalised(text, layouts), layouts))
 
 
 def period_of_quarter(c) -> Column:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.periods import period_of_quarter, quarter_to_label
 from quarry.operators.growth import growth_by_era
-from quarry.operators.rebase import rebase_columns
 from quarry.plans.selection import parse_label
-from quarry.sources.bulletins import header_fields, latest_release_files, read_bulletin_records
+from quarry.sources.bulletins import FILE_COLUMNS, latest_release_files, parse_files
 
 # Figures of a release and the panel variable each one measures.
 FLASH_FIGURES = (("oph", "Output Per Hour"), ("opw", "Output Per Worker"))
@@ -22,6 +21,16 @@ TREND_MEASURES = (("v1", "Gross Value Added"), ("v2", "Hours Worked"), ("v3", "O
 METHOD_ERAS = (("pre-COVID", "2014 Q4", "2019 Q1"), ("post-COVID", "2021 Q2", "2025 Q3"))
 
 
+def parsed_by_area(files: DataFrame) -> DataFrame:
+    """Records of the chosen files, parsed once and hash-partitioned by area.
+
+    Every later step of a bulletin plan is keyed by area (plus file, figure or
+    quarter), so this one exchange serves all of them and each file is parsed
+    once however many branches the plan has.
+    """
+    return parse_files(files, ("file_id", *FILE_COLUMNS[1:])).repartition("area")
+
+
 def harmonize_flash(files: DataFrame, base_year: int = 2020) -> DataFrame:
     """Output per hour and per worker of each area's latest bulletins, 2020 = 100.
 
@@ -29,15 +38,23 @@ def harmonize_flash(files: DataFrame, base_year: int = 2020) -> DataFrame:
     missing or zero) before the two files are paired, and only quarters
     present in both files of an area are kept.
     """
-    latest = latest_release_files(files, [f for f, _ in FLASH_FIGURES])
-    recs = read_bulletin_records(latest).select("area", "figure", "quarter", F.col("v3").alias("value"))
-    rebased = rebase_columns(recs, ["value"], base_year, ["area", "figure"])
-    quarters = {f: rebased.where(F.col("figure") == f).select("area", "quarter").distinct() for f, _ in FLASH_FIGURES}
-    (a, _), (b, _) = FLASH_FIGURES
-    shared = quarters[a].join(quarters[b], ["area", "quarter"], "inner")
-    paired = rebased.join(shared, ["area", "quarter"], "left_semi")
+    figures = [f for f, _ in FLASH_FIGURES]
+    recs = parsed_by_area(latest_release_files(files, figures)).where(F.col("is_data"))
+    # Windows over one file's records (a series) and one quarter of an area (two files).
+    series = Window.partitionBy("area", "figure")
+    quarter = Window.partitionBy("area", "quarter")
+    in_base = (F.col("quarter") >= F.lit(float(base_year))) & (F.col("quarter") < F.lit(float(base_year + 1)))
+    m = F.avg(F.when(in_base, F.col("v3"))).over(series)
+    both = (F.min("figure").over(quarter) == F.lit(figures[0])) & (F.max("figure").over(quarter) == F.lit(figures[1]))
+    valued = recs.select(
+        "area",
+        "figure",
+        "quarter",
+        F.when(m.isNull() | (m == 0), F.lit(None).cast("double")).otherwise(F.try_divide(F.lit(100.0) * F.col("v3"), m)).alias("value"),
+        both.alias("_both"),
+    )
     variable = F.create_map(*[F.lit(x) for pair in FLASH_FIGURES for x in pair])
-    return paired.select(
+    return valued.where(F.col("_both")).select(
         "quarter",
         F.col("area").alias("country"),
         F.lit("Total").alias("industry"),
@@ -47,14 +64,20 @@ def harmonize_flash(files: DataFrame, base_year: int = 2020) -> DataFrame:
 
 
 def method_comparison(files: DataFrame, eras: Sequence[tuple[str, str, str]] = METHOD_ERAS) -> DataFrame:
-    """QoQ growth of the two measures of each method bulletin inside each era, no look-back."""
-    latest = latest_release_files(files, METHOD_FIGURES)
-    recs = read_bulletin_records(latest)
-    heads = header_fields(latest)
-    with_heads = recs.join(heads, "file_id", "left")
+    """QoQ growth of the two measures of each method bulletin inside each era, no look-back.
+
+    The measures are named by the file's header record: the last record
+    before its first data record.
+    """
+    parsed = parsed_by_area(latest_release_files(files, METHOD_FIGURES))
+    one_file = Window.partitionBy("area", "file_id")
+    ordered = one_file.orderBy("record_no").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_data = parsed.withColumn("_first", F.min(F.when(F.col("is_data"), F.col("record_no"))).over(one_file))
+    header = F.last(F.when(F.col("record_no") < F.col("_first"), F.struct("f2", "f3")), ignorenulls=True).over(ordered)
+    with_heads = first_data.withColumn("_h", header).where(F.col("is_data"))
     measures = F.array(
-        F.struct(F.col("h2").alias("measure"), F.col("v1").alias("value")),
-        F.struct(F.col("h3").alias("measure"), F.col("v2").alias("value")),
+        F.struct(F.col("_h.f2").alias("measure"), F.col("v1").alias("value")),
+        F.struct(F.col("_h.f3").alias("measure"), F.col("v2").alias("value")),
     )
     long = with_heads.select("area", "figure", "quarter", F.inline(measures))
     spans = [(n, parse_label(a), parse_label(b)) for n, a, b in eras]
@@ -70,26 +93,21 @@ def anchored_trend(
     A NULL or zero anchor value makes that measure NULL; a file without an
     anchor record fails the job.
     """
-    latest = latest_release_files(files, ["oph"])
-    recs = read_bulletin_records(latest)
+    recs = parsed_by_area(latest_release_files(files, ["oph"])).where(F.col("is_data"))
     measures = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(v).alias("x")) for v, name in TREND_MEASURES])
     long = recs.select("file_id", "area", "quarter", F.inline(measures))
     a = parse_label(anchor)
-    at_anchor = (
-        long.where(period_of_quarter("quarter") == a)
-        .groupBy("file_id", "measure")
-        .agg(F.avg("x").alias("_a"), F.count(F.lit(1)).alias("_n"))
-    )
-    joined = long.join(at_anchor, ["file_id", "measure"], "left")
+    at_anchor = period_of_quarter("quarter") == F.lit(a)
+    one_series = Window.partitionBy("area", "file_id", "measure")
+    anchor_value = F.avg(F.when(at_anchor, F.col("x"))).over(one_series)
+    anchor_rows = F.count(F.when(at_anchor, F.lit(1))).over(one_series)
     value = (
-        F.when(
-            F.col("_n").isNull(),
-            F.raise_error(F.concat(F.lit("bulletin without an anchor record: "), F.col("area"))),
-        )
-        .when(F.col("_a").isNull() | (F.col("_a") == 0), F.lit(None).cast("double"))
-        .otherwise(F.try_divide(F.lit(100.0) * F.col("x"), F.col("_a")))
+        F.when(anchor_rows == 0, F.raise_error(F.concat(F.lit("bulletin without an anchor record: "), F.col("area"))))
+        .when(anchor_value.isNull() | (anchor_value == 0), F.lit(None).cast("double"))
+        .otherwise(F.try_divide(F.lit(100.0) * F.col("x"), anchor_value))
     )
-    kept = joined.where(
+    valued = long.withColumn("value", value)
+    kept = valued.where(
         (F.col("quarter") >= F.lit(parse_label(start) / 4.0)) & (F.col("quarter") <= F.lit(parse_label(end) / 4.0))
     )
-    return kept.select("area", quarter_to_label("quarter").alias("quarter_label"), "measure", value.alias("value"))
+    return kept.select("area", quarter_to_label("quarter").alias("quarter_label"), "measure", "value")

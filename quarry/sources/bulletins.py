@@ -4,9 +4,11 @@ Each landed file is one row whose ``content`` holds the whole CSV text: a
 preamble of title, notes and header records, one record per quarter, and
 sometimes a trailing source note.  Records are split inside the JVM with one
 regular expression that respects quoted fields (which may hold commas, doubled
-quotes and line breaks), and each record is parsed with ``from_csv`` against
-an explicit all-text schema.  Data records are recognised by their quarter
-label, never by counting preamble lines, because notes can span lines.
+quotes and line breaks); a second expression cuts each record into its
+fields, which are unquoted into an explicit all-text schema of five columns.
+Both stay inside generated code (a per-record CSV parser is about twenty times
+slower here).  Data records are recognised by their quarter label, never by
+counting preamble lines, because notes can span lines.
 """
 
 from __future__ import annotations
@@ -23,24 +25,50 @@ from quarry.functions.periods import label_to_period, period_to_quarter
 # quote is a quote; commas and line breaks allowed) or bare, ended by CRLF,
 # LF or the end of the text.
 RECORD_PATTERN = r'((?:"(?:[^"]|"")*"|[^,"\r\n]*)(?:,(?:"(?:[^"]|"")*"|[^,"\r\n]*))*)(?:\r\n|\n|$)'
+# One field of a record: quoted or bare, after the record start or a comma.
+FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"\r\n]*)'
 FIELD_COUNT = 5
-FIELDS_SCHEMA = ", ".join(f"f{i} STRING" for i in range(1, FIELD_COUNT + 1))
+# A data record: its first field, quoted or bare and trimmed, is 'YYYY Qn' or
+# 'Qn YYYY' with n 1-4.  Tested on the raw record so the check costs one match.
+_QUARTER_LABEL = r"(?:\d{4} Q[1-4]|Q[1-4] \d{4})"
+DATA_RECORD_PATTERN = rf'^(?:"\s*{_QUARTER_LABEL}\s*"|[ \t\x0B\f]*{_QUARTER_LABEL}[ \t\x0B\f]*)(?:,|$)'
 DATA_LABEL_LAYOUTS = ("year_first", "quarter_first")
 FILE_COLUMNS = ("file_id", "area", "figure", "release")
 
 
+def unquote(field: Column) -> Column:
+    """A CSV field's text: surrounding quotes removed and doubled quotes made single."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"') & (F.length(field) >= 2), inner).otherwise(field)
+
+
 def split_records(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFrame:
-    """One row per CSV record of every file: ``record_no`` (1-based) and fields ``f1``-``f5``."""
-    pieces = F.regexp_extract_all(F.col("content"), F.lit(RECORD_PATTERN), 1)
-    exploded = files.select(*keep, F.posexplode(pieces).alias("_i", "_rec"), F.size(pieces).alias("_n"))
+    """One row per CSV record of every file: ``record_no`` (1-based), the raw
+    ``record`` text and its text fields ``f1``-``f5``.
+
+    Fields beyond the fifth are ignored; absent fields are NULL.
+    """
+    with_records = files.select(*keep, F.regexp_extract_all(F.col("content"), F.lit(RECORD_PATTERN), 1).alias("_recs"))
+    exploded = with_records.select(*keep, F.posexplode("_recs").alias("_i", "_rec"), F.size("_recs").alias("_n"))
     # The pattern also matches the empty text after the last record end.
     records = exploded.where(~((F.col("_i") == F.col("_n") - 1) & (F.col("_rec") == "")))
-    parsed = records.select(
+    cut = records.select(
         *keep,
         (F.col("_i") + 1).cast("int").alias("record_no"),
-        F.from_csv(F.col("_rec"), FIELDS_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"}).alias("_f"),
+        F.col("_rec").alias("record"),
+        F.regexp_extract_all(F.col("_rec"), F.lit(FIELD_PATTERN), 1).alias("_fields"),
     )
-    return parsed.select(*keep, "record_no", *[F.col(f"_f.f{i}").alias(f"f{i}") for i in range(1, FIELD_COUNT + 1)])
+    return cut.select(
+        *keep,
+        "record_no",
+        "record",
+        *[unquote(F.get(F.col("_fields"), i)).alias(f"f{i + 1}") for i in range(FIELD_COUNT)],
+    )
+
+
+def is_data_record(record: Column) -> Column:
+    """True for a record whose first field is a quarter label (see ``DATA_RECORD_PATTERN``)."""
+    return record.rlike(DATA_RECORD_PATTERN)
 
 
 def data_period(label: Column) -> Column:
@@ -48,20 +76,31 @@ def data_period(label: Column) -> Column:
     return label_to_period(label, layouts=DATA_LABEL_LAYOUTS)
 
 
-def read_bulletin_records(files: DataFrame) -> DataFrame:
-    """Data records of every landed file, values as numbers.
+def parse_files(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFrame:
+    """Every record of every file with ``is_data``; data records also get ``quarter`` and ``v1``-``v4``.
 
-    ``v1``-``v4`` are fields 2-5; empty, '[x]' or unparsable text is NULL.
+    ``v1``-``v4`` are fields 2-5 as numbers; empty, '[x]' or unparsable text is NULL.
     """
-    recs = split_records(files)
-    period = data_period(F.col("f1"))
-    data = recs.withColumn("_p", period).where(F.col("_p").isNotNull())
-    return data.select(
+    recs = split_records(files, keep)
+    data = is_data_record(F.col("record"))
+    return recs.select(
+        *keep,
+        "record_no",
+        *[f"f{i}" for i in range(1, FIELD_COUNT + 1)],
+        data.alias("is_data"),
+        F.when(data, period_to_quarter(data_period(F.col("f1")))).alias("quarter"),
+        *[F.when(data, coerce_numeric(F.col(f"f{i}"))).alias(f"v{i - 1}") for i in range(2, FIELD_COUNT + 1)],
+    )
+
+
+def read_bulletin_records(files: DataFrame) -> DataFrame:
+    """Data records of every landed file, values as numbers."""
+    return parse_files(files).where(F.col("is_data")).select(
         *FILE_COLUMNS,
         "record_no",
         F.col("f1").alias("label"),
-        period_to_quarter("_p").alias("quarter"),
-        *[coerce_numeric(F.col(f"f{i}")).alias(f"v{i - 1}") for i in range(2, FIELD_COUNT + 1)],
+        "quarter",
+        *[f"v{i}" for i in range(1, FIELD_COUNT)],
     )
 
 
@@ -69,7 +108,7 @@ def header_fields(files: DataFrame) -> DataFrame:
     """The header record of each file: the last record before its first data record."""
     recs = split_records(files, ("file_id",))
     first_data = (
-        recs.where(data_period(F.col("f1")).isNotNull()).groupBy("file_id").agg(F.min("record_no").alias("_first"))
+        recs.where(is_data_record(F.col("record"))).groupBy("file_id").agg(F.min("record_no").alias("_first"))
     )
     before = recs.join(first_data, "file_id").where(F.col("record_no") < F.col("_first"))
     last = before.groupBy("file_id").agg(F.max_by(F.struct(*[f"f{i}" for i in range(1, FIELD_COUNT + 1)]), F.col("record_no")).alias("_h"))
