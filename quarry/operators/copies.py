@@ -21,18 +21,20 @@ def compact(df: DataFrame, columns: list[str], name: str = "copies") -> DataFram
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
 
 
-def expand_copies(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Repeat each row ``count_col`` times (rows with a count <= 0 vanish); drops the count."""
+def expand_copies(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK, spread_by: list[str] | None = None) -> DataFrame:
+    """Repeat each row ``count_col`` times (rows with a count <= 0 vanish); drops the count.
+
+    Each row is first cut into descriptors of at most ``chunk`` copies.  With
+    ``spread_by``, the descriptors are hash-partitioned on those columns plus
+    the chunk number, so the chunks of one huge group are expanded by many
+    tasks; the exchange moves descriptors, not the expanded rows.
+    """
     n = F.col(count_col)
-    small = df.where(n <= F.lit(chunk)).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(1))))
-    ).where(n >= F.lit(1))
-    big = (
-        df.where(n > F.lit(chunk))
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / F.lit(chunk)).cast("bigint"))))
-        .withColumn("_size", F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * F.lit(chunk)))
-        .repartition(F.col("_chunk"), *[F.col(c) for c in df.columns if c != count_col][:1])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
-        .drop("_chunk", "_size")
+    chunks = df.where(n >= 1).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), ((n - 1) / F.lit(chunk)).cast("bigint")))
     )
-    return small.unionByName(big).drop("_copy", count_col)
+    sized = chunks.withColumn("_size", F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * F.lit(chunk)))
+    if spread_by:
+        sized = sized.repartition(*[F.col(c) for c in spread_by], F.col("_chunk"))
+    expanded = sized.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
+    return expanded.drop("_chunk", "_size", "_copy", count_col)

@@ -67,18 +67,21 @@ def compact_growth(
         out = out.withColumn("_own", v)
     own = F.col("_own")
     if gaps == "row":
-        out = out.withColumn("growth_first", growth_percent(own, F.lag(own, 1).over(ordered)))
+        out = out.withColumn("_prev", F.lag(own, 1).over(ordered))
+        out = out.withColumn("growth_first", growth_percent(own, F.col("_prev")))
         out = out.withColumn("growth_rest", growth_percent(own, own))
     else:
         out = out.withColumn("_rn", F.row_number().over(ordered))
         previous_quarter = Window.partitionBy(*keys).orderBy(F.col(period_col)).rangeBetween(-1, -1)
-        prev = F.max_by(own, F.col("_rn")).over(previous_quarter)
-        out = out.withColumn("growth_first", growth_percent(own, prev))
+        out = out.withColumn("_prev", F.max_by(own, F.col("_rn")).over(previous_quarter))
+        out = out.withColumn("growth_first", growth_percent(own, F.col("_prev")))
         out = out.withColumn("growth_rest", F.col("growth_first")).drop("_rn")
-    return out.drop("_own")
+    return out.drop("_own", "_prev")
 
 
-def expand_growth(gdf: DataFrame, count_col: str = "copies", growth_col: str = "growth") -> DataFrame:
+def expand_growth(
+    gdf: DataFrame, count_col: str = "copies", growth_col: str = "growth", spread_by: Sequence[str] | None = None
+) -> DataFrame:
     """Back to one row per copy: the first copy takes ``growth_first``, the others ``growth_rest``."""
     parts = F.array(
         F.struct(F.lit(1).cast("bigint").alias("_n"), F.col("growth_first").alias("_g")),
@@ -86,7 +89,7 @@ def expand_growth(gdf: DataFrame, count_col: str = "copies", growth_col: str = "
     )
     rest = [c for c in gdf.columns if c not in (count_col, "growth_first", "growth_rest")]
     split = gdf.select(*rest, F.inline(parts)).where(F.col("_n") >= 1)
-    return expand_copies(split.withColumnRenamed("_g", growth_col), "_n")
+    return expand_copies(split.withColumnRenamed("_g", growth_col), "_n", spread_by=list(spread_by or []))
 
 
 def series_growth(
@@ -104,7 +107,7 @@ def series_growth(
     c = compact(df.select(*keys, quarter_col, value_col), [*keys, quarter_col, value_col])
     c = c.withColumn("_period", period_of_quarter(quarter_col))
     g = compact_growth(c, keys, gaps, fill, "_period", value_col)
-    return expand_growth(g.drop("_period"))
+    return expand_growth(g.drop("_period"), spread_by=[*keys, quarter_col])
 
 
 def quarter_of_year_filter(quarter_of_year: int, quarter_col: str = "quarter") -> Column:

@@ -29,10 +29,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def base_year_filter(base_year: int, time_col: str = "quarter", freq: str = "Q") -> Column:
-    """Rows of ``base_year``, written as a range so that parquet can skip row groups."""
+    """Rows of ``base_year``, written as a range so that parquet can skip row groups.
+
+    ``freq`` says what ``time_col`` holds: ``Q`` a quarter number, ``P`` an
+    integer period, ``A`` a year.
+    """
     t = F.col(time_col)
     if freq == "Q":
         return (t >= F.lit(float(base_year))) & (t < F.lit(float(base_year + 1)))
+    if freq == "P":
+        return (t >= F.lit(base_year * 4)) & (t < F.lit((base_year + 1) * 4))
     return t == F.lit(base_year)
 
 

@@ -10,19 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.periods import period_of_quarter, period_to_label, quarter_to_label, year_of_quarter
 from quarry.operators.clean import filter_dimensions, filter_period_range
-from quarry.operators.copies import compact
 from quarry.operators.growth import growth_qoq, growth_yoy, quarter_of_year_filter, series_growth
 from quarry.operators.rank import order_pinned_first, with_position
 from quarry.operators.reshape import complete_grid
 from quarry.operators.rebase import (
     ANNUAL_KEYS,
     QUARTERLY_KEYS,
-    _null_safe_join,
     base_year_stats,
     rebase_to_base_year,
     rebase_to_period,
@@ -108,11 +106,11 @@ def compare_selections(panel: DataFrame, first: Selection, second: Selection) ->
     sides = query_quarterly(panel, first).withColumn("side", F.lit("first")).unionByName(
         query_quarterly(panel, second).withColumn("side", F.lit("second"))
     )
-    per_country = sides.groupBy("country").agg(F.count_distinct("side").alias("_sides"))
-    tagged = _null_safe_join(sides, per_country, ["country"])
-    return tagged.select(
-        "side", *SELECTION_COLUMNS, (F.coalesce(F.col("_sides"), F.lit(0)) == 2).alias("on_both")
-    )
+    # A country's rows in two selections are bounded by the selections' quarters and
+    # industries, so a window over them replaces a second pass over both sides.
+    by_country = Window.partitionBy("country")
+    on_both = (F.min("side").over(by_country) == "first") & (F.max("side").over(by_country) == "second")
+    return sides.select("side", *SELECTION_COLUMNS, on_both.alias("on_both"))
 
 
 def selection_members_missing(spark: SparkSession, panel: DataFrame, sel: Selection) -> DataFrame:
@@ -299,5 +297,4 @@ __all__ = [
     "pivot_variables_mean",
     "rank_countries_by_growth",
     "panel_key_conflicts",
-    "compact",
 ]

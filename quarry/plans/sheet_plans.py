@@ -20,6 +20,23 @@ TOTAL_HEADER = "A to T (excluding imputed rental)"
 COMPOSITE_REFERENCE_YEAR = 2022
 
 
+def annotated_sheet(cells: DataFrame, sheet: str, header_row: int) -> DataFrame:
+    """The cells of one sheet, each with its column's header text and its row's column-1 text.
+
+    The cells are hash-partitioned by workbook once; the two windows (one
+    column, one row of a workbook) and every later aggregate or join keyed by
+    workbook run inside that partitioning without another exchange.  A window
+    holds one row or one column of one sheet, which the spreadsheet format
+    bounds.
+    """
+    sc = cells.where(F.col("sheet") == sheet).repartition("workbook_id")
+    by_col = Window.partitionBy("workbook_id", "col_no")
+    by_row = Window.partitionBy("workbook_id", "row_no")
+    return sc.withColumn("header", F.max(F.when(F.col("row_no") == header_row, F.col("text"))).over(by_col)).withColumn(
+        "row_label", F.max(F.when(F.col("col_no") == 1, F.col("text"))).over(by_row)
+    )
+
+
 def _codes(code_lists: DataFrame, name: str) -> DataFrame:
     return code_lists.where(F.col("list_name") == name).select("code", "label")
 
@@ -41,14 +58,6 @@ def match_sheet_headers(cells: DataFrame, sheet: str = "Table_23", header_row: i
     return flagged.where(hit).select("workbook_id", "letter", "col_no", "header")
 
 
-def _division_data_rows(cells: DataFrame, sheet: str, first_data_row: int) -> DataFrame:
-    label = F.col("text")
-    rows = cells.where((F.col("sheet") == sheet) & (F.col("col_no") == 1) & (F.col("row_no") >= first_data_row))
-    return rows.select(
-        "workbook_id", "area", "row_no", label_to_period(label, layouts=("year_first",)).alias("period")
-    ).where(F.col("period").isNotNull())
-
-
 def harmonize_division_gva(
     cells: DataFrame,
     code_lists: DataFrame,
@@ -64,48 +73,53 @@ def harmonize_division_gva(
     by its own non-NULL base-year mean; a composite whose reference-year mean is
     zero or missing is NULL.  Rows with NULL values are left out.
     """
-    data_rows = _division_data_rows(cells, sheet, first_data_row)
-    headers = header_cells(cells, sheet, header_row).withColumn("header", trim_space("header"))
-    groups = _codes(code_lists, "sic_group").select(F.col("code").alias("letter"), F.col("label").alias("grp"))
-    letter_of = F.when(F.col("header").startswith("Part of "), F.substring("header", 9, 100)).otherwise(F.col("header"))
-    members = headers.select("workbook_id", "col_no", letter_of.alias("letter")).join(F.broadcast(groups), "letter")
-    numbers = cells.where((F.col("sheet") == sheet) & (F.col("row_no") >= first_data_row) & F.col("number").isNotNull())
-    sums = (
-        numbers.select("workbook_id", "row_no", "col_no", "number")
-        .join(members, ["workbook_id", "col_no"])
-        .groupBy("workbook_id", "row_no", "grp")
-        .agg(F.sum("number").alias("_s"))
+    ann = annotated_sheet(cells, sheet, header_row)
+    period = label_to_period(F.col("row_label"), layouts=("year_first",))
+    data = ann.where(F.col("row_no") >= first_data_row).withColumn("period", period).where(F.col("period").isNotNull())
+    header = trim_space(F.col("header"))
+    letter = F.when(header.startswith("Part of "), F.substring(header, 9, 100)).otherwise(header)
+    groups = _codes(code_lists, "sic_group").select(F.col("code").alias("_letter"), F.col("label").alias("column"))
+    # Member numbers and, for every data row, a zero for each composite of its
+    # workbook, so that a row without member numbers sums to 0.
+    members = (
+        data.where(F.col("number").isNotNull())
+        .withColumn("_letter", letter)
+        .join(F.broadcast(groups), "_letter")
+        .select("workbook_id", "area", "row_no", "period", "column", "number")
     )
-    # Every data row gets every composite its workbook has members for (at most
-    # one per group of the fixed code list); a row without member numbers sums to 0.
-    workbook_groups = members.select("workbook_id", "grp").distinct()
-    grid = data_rows.join(workbook_groups, "workbook_id")
-    composites = grid.join(sums, ["workbook_id", "row_no", "grp"], "left").select(
-        "workbook_id", "area", "period", F.col("grp").alias("column"), F.coalesce("_s", F.lit(0.0)).alias("x"), F.lit(True).alias("composite")
+    workbook_groups = (
+        ann.where(F.col("row_no") == header_row)
+        .withColumn("_letter", letter)
+        .join(F.broadcast(groups), "_letter")
+        .select("workbook_id", "column")
+        .distinct()
     )
-    total_cols = headers.where(F.col("header") == TOTAL_HEADER).select("workbook_id", "col_no")
-    total_cells = (
-        cells.where((F.col("sheet") == sheet) & (F.col("row_no") >= first_data_row))
-        .join(total_cols, ["workbook_id", "col_no"])
-        .groupBy("workbook_id", "row_no")
-        .agg(F.max("number").alias("x"))
+    zeros = (
+        data.where(F.col("col_no") == 1)
+        .join(workbook_groups, "workbook_id")
+        .select("workbook_id", "area", "row_no", "period", "column", F.lit(0.0).alias("number"))
     )
-    totals = data_rows.join(total_cells, ["workbook_id", "row_no"]).select(
-        "workbook_id", "area", "period", F.lit(TOTAL_HEADER).alias("column"), "x", F.lit(False).alias("composite")
+    composites = (
+        members.unionByName(zeros)
+        .groupBy("workbook_id", "area", "row_no", "period", "column")
+        .agg(F.sum("number").alias("x"))
+        .withColumn("composite", F.lit(True))
     )
-    series = composites.unionByName(totals).withColumn("quarter", period_to_quarter("period"))
-    stats = series.groupBy("workbook_id", "column").agg(
-        F.avg(F.when(base_year_filter(base_year), F.col("x"))).alias("_m"),
-        F.avg(F.when(base_year_filter(COMPOSITE_REFERENCE_YEAR), F.col("x"))).alias("_ref"),
-    )
-    joined = series.join(stats, ["workbook_id", "column"], "left")
-    bad = F.col("_m").isNull() | (F.col("_m") == 0) | (
-        F.col("composite") & (F.col("_ref").isNull() | (F.col("_ref") == 0))
+    totals = (
+        data.where(header == TOTAL_HEADER)
+        .groupBy("workbook_id", "area", "row_no", "period")
+        .agg(F.max("number").alias("x"))
+        .select("workbook_id", "area", "row_no", "period", F.lit(TOTAL_HEADER).alias("column"), "x", F.lit(False).alias("composite"))
     )
-    value = F.when(bad, F.lit(None).cast("double")).otherwise(F.try_divide(F.lit(100.0) * F.col("x"), F.col("_m")))
-    labelled = joined.withColumn("value", value).where(F.col("value").isNotNull())
+    series = composites.unionByName(totals).withColumn("quarter", period_to_quarter("period"))
+    one_column = Window.partitionBy("workbook_id", "column")
+    m = F.avg(F.when(base_year_filter(base_year), F.col("x"))).over(one_column)
+    ref = F.avg(F.when(base_year_filter(COMPOSITE_REFERENCE_YEAR), F.col("x"))).over(one_column)
+    bad = m.isNull() | (m == 0) | (F.col("composite") & (ref.isNull() | (ref == 0)))
+    value = F.when(bad, F.lit(None).cast("double")).otherwise(F.try_divide(F.lit(100.0) * F.col("x"), m))
+    valued = series.withColumn("value", value).where(F.col("value").isNotNull())
     labels = _codes(code_lists, "sic_label").groupBy(F.col("code").alias("column")).agg(F.min("label").alias("industry"))
-    out = labelled.join(F.broadcast(labels), "column", "left")
+    out = valued.join(F.broadcast(labels), "column", "left")
     return out.select(
         "quarter",
         F.col("area").alias("country"),
@@ -131,41 +145,39 @@ def harmonize_sector_sheet(
     quarters with no value for any measure are dropped and each measure is
     divided by its non-NULL base-year mean (NULL when there is none or it is 0).
     """
-    in_sheet = cells.where(F.col("sheet") == sheet)
-    headers = header_cells(cells, sheet, header_row)
-    named = headers.where(F.col("header").isin("Sector", "Measure", "Units")).select("workbook_id", "col_no", "header")
-    quarter_cols = headers.select(
-        "workbook_id", "col_no", label_to_period("header", layouts=("year_first",)).alias("period")
-    ).where(F.col("period").isNotNull())
-    body = in_sheet.where(F.col("row_no") > header_row)
-    meta = (
-        body.join(named, ["workbook_id", "col_no"])
-        .groupBy("workbook_id", "area", "row_no")
-        .agg(
-            F.max(F.when(F.col("header") == "Sector", F.col("text"))).alias("_sector"),
-            F.max(F.when(F.col("header") == "Measure", F.col("text"))).alias("_measure"),
-            F.max(F.when(F.col("header") == "Units", F.col("text"))).alias("_units"),
-        )
-        .where((F.col("_sector") == sector) & (F.col("_units") == units))
-    )
+    ann = annotated_sheet(cells, sheet, header_row)
+    by_row = Window.partitionBy("workbook_id", "row_no")
+    body = ann.where(F.col("row_no") > header_row)
+    for name in ("Sector", "Measure", "Units"):
+        body = body.withColumn(f"_{name.lower()}", F.max(F.when(F.col("header") == name, F.col("text"))).over(by_row))
     measures = _codes(code_lists, "us_measure").groupBy(F.col("code").alias("_measure")).agg(F.min("label").alias("variable"))
-    rows = meta.join(F.broadcast(measures), "_measure").select("workbook_id", "area", "row_no", "variable")
-    values = body.join(quarter_cols, ["workbook_id", "col_no"]).select("workbook_id", "row_no", "period", "number")
-    cells_of_rows = values.join(rows, ["workbook_id", "row_no"])
-    means = cells_of_rows.groupBy("workbook_id", "area", "period", "variable").agg(F.avg("number").alias("x"))
-    kept_quarters = means.groupBy("workbook_id", "period").agg(F.count("x").alias("_k")).where(F.col("_k") > 0)
-    present = rows.select("workbook_id", "area", "variable").distinct()
-    # A kept quarter appears once per measure of the workbook (at most three).
-    grid = kept_quarters.join(present, "workbook_id")
-    series = grid.join(means.drop("area"), ["workbook_id", "period", "variable"], "left").withColumn(
-        "quarter", period_to_quarter("period")
+    period = label_to_period(F.col("header"), layouts=("year_first",))
+    chosen = (
+        body.where((F.col("_sector") == sector) & (F.col("_units") == units))
+        .join(F.broadcast(measures), "_measure")
+        .withColumn("period", period)
+    )
+    means = (
+        chosen.where(F.col("period").isNotNull())
+        .groupBy("workbook_id", "area", "period", "variable")
+        .agg(F.avg("number").alias("x"))
     )
-    stats = series.groupBy("workbook_id", "variable").agg(F.avg(F.when(base_year_filter(base_year), F.col("x"))).alias("_m"))
-    joined = series.join(stats, ["workbook_id", "variable"], "left")
-    m = F.col("_m")
+    one_quarter = Window.partitionBy("workbook_id", "period")
+    kept = means.withColumn("_k", F.count("x").over(one_quarter)).where(F.col("_k") > 0)
+    # Every kept quarter appears once per measure the workbook has (at most three).
+    present = chosen.select("workbook_id", "variable").distinct()
+    quarters = kept.select("workbook_id", "area", "period").distinct()
+    grid = quarters.join(present, "workbook_id")
+    series = grid.join(kept.select("workbook_id", "period", "variable", "x"), ["workbook_id", "period", "variable"], "left")
+    one_measure = Window.partitionBy("workbook_id", "variable")
+    m = F.avg(F.when(base_year_filter(base_year, "period", "P"), F.col("x"))).over(one_measure)
     value = F.when(m.isNull() | (m == 0), F.lit(None).cast("double")).otherwise(F.try_divide(F.lit(100.0) * F.col("x"), m))
-    return joined.select(
-        "quarter", F.col("area").alias("country"), F.lit("Total").alias("industry"), value.alias("value"), "variable"
+    return series.select(
+        period_to_quarter("period").alias("quarter"),
+        F.col("area").alias("country"),
+        F.lit("Total").alias("industry"),
+        value.alias("value"),
+        "variable",
     )
 
 
