@@ -6,11 +6,13 @@ from quarry.functions.numeric import (
     nan_to_null,
     percent_label,
     round_half_even,
+    scale_and_round,
     sign_label,
 )
 from quarry.functions.periods import (
     is_quarter_label,
     label_to_period,
+    normalize_quarter_label,
     period_of_quarter,
     period_to_label,
     period_to_quarter,
@@ -25,6 +27,8 @@ __all__ = [
     "nan_to_null",
     "percent_label",
     "round_half_even",
+    "scale_and_round",
+    "normalize_quarter_label",
     "sign_label",
     "is_quarter_label",
     "label_to_period",

@@ -23,6 +23,11 @@ def round_half_even(c, digits: int) -> Column:
     return clear_negative_zero(F.rint(as_col(c) * F.lit(scale)) / F.lit(scale))
 
 
+def scale_and_round(c, factor: float = 100.0, digits: int = 2) -> Column:
+    """Scale (for instance a fraction to a percentage) and round half-even to ``digits``."""
+    return round_half_even(as_col(c) * F.lit(float(factor)), digits)
+
+
 def nan_to_null(c) -> Column:
     """NaN is a missing value; Spark would otherwise let it poison averages."""
     x = as_col(c)
@@ -36,14 +41,15 @@ def coerce_numeric(c, sentinels=("N.A.", "[x]")) -> Column:
     return F.when(x.isin(*sentinels) | (x == ""), F.lit(None).cast("double")).otherwise(parsed)
 
 
-def percent_label(c, digits: int = 1) -> Column:
+def percent_label(c, digits: int = 1, is_fraction: bool = False) -> Column:
     """Fixed-point text with ``digits`` decimals and a '%' sign.
 
-    Rounding is on the exact binary value, ties to even, as Python's format
-    does (0.25 -> '0.2', -0.04 -> '-0.0').
+    ``is_fraction`` multiplies by 100 first.  Rounding is on the exact binary
+    value, ties to even, as Python's format does (0.25 -> '0.2', -0.04 -> '-0.0').
     """
     pattern = "0." + "0" * digits if digits > 0 else "0"
-    text = F.call_function("format_number", as_col(c), F.lit(pattern))
+    x = as_col(c) * F.lit(100.0) if is_fraction else as_col(c)
+    text = F.call_function("format_number", x, F.lit(pattern))
     return F.when(as_col(c).isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(text, F.lit("%"))
     )

@@ -107,3 +107,9 @@ def require_label(c, message: str = "invalid quarter label") -> Column:
         as_col(c).isNotNull() & period.isNull(),
         F.raise_error(F.concat(F.lit(message + ": "), as_col(c))),
     ).otherwise(period)
+
+
+def normalize_quarter_label(c) -> Column:
+    """Rewrite 'Q3 1997', '1997-Q3' and padded labels to '1997 Q3'; other text is returned trimmed."""
+    text = trim_space(c)
+    return _normalised(text, ("quarter_first", "year_dash"))

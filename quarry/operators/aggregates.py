@@ -1,0 +1,49 @@
+"""Aggregates: base-period means, sector composites, dimension lists and bounds."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.operators.rebase import base_year_filter, base_year_stats
+
+
+def base_period_mean(df: DataFrame, keys: Sequence[str], base_year: int, time_col: str = "quarter", freq: str = "Q") -> DataFrame:
+    """Mean of each series over the base year, skipping NULLs; a partial year is used as it is."""
+    return base_year_stats(df, base_year, keys, time_col, freq).select(*keys, "base_mean")
+
+
+def sum_sector_groups(cells: DataFrame, membership: DataFrame, keys: Sequence[str], member: str = "member", value: str = "value") -> DataFrame:
+    """Unweighted sum of member values per group and key; a missing value counts 0.
+
+    ``membership`` maps members to groups (``member``, ``group``); groups may
+    overlap, so one member can feed several groups.  It is a fixed code list
+    and is broadcast.
+    """
+    joined = cells.join(F.broadcast(membership.select(F.col("member").alias(member), "group")), member)
+    return joined.groupBy(*keys, "group").agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("value"))
+
+
+def composite_index(
+    sums: DataFrame, series_keys: Sequence[str], ref_year: int = 2022, time_col: str = "quarter", value: str = "value"
+) -> DataFrame:
+    """Index each composite so that its mean over ``ref_year`` is 100 (NULL when that mean is 0 or absent)."""
+    means = sums.where(base_year_filter(ref_year, time_col)).groupBy(*series_keys).agg(F.avg(value).alias("_ref"))
+    joined = sums.join(means, list(series_keys), "left")
+    ref = F.col("_ref")
+    return joined.withColumn(
+        value, F.when(ref.isNull() | (ref == 0), F.lit(None).cast("double")).otherwise(F.try_divide(F.col(value) * F.lit(100.0), ref))
+    ).drop("_ref")
+
+
+def dimension_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-NULL values of one dimension."""
+    return df.select(col).where(F.col(col).isNotNull()).distinct()
+
+
+def period_bounds(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """First and last value of a period column, per group when ``by`` is given."""
+    agg = [F.min(col).alias("start"), F.max(col).alias("end")]
+    return df.groupBy(*by).agg(*agg) if by else df.agg(*agg)

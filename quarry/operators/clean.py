@@ -39,6 +39,13 @@ def filter_dimensions(df: DataFrame, **values) -> DataFrame:
     return df.where(cond)
 
 
+def filter_quarter_of_year(df: DataFrame, quarter_of_year: int, col: str = "quarter") -> DataFrame:
+    """Keep one quarter (1-4) of every year of a quarter-number column."""
+    from quarry.operators.growth import quarter_of_year_filter
+
+    return df.where(quarter_of_year_filter(quarter_of_year, col))
+
+
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with any NULL among ``cols`` (default all)."""
     return df.na.drop("any", subset=list(cols) if cols else None)

@@ -1,0 +1,20 @@
+"""Joins of series tables on their period (and any other shared keys)."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def join_series_inner(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows whose keys appear in both tables, side by side."""
+    return left.join(right, list(on), "inner")
+
+
+def join_series_left(spine: DataFrame, others: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Left-join several series tables onto a spine of keys, one after another."""
+    out = spine
+    for other in others:
+        out = out.join(other, list(on), "left")
+    return out

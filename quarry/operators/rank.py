@@ -25,3 +25,11 @@ def order_pinned_first(df: DataFrame, col: str, pinned: Sequence[str], name: str
     members = df.select(col).where(F.col(col).isNotNull()).distinct()
     tier = F.when(F.col(col).isin(*pinned), F.lit(0)).otherwise(F.lit(1))
     return with_position(members, [tier.asc(), F.col(col).asc()], (), name).select(col, name)
+
+
+def rank_by_value(
+    df: DataFrame, col: str, by: Sequence[str] = (), ascending: bool = True, tiebreak: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
+    """Order a cross-section by a measure either way, NULLs last, then by the tie-break columns."""
+    first = F.col(col).asc_nulls_last() if ascending else F.col(col).desc_nulls_last()
+    return with_position(df, [first, *[F.col(t).asc() for t in tiebreak]], by, name)

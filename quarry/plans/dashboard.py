@@ -17,6 +17,7 @@ from quarry.functions.periods import period_of_quarter, period_to_label, quarter
 from quarry.operators.clean import filter_dimensions, filter_period_range
 from quarry.operators.growth import growth_qoq, growth_yoy, quarter_of_year_filter, series_growth
 from quarry.operators.rank import order_pinned_first, with_position
+from quarry.operators.sets import members_missing
 from quarry.operators.reshape import complete_grid
 from quarry.operators.rebase import (
     ANNUAL_KEYS,
@@ -118,8 +119,7 @@ def selection_members_missing(spark: SparkSession, panel: DataFrame, sel: Select
     if not sel.countries:
         return spark.createDataFrame([], "country STRING")
     requested = spark.createDataFrame([(c,) for c in dict.fromkeys(sel.countries)], "country STRING")
-    found = query_quarterly(panel, sel).select("country")
-    return requested.join(found, "country", "left_anti")
+    return members_missing(query_quarterly(panel, sel), requested, "country")
 
 
 def facet_by_industry(panel: DataFrame, sel: Selection) -> DataFrame:

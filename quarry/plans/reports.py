@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import round_half_even, sign_label
-from quarry.operators.rank import with_position
+from quarry.operators.marks import mark_provisional
+from quarry.operators.rank import rank_by_value
 
 # Areas whose latest growth figure is provisional by default.
 DEFAULT_PROVISIONAL = ("Canada", "Germany")
@@ -31,12 +32,10 @@ def growth_league_table(
         .distinct()
     )
     growth = round_half_even("raw_growth", 1)
-    starred = F.when(
-        F.col("reference_area").isin(*provisional), F.concat(F.col("reference_area"), F.lit("*"))
-    ).otherwise(F.col("reference_area"))
-    ranked = with_position(rows, [F.col("raw_growth").asc_nulls_last(), F.col("reference_area").asc()])
-    return ranked.select(
-        starred.alias("country"),
+    ranked = rank_by_value(rows, "raw_growth", ascending=True, tiebreak=["reference_area"])
+    starred = mark_provisional(ranked.withColumn("country", F.col("reference_area")), "country", provisional)
+    return starred.select(
+        "country",
         "raw_growth",
         growth.alias("growth"),
         sign_label(growth).alias("sign"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import percent_label, sign_label
 from quarry.functions.periods import label_to_period, period_to_quarter, trim_space
 from quarry.operators.clean import drop_leading_rows
-from quarry.operators.rank import with_position
+from quarry.operators.marks import flag_dominant, share_of_max
+from quarry.operators.rank import rank_by_value
 from quarry.operators.rebase import base_year_filter
 from quarry.sources.workbooks import header_cells
 
@@ -203,10 +204,9 @@ def contribution_table(cells: DataFrame, sheet: str = "Figure 6", header_row: in
         F.col("industry").isNotNull() & F.col("n2").isNotNull() & F.col("n3").isNotNull()
     ).select("workbook_id", "area", "row_no", "industry", F.col("n2").alias("contribution"), F.col("n3").alias("size"))
     kept = drop_leading_rows(complete, 1, ["row_no"], ["workbook_id"])
-    largest = kept.groupBy("workbook_id").agg(F.max("size").alias("_max"))
-    ranked = with_position(kept, [F.col("contribution").asc(), F.col("row_no").asc()], ["workbook_id"])
-    out = ranked.join(largest, "workbook_id")
-    return out.select(
+    sized = share_of_max(kept, "size", ["workbook_id"], 0.9, "relative_size")
+    ranked = rank_by_value(sized, "contribution", ["workbook_id"], ascending=True, tiebreak=["row_no"])
+    return ranked.select(
         "workbook_id",
         "area",
         "industry",
@@ -214,8 +214,8 @@ def contribution_table(cells: DataFrame, sheet: str = "Figure 6", header_row: in
         "size",
         F.col("position").cast("int"),
         sign_label("contribution").alias("sign"),
-        (F.try_divide(F.col("size"), F.col("_max")) * F.lit(0.9)).alias("relative_size"),
-        percent_label(F.lit(100.0) * F.col("contribution")).alias("label"),
+        "relative_size",
+        percent_label("contribution", 1, is_fraction=True).alias("label"),
     )
 
 
@@ -234,11 +234,9 @@ def decomposition_table(cells: DataFrame, sheet: str = "Figure 7", header_row: i
         (F.lit(100.0) * F.col("n3")).alias("gva_pct"),
         (F.lit(100.0) * F.col("n4")).alias("hours_pct"),
     )
-    largest = rows.groupBy("workbook_id").agg(F.max(F.abs("oph_pct")).alias("_max"))
-    ranked = with_position(rows, [F.col("oph_pct").desc_nulls_last(), F.col("row_no").asc()], ["workbook_id"])
-    out = ranked.join(largest, "workbook_id")
-    dominant = F.coalesce(F.abs("oph_pct") >= F.lit(frac) * F.col("_max"), F.lit(False))
-    return out.select(
+    flagged = flag_dominant(rows, "oph_pct", ["workbook_id"], frac, "dominant")
+    ranked = rank_by_value(flagged, "oph_pct", ["workbook_id"], ascending=False, tiebreak=["row_no"])
+    return ranked.select(
         "workbook_id",
         "area",
         "industry",
@@ -247,5 +245,5 @@ def decomposition_table(cells: DataFrame, sheet: str = "Figure 7", header_row: i
         "hours_pct",
         F.col("position").cast("int"),
         percent_label("oph_pct").alias("label"),
-        dominant.alias("dominant"),
+        "dominant",
     )
