@@ -206,6 +206,14 @@ def growth_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.growth_league_table(_t(spark, tables_dir, "sdmx_labelled_obs"), "2025-Q3")
 
 
+def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.series_coverage(_q(spark, tables_dir))
+
+
+def sdmx_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.sdmx_revisions(_t(spark, tables_dir, "sdmx_coded_obs"))
+
+
 def parse_quarter_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return val.parse_quarter_labels(
         _t(spark, tables_dir, "sdmx_coded_obs"), _t(spark, tables_dir, "sdmx_labelled_obs"), _t(spark, tables_dir, "sheet_cells")

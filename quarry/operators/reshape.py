@@ -50,7 +50,8 @@ def complete_grid(df: DataFrame, keys: Sequence[str], period: str, fill: dict[st
     observed = df.select(period).distinct()
     keyset = df.select(*keys).distinct()
     grid = keyset.select(*keys, F.explode(F.sequence(lo, hi)).alias(period))
-    grid = grid.join(observed, period, "left_semi")
+    # Distinct periods are bounded by the calendar (four per year), so they are broadcast.
+    grid = grid.join(F.broadcast(observed), period, "left_semi")
     present = df.select(*keys, period).distinct()
     cond = [grid[k].eqNullSafe(present[k]) for k in [*keys, period]]
     missing = grid.join(present, cond, "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.periods import label_to_period, period_to_quarter
+from quarry.functions.periods import quarter_to_label as quarter_label_of
 
 
 def parse_quarter_labels(coded: DataFrame, labelled: DataFrame, cells: DataFrame) -> DataFrame:
@@ -34,3 +35,49 @@ def parse_quarter_labels(coded: DataFrame, labelled: DataFrame, cells: DataFrame
         period.alias("period"),
         period_to_quarter(period).alias("quarter"),
     )
+
+
+def series_coverage(panel: DataFrame) -> DataFrame:
+    """Per quarterly series: first and last quarter, quarters present, gaps inside the span and NULL values.
+
+    ``quarters`` counts distinct quarters with at least one row; ``gaps`` the
+    quarters between the first and last that have no row; ``null_values`` the
+    rows whose value is NULL.  One partially combined aggregate.
+    """
+    p = F.round(F.col("quarter") * 4).cast("int")
+    agg = panel.groupBy("country", "industry", "variable").agg(
+        F.min("quarter").alias("first_quarter"),
+        F.max("quarter").alias("last_quarter"),
+        F.count_distinct(p).alias("quarters"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("null_values"),
+        (F.max(p) - F.min(p) + 1).alias("_span"),
+    )
+    return agg.select(
+        "country",
+        "industry",
+        "variable",
+        quarter_label_of("first_quarter").alias("first_quarter"),
+        quarter_label_of("last_quarter").alias("last_quarter"),
+        "quarters",
+        (F.col("_span") - F.col("quarters")).alias("gaps"),
+        "rows",
+        "null_values",
+    )
+
+
+def sdmx_revisions(coded: DataFrame) -> DataFrame:
+    """Per SDMX observation key: the first and the latest published value and the revision between them.
+
+    Vintages are ordered by ``last_update``; exact repeats of one vintage
+    count once.  ``revision`` is latest minus first, NULL when either is NULL.
+    """
+    key = ["structure_id", "freq", "unit", "s_adj", "na_item", "nace_r2", "geo", "time_period"]
+    agg = coded.groupBy(*key).agg(
+        F.min_by("obs_value", "last_update").alias("first_value"),
+        F.max_by("obs_value", "last_update").alias("latest_value"),
+        F.count_distinct("last_update").alias("vintages"),
+        F.min("last_update").alias("first_update"),
+        F.max("last_update").alias("latest_update"),
+    )
+    return agg.withColumn("revision", F.col("latest_value") - F.col("first_value"))
