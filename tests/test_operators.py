@@ -69,6 +69,18 @@ def test_expand_copies_large_groups_are_split(spark):
     df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 0)], "k STRING, n BIGINT")
     rows = [r["k"] for r in expand_copies(df, "n", chunk=2).collect()]
     assert sorted(rows) == ["a"] * 7 + ["b"]
+    spread = expand_copies(df, "n", chunk=2, spread_by=["k"])
+    assert sorted(r["k"] for r in spread.collect()) == ["a"] * 7 + ["b"]
+    # The four chunks of the large group land in more than one partition (with
+    # adaptive coalescing off, which would otherwise merge this tiny shuffle).
+    from pyspark.sql.functions import spark_partition_id
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = spread.where("k = 'a'").select(spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts > 1
 
 
 def test_yoy_previous_kept_row_may_be_older(spark):
