@@ -257,12 +257,18 @@ def rank_countries_by_growth(
 
 
 def panel_key_conflicts(panel: DataFrame) -> DataFrame:
-    """Keys (quarter, country, industry, variable) held by two or more rows."""
+    """Keys (quarter, country, industry, variable) held by two or more rows.
+
+    Two partially combined aggregates: rows per (key, value) first, then per
+    key, which counts distinct values without duplicating rows.
+    """
+    key = ["quarter", "country", "industry", "variable"]
+    per_value = panel.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        panel.groupBy("quarter", "country", "industry", "variable")
+        per_value.groupBy(*key)
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("value").alias("distinct_values"),
+            F.sum("_n").alias("rows"),
+            F.count("value").alias("distinct_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )

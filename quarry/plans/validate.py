@@ -42,16 +42,23 @@ def series_coverage(panel: DataFrame) -> DataFrame:
 
     ``quarters`` counts distinct quarters with at least one row; ``gaps`` the
     quarters between the first and last that have no row; ``null_values`` the
-    rows whose value is NULL.  One partially combined aggregate.
+    rows whose value is NULL.  Rows are first combined per series and quarter,
+    then per series.
     """
     p = F.round(F.col("quarter") * 4).cast("int")
-    agg = panel.groupBy("country", "industry", "variable").agg(
-        F.min("quarter").alias("first_quarter"),
-        F.max("quarter").alias("last_quarter"),
-        F.count_distinct(p).alias("quarters"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("null_values"),
-        (F.max(p) - F.min(p) + 1).alias("_span"),
+    series = ["country", "industry", "variable"]
+    per_quarter = panel.groupBy(*series, p.alias("_p")).agg(
+        F.min("quarter").alias("_q"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("_nulls"),
+    )
+    agg = per_quarter.groupBy(*series).agg(
+        F.min("_q").alias("first_quarter"),
+        F.max("_q").alias("last_quarter"),
+        F.count(F.lit(1)).alias("quarters"),
+        F.sum("_rows").alias("rows"),
+        F.sum("_nulls").alias("null_values"),
+        (F.max("_p") - F.min("_p") + 1).alias("_span"),
     )
     return agg.select(
         "country",
@@ -73,10 +80,12 @@ def sdmx_revisions(coded: DataFrame) -> DataFrame:
     count once.  ``revision`` is latest minus first, NULL when either is NULL.
     """
     key = ["structure_id", "freq", "unit", "s_adj", "na_item", "nace_r2", "geo", "time_period"]
-    agg = coded.groupBy(*key).agg(
+    # One row per vintage first (repeats of a vintage are copies), then per key.
+    vintages = coded.groupBy(*key, "last_update").agg(F.max("obs_value").alias("obs_value"))
+    agg = vintages.groupBy(*key).agg(
         F.min_by("obs_value", "last_update").alias("first_value"),
         F.max_by("obs_value", "last_update").alias("latest_value"),
-        F.count_distinct("last_update").alias("vintages"),
+        F.count(F.lit(1)).alias("vintages"),
         F.min("last_update").alias("first_update"),
         F.max("last_update").alias("latest_update"),
     )
