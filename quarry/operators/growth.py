@@ -127,6 +127,38 @@ def growth_yoy(df: DataFrame, quarter_of_year: int = 4, keys=QUARTERLY_KEYS, fil
     return series_growth(df.where(quarter_of_year_filter(quarter_of_year)), keys, "row", fill)
 
 
+def growth_in_range(
+    df: DataFrame,
+    start: int | None,
+    end: int | None,
+    kind: str = "qoq",
+    quarter_of_year: int = 4,
+    keys=QUARTERLY_KEYS,
+    gaps: str = "row",
+    fill: str = "ffill",
+) -> DataFrame:
+    """Growth for the periods ``start``..``end`` (inclusive, integer periods; None is open).
+
+    One quarter (qoq) or four (yoy) before ``start`` are read as look-back so
+    that the first requested period has a rate, then removed; rows with a NULL
+    value or NULL growth are dropped.
+    """
+    lookback = {"qoq": 1, "yoy": 4}[kind]
+    lo = None if start is None else (start - lookback) / 4.0
+    ranged = df
+    if lo is not None:
+        ranged = ranged.where(F.col("quarter") >= F.lit(lo))
+    if end is not None:
+        ranged = ranged.where(F.col("quarter") <= F.lit(end / 4.0))
+    if kind == "yoy":
+        ranged = ranged.where(quarter_of_year_filter(quarter_of_year))
+    g = series_growth(ranged, keys, gaps, fill)
+    keep = F.col("value").isNotNull() & F.col("growth").isNotNull()
+    if start is not None:
+        keep = keep & (F.col("quarter") >= F.lit(start / 4.0))
+    return g.where(keep)
+
+
 def growth_by_era(
     df: DataFrame,
     eras: Sequence[tuple[str, int, int]],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.periods import period_of_quarter, period_to_label, quarter_to_label, year_of_quarter
 from quarry.operators.clean import filter_dimensions, filter_period_range
-from quarry.operators.growth import growth_qoq, growth_yoy, quarter_of_year_filter, series_growth
+from quarry.operators.growth import growth_in_range, growth_qoq, growth_yoy
 from quarry.operators.rank import order_pinned_first, with_position
 from quarry.operators.sets import members_missing
 from quarry.operators.reshape import complete_grid
@@ -56,16 +56,15 @@ def query_quarterly(panel: DataFrame, sel: Selection) -> DataFrame:
     ranged = filter_period_range(chosen, lo, hi, "quarter")
     rebased = rebase_to_base_year(ranged, sel.base_year, QUARTERLY_KEYS, stats_source=chosen)
     if sel.view == "level":
-        rows = rebased.withColumn("growth", F.lit(None).cast("double"))
         keep = F.col("value").isNotNull()
+        if sel.start_period is not None:
+            keep = keep & (F.col("quarter") >= F.lit(sel.start_period / 4.0))
+        rows = rebased.withColumn("growth", F.lit(None).cast("double")).where(keep)
     else:
-        if sel.view == "yoy":
-            rebased = rebased.where(quarter_of_year_filter(sel.yoy_quarter))
-        rows = series_growth(rebased, QUARTERLY_KEYS, sel.gaps, sel.fill)
-        keep = F.col("value").isNotNull() & F.col("growth").isNotNull()
-    if sel.start_period is not None:
-        keep = keep & (F.col("quarter") >= F.lit(sel.start_period / 4.0))
-    return rows.where(keep).select(quarter_to_label("quarter").alias("quarter_label"), *SELECTION_COLUMNS[1:])
+        rows = growth_in_range(
+            rebased, sel.start_period, sel.end_period, sel.view, sel.yoy_quarter, QUARTERLY_KEYS, sel.gaps, sel.fill
+        )
+    return rows.select(quarter_to_label("quarter").alias("quarter_label"), *SELECTION_COLUMNS[1:])
 
 
 def dashboard_default_view(panel: DataFrame) -> DataFrame:

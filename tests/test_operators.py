@@ -220,3 +220,25 @@ def test_normalize_labels_and_members(spark):
     assert [r[0] for r in members_missing(a, b, "country").collect()] == ["uk"]
     both = union_sources(a, b.withColumn("extra", F.lit(True)))
     assert both.count() == 5 and both.where("extra IS NULL").count() == 2
+
+
+def test_worked_values(spark):
+    from quarry.operators.growth import growth_in_range
+
+    # Index levels of one invented series, shaped like a productivity bulletin.
+    pts = [(2020.0, 130.3), (2020.25, 127.0), (2020.5, 137.9), (2020.75, 131.2),
+           (2024.5, 132.2), (2025.0, 133.7), (2025.25, 132.8), (2025.5, 133.7)]
+    df = panel(spark, pts)
+    rebased = {r["quarter"]: r["value"] for r in rebase_to_base_year(df, 2020).collect()}
+    assert rebased[2025.5] == pytest.approx(101.595745, abs=1e-6)
+    qoq = {r["quarter"]: r["growth"] for r in growth_in_range(df, 2025 * 4 + 1, 2025 * 4 + 2, "qoq").collect()}
+    assert qoq == {2025.25: -0.67, 2025.5: 0.68}
+    yoy = {r["quarter"]: r["growth"] for r in growth_in_range(df, 2025 * 4 + 2, 2025 * 4 + 2, "yoy", 3).collect()}
+    assert yoy == {2025.5: 1.13}
+    levels = (("GVA", 132.4, 166.2), ("Hours", 107.3, 124.3), ("OPH", 123.4, 133.7))
+    anchored = spark.createDataFrame(
+        [row for m, v0, v1 in levels for row in ((2007.0, "UK", "Total", m, v0), (2025.5, "UK", "Total", m, v1))],
+        "quarter DOUBLE, country STRING, industry STRING, variable STRING, value DOUBLE",
+    )
+    out = {r["variable"]: r["value"] for r in rebase_to_period(anchored, 2007 * 4).where("quarter = 2025.5").collect()}
+    assert out == pytest.approx({"GVA": 125.528701, "Hours": 115.843430, "OPH": 108.346840}, abs=1e-6)
