@@ -39,20 +39,15 @@ def pivot_mean(df: DataFrame, index: Sequence[str], column: str, value: str, val
 def complete_grid(df: DataFrame, keys: Sequence[str], period: str, fill: dict[str, Column] | None = None) -> DataFrame:
     """Rows for every (observed key, observed period) cell that ``df`` lacks.
 
-    The period span comes from two scalar subqueries; each key expands it with
-    ``sequence``, a semi join against the distinct observed periods (bounded
-    by the calendar) removes periods nobody has, and an anti join on the cell
-    removes cells that exist.  ``fill`` gives the columns of the new rows.
-    ``period`` must be an integer column.
+    The observed periods form one sorted array, a scalar subquery bounded by
+    the calendar (four quarters or one year per year of data).  Each key's
+    present periods are gathered with a partially combined ``collect_set``,
+    which is bounded the same way however many rows the key holds.  The
+    missing periods of a key are the difference of the two arrays, exploded.
+    There is no grid join.  ``period`` must be an integer column; ``fill``
+    gives the other columns of the new rows.
     """
-    lo = df.select(F.min(period)).scalar()
-    hi = df.select(F.max(period)).scalar()
-    observed = df.select(period).distinct()
-    keyset = df.select(*keys).distinct()
-    grid = keyset.select(*keys, F.explode(F.sequence(lo, hi)).alias(period))
-    # Distinct periods are bounded by the calendar (four per year), so they are broadcast.
-    grid = grid.join(F.broadcast(observed), period, "left_semi")
-    present = df.select(*keys, period).distinct()
-    cond = [grid[k].eqNullSafe(present[k]) for k in [*keys, period]]
-    missing = grid.join(present, cond, "left_anti")
+    observed = df.select(F.sort_array(F.collect_set(period))).scalar()
+    present = df.groupBy(*keys).agg(F.collect_set(period).alias("_have"))
+    missing = present.select(*keys, F.explode(F.array_except(observed, F.col("_have"))).alias(period))
     return missing.withColumns(fill or {})
