@@ -8,10 +8,17 @@ are appended to a log-structured table; the table's current content is the
 latest row per key over everything appended.  A batch replayed after a
 failure appends identical rows, which the read collapses, so a restart from
 the checkpoint neither loses nor doubles observations.
+
+:func:`compact_latest_table` folds the appended updates into a snapshot and
+records the last batch it covers; reads then combine the newest snapshot with
+the updates of later batches only, so the table does not grow with every batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +62,50 @@ def start_latest_vintage_stream(
     return writer.start()
 
 
+COMPACTION_SCHEMA = "snapshot STRING, through_batch BIGINT"
+UPDATE_SCHEMA = SCHEMAS["sdmx_coded_obs"] + ", batch_id BIGINT"
+
+
+def _latest_compaction(spark: SparkSession, table: str):
+    """The newest compaction record (snapshot folder and last batch), or None."""
+    try:
+        log = spark.read.schema(COMPACTION_SCHEMA).parquet(f"{table}/compactions")
+    except AnalysisException:
+        return None
+    rows = log.orderBy(F.col("through_batch").desc()).limit(1).collect()
+    return rows[0] if rows else None
+
+
+def _current_rows(spark: SparkSession, table: str, through: int | None = None) -> DataFrame:
+    """Snapshot rows plus the updates after it (and up to ``through`` when given), not yet collapsed."""
+    updates = spark.read.schema(UPDATE_SCHEMA).parquet(f"{table}/updates")
+    compaction = _latest_compaction(spark, table)
+    if through is not None:
+        updates = updates.where(F.col("batch_id") <= through)
+    if compaction is None:
+        return updates.drop("batch_id")
+    later = updates.where(F.col("batch_id") > compaction["through_batch"]).drop("batch_id")
+    snapshot = spark.read.schema(SCHEMAS["sdmx_coded_obs"]).parquet(compaction["snapshot"])
+    return snapshot.unionByName(later)
+
+
 def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
     """Current content of the stored table: one row per observation key, its latest vintage."""
-    updates = spark.read.schema(SCHEMAS["sdmx_coded_obs"] + ", batch_id BIGINT").parquet(f"{table}/updates")
-    return latest_vintage(updates.drop("batch_id"))
+    return latest_vintage(_current_rows(spark, table))
+
+
+def compact_latest_table(spark: SparkSession, table: str) -> str | None:
+    """Fold all updates appended so far into a new snapshot; returns its folder.
+
+    The last batch is fixed first, so updates appended while compacting are
+    left for later reads and compactions.  The snapshot is written before its
+    record, so a compaction stopped part way changes nothing.
+    """
+    through = spark.read.schema(UPDATE_SCHEMA).parquet(f"{table}/updates").select(F.max("batch_id")).collect()[0][0]
+    if through is None:
+        return None
+    snapshot = f"{table}/snapshots/{uuid.uuid4().hex}"
+    latest_vintage(_current_rows(spark, table, through)).write.mode("errorifexists").parquet(snapshot)
+    record = spark.createDataFrame([(snapshot, through)], COMPACTION_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{table}/compactions")
+    return snapshot

@@ -88,9 +88,13 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
 
     copy([3, 0, 5])
     sdmx_latest.start_latest_vintage_stream(spark, f"{watch}/*", table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    # Fold the first batches into a snapshot, then let more batches arrive.
+    assert sdmx_latest.compact_latest_table(spark, table)
     copy([1, 4, 2])
     sdmx_latest.start_latest_vintage_stream(spark, f"{watch}/*", table, checkpoint, max_files_per_trigger=2).awaitTermination()
     # Restarting with nothing new adds nothing.
     sdmx_latest.start_latest_vintage_stream(spark, f"{watch}/*", table, checkpoint).awaitTermination()
-    got = rows(sdmx_latest.read_latest_table(spark, table))
-    assert_same_rows(got, rows(latest_vintage(obs)))
+    expected = rows(latest_vintage(obs))
+    assert_same_rows(rows(sdmx_latest.read_latest_table(spark, table)), expected)
+    sdmx_latest.compact_latest_table(spark, table)
+    assert_same_rows(rows(sdmx_latest.read_latest_table(spark, table)), expected)
