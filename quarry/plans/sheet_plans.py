@@ -21,8 +21,8 @@ TOTAL_HEADER = "A to T (excluding imputed rental)"
 COMPOSITE_REFERENCE_YEAR = 2022
 
 
-def annotated_sheet(cells: DataFrame, sheet: str, header_row: int) -> DataFrame:
-    """The cells of one sheet, each with its column's header text and its row's column-1 text.
+def annotated_sheet(cells: DataFrame, sheet: str, header_row: int, row_labels: bool = True) -> DataFrame:
+    """The cells of one sheet, each with its column's header text and (optionally) its row's column-1 text.
 
     The cells are hash-partitioned by workbook once; the two windows (one
     column, one row of a workbook) and every later aggregate or join keyed by
@@ -33,9 +33,10 @@ def annotated_sheet(cells: DataFrame, sheet: str, header_row: int) -> DataFrame:
     sc = cells.where(F.col("sheet") == sheet).repartition("workbook_id")
     by_col = Window.partitionBy("workbook_id", "col_no")
     by_row = Window.partitionBy("workbook_id", "row_no")
-    return sc.withColumn("header", F.max(F.when(F.col("row_no") == header_row, F.col("text"))).over(by_col)).withColumn(
-        "row_label", F.max(F.when(F.col("col_no") == 1, F.col("text"))).over(by_row)
-    )
+    out = sc.withColumn("header", F.max(F.when(F.col("row_no") == header_row, F.col("text"))).over(by_col))
+    if row_labels:
+        out = out.withColumn("row_label", F.max(F.when(F.col("col_no") == 1, F.col("text"))).over(by_row))
+    return out
 
 
 def _codes(code_lists: DataFrame, name: str) -> DataFrame:
@@ -146,7 +147,7 @@ def harmonize_sector_sheet(
     quarters with no value for any measure are dropped and each measure is
     divided by its non-NULL base-year mean (NULL when there is none or it is 0).
     """
-    ann = annotated_sheet(cells, sheet, header_row)
+    ann = annotated_sheet(cells, sheet, header_row, row_labels=False)
     by_row = Window.partitionBy("workbook_id", "row_no")
     body = ann.where(F.col("row_no") > header_row)
     for name in ("Sector", "Measure", "Units"):
