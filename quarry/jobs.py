@@ -183,6 +183,10 @@ def panel_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.panel_key_conflicts(_q(spark, tables_dir))
 
 
+def annual_from_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dash.annual_from_quarterly(_q(spark, tables_dir))
+
+
 # --- SDMX feeds and the annual build -------------------------------------------------
 
 

@@ -275,6 +275,23 @@ def panel_key_conflicts(panel: DataFrame) -> DataFrame:
     )
 
 
+def annual_from_quarterly(panel: DataFrame) -> DataFrame:
+    """Annual means of every quarterly series, for years whose four quarters all have a value.
+
+    Repeated or restated rows of one quarter are averaged first (non-NULL
+    values only); the year's value is the mean of its four quarter values.
+    Both steps are partially combined aggregates.
+    """
+    per_quarter = (
+        panel.where(F.col("value").isNotNull())
+        .groupBy(*QUARTERLY_KEYS, "quarter")
+        .agg(F.avg("value").alias("_q"))
+        .withColumn("year", year_of_quarter("quarter"))
+    )
+    per_year = per_quarter.groupBy("year", *QUARTERLY_KEYS).agg(F.count(F.lit(1)).alias("_n"), F.avg("_q").alias("value"))
+    return per_year.where(F.col("_n") == 4).select("year", *QUARTERLY_KEYS, "value")
+
+
 def year_of(panel: DataFrame) -> DataFrame:
     """Calendar year of each quarterly row, for annual roll-ups."""
     return panel.withColumn("year", year_of_quarter("quarter"))
@@ -302,4 +319,5 @@ __all__ = [
     "pivot_variables_mean",
     "rank_countries_by_growth",
     "panel_key_conflicts",
+    "annual_from_quarterly",
 ]
