@@ -243,6 +243,10 @@ def anchored_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bplans.anchored_trend(_t(spark, tables_dir, "bulletin_files"))
 
 
+def bulletin_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bplans.bulletin_revisions(_t(spark, tables_dir, "bulletin_files"))
+
+
 # --- Workbook cells ------------------------------------------------------------------
 
 

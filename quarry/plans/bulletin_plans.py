@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.periods import period_of_quarter, quarter_to_label
 from quarry.operators.growth import growth_by_era
 from quarry.plans.selection import parse_label
-from quarry.sources.bulletins import FILE_COLUMNS, latest_release_files, parse_files
+from quarry.sources.bulletins import FILE_COLUMNS, latest_release_files, parse_files, release_files, release_period
 
 # Figures of a release and the panel variable each one measures.
 FLASH_FIGURES = (("oph", "Output Per Hour"), ("opw", "Output Per Worker"))
@@ -111,3 +111,28 @@ def anchored_trend(
         (F.col("quarter") >= F.lit(parse_label(start) / 4.0)) & (F.col("quarter") <= F.lit(parse_label(end) / 4.0))
     )
     return kept.select("area", quarter_to_label("quarter").alias("quarter_label"), "measure", "value")
+
+
+def bulletin_revisions(files: DataFrame, figures: Sequence[str] = ("oph", "opw")) -> DataFrame:
+    """How each release revised the headline measure of earlier quarters.
+
+    For every area, figure, release and quarter: the measure (the fourth
+    field) in that release, the value the previous release of the same area
+    and figure gave for the quarter, and the revision between them (NULL for
+    the first release or when either value is NULL).  Copies of one release
+    count once: the latest landed.
+    """
+    recs = parsed_by_area(release_files(files, figures)).where(F.col("is_data"))
+    rows = recs.select("area", "figure", "release", release_period().alias("_r"), "quarter", F.col("v3").alias("value"))
+    # One quarter of one area and figure across its releases: bounded by the number of releases.
+    across = Window.partitionBy("area", "figure", "quarter").orderBy("_r")
+    with_prev = rows.withColumn("previous_value", F.lag("value").over(across))
+    return with_prev.select(
+        "area",
+        "figure",
+        "release",
+        quarter_to_label("quarter").alias("quarter_label"),
+        "value",
+        "previous_value",
+        (F.col("value") - F.col("previous_value")).alias("revision"),
+    )

@@ -120,6 +120,14 @@ def release_period(col: str = "release") -> Column:
     return label_to_period(col)
 
 
+def release_files(files: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """One file per area, figure and release: the latest landed copy (the file id breaks ties)."""
+    wanted = files.where(F.col("figure").isin(*figures))
+    order = F.struct(F.col("landed_at").alias("t"), F.col("file_id").alias("i"))
+    chosen = wanted.groupBy("area", "figure", "release").agg(F.max_by(F.col("file_id"), order).alias("file_id"))
+    return wanted.join(chosen.select("file_id"), "file_id", "left_semi")
+
+
 def latest_release_files(files: DataFrame, figures: Sequence[str]) -> DataFrame:
     """The file of the latest release per area and figure.
 

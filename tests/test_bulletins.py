@@ -173,3 +173,26 @@ def test_awkward_records(spark):
         (1, "Nowhere", "oph", "2001 Q2", 4, "Q1 2001 ", 2001.0, 100.0, None, None, 7.0),
         (1, "Nowhere", "oph", "2001 Q2", 5, "2001 Q2", 2001.25, 102.5, None, 100.0, None),
     ]
+
+
+def test_bulletin_revisions_match_python(landed):
+    df, files = landed
+    chosen = {}
+    for f in files:
+        if f["figure"] in ("oph", "opw"):
+            k = (f["area"], f["figure"], f["release"])
+            if k not in chosen or (f["landed_at"], f["file_id"]) > (chosen[k]["landed_at"], chosen[k]["file_id"]):
+                chosen[k] = f
+    series = defaultdict(list)
+    for r in python_records(list(chosen.values())):
+        y, q = r[3].split(" Q")
+        series[(r[1], r[2], r[6])].append((int(y) * 4 + int(q), r[3], r[9]))
+    expected = []
+    for (area, figure, quarter), points in series.items():
+        for i, (_, release, v) in enumerate(sorted(points)):
+            prev_v = sorted(points)[i - 1][2] if i > 0 else None
+            rev = None if (v is None or prev_v is None) else v - prev_v
+            y = int(quarter)
+            expected.append((area, figure, release, f"{y} Q{int(round((quarter - y) * 4)) + 1}", v, prev_v, rev))
+    actual = [tuple(r) for r in bulletin_plans.bulletin_revisions(df).collect()]
+    assert_same_rows(actual, expected)

@@ -19,6 +19,7 @@ PLANNED = [
     "growth_league_table", "parse_quarter_labels", "read_bulletin_records", "harmonize_flash", "method_comparison",
     "anchored_trend", "read_workbook_region", "match_sheet_headers", "harmonize_division_gva", "harmonize_sector_sheet",
     "contribution_table", "decomposition_table", "series_coverage", "sdmx_revisions", "annual_from_quarterly",
+    "bulletin_revisions",
 ]
 
 
