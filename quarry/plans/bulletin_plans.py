@@ -122,9 +122,11 @@ def bulletin_revisions(files: DataFrame, figures: Sequence[str] = ("oph", "opw")
     the first release or when either value is NULL).  Copies of one release
     count once: the latest landed.
     """
-    recs = parsed_by_area(release_files(files, figures)).where(F.col("is_data"))
+    # Every release of an area is read, so records are shuffled by the window's own
+    # key (area, figure, quarter) rather than by area alone: a window holds one
+    # quarter of one figure across the area's releases.
+    recs = parse_files(release_files(files, figures), ("file_id", *FILE_COLUMNS[1:])).where(F.col("is_data"))
     rows = recs.select("area", "figure", "release", release_period().alias("_r"), "quarter", F.col("v3").alias("value"))
-    # One quarter of one area and figure across its releases: bounded by the number of releases.
     across = Window.partitionBy("area", "figure", "quarter").orderBy("_r")
     with_prev = rows.withColumn("previous_value", F.lag("value").over(across))
     return with_prev.select(
