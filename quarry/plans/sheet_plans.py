@@ -24,13 +24,11 @@ COMPOSITE_REFERENCE_YEAR = 2022
 def annotated_sheet(cells: DataFrame, sheet: str, header_row: int, row_labels: bool = True) -> DataFrame:
     """The cells of one sheet, each with its column's header text and (optionally) its row's column-1 text.
 
-    The cells are hash-partitioned by workbook once; the two windows (one
-    column, one row of a workbook) and every later aggregate or join keyed by
-    workbook run inside that partitioning without another exchange.  A window
-    holds one row or one column of one sheet, which the spreadsheet format
-    bounds.
+    Each window shuffles by its own key, so it holds one column or one row of
+    one sheet, and a workbook with a large share of all cells is spread over
+    many tasks rather than kept in one.
     """
-    sc = cells.where(F.col("sheet") == sheet).repartition("workbook_id")
+    sc = cells.where(F.col("sheet") == sheet)
     by_col = Window.partitionBy("workbook_id", "col_no")
     by_row = Window.partitionBy("workbook_id", "row_no")
     out = sc.withColumn("header", F.max(F.when(F.col("row_no") == header_row, F.col("text"))).over(by_col))
