@@ -1,9 +1,10 @@
 """Orderings that are part of a result: ranked cross-sections and pinned menus.
 
 A ``position`` column carries the order, so results stay correct whatever the
-physical row order.  Positions are numbered inside ``by`` groups (a workbook, a
-quarter) or over a distinct dimension list; the input to an unpartitioned
-ranking is always aggregated to one row per member first.
+physical row order.  Positions inside ``by`` groups (a workbook's sheet) use a
+window per group.  Positions over a whole table use :func:`global_position`,
+which sorts with range partitioning and numbers the rows partition by
+partition, so no single task receives the whole table.
 """
 
 from __future__ import annotations
@@ -14,10 +15,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """1-based position of every row in ``order`` over the whole DataFrame.
+
+    The rows are range-partitioned on ``order`` and sorted inside each
+    partition, then materialised once with a reliable checkpoint (under
+    ``spark.checkpoint.dir``), so partition contents and order are fixed for
+    the two reads that follow.  A row's position is its index inside its
+    partition plus the number of rows in earlier partitions.  The table of
+    per-partition counts has one row per partition and is broadcast.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
+        "_pid", F.shiftright(F.col("_rid"), 33)
+    )
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = tagged.join(F.broadcast(offsets), "_pid")
+    index = F.col("_rid") - F.shiftleft(F.col("_pid"), 33)
+    return joined.withColumn(name, (F.col("_off") + index + 1).cast("int")).drop("_rid", "_pid", "_off")
+
+
 def with_position(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """1-based position in ``order`` inside each ``by`` group; ``order`` must break all ties."""
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    """1-based position in ``order`` inside each ``by`` group, or over the whole table; ``order`` must break all ties."""
+    if not by:
+        return global_position(df, order, name)
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
 
 
 def order_pinned_first(df: DataFrame, col: str, pinned: Sequence[str], name: str = "position") -> DataFrame:

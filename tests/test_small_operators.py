@@ -101,3 +101,21 @@ def test_joins_ranks_and_bounds(spark):
     assert ranked == {2: 1, 1: 2, 3: 3}
     assert sorted(r[0] for r in dimension_values(a.withColumn("x", F.col("x").cast("string")), "x").collect()) == ["10.0", "20.0"]
     assert tuple(period_bounds(a, "period").collect()[0]) == (1, 3)
+
+
+def test_global_position_across_partitions(spark):
+    from quarry.operators.rank import global_position
+
+    df = spark.range(5000).select(
+        (F.col("id") * 7919 % 1000).alias("score"), F.col("id").cast("string").alias("name")
+    )
+    order = [F.col("score").desc(), F.col("name").asc()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = global_position(df, order).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = sorted(((r["score"], r["name"]) for r in out), key=lambda t: (-t[0], t[1]))
+    by_position = [(r["score"], r["name"]) for r in sorted(out, key=lambda r: r["position"])]
+    assert [r["position"] for r in sorted(out, key=lambda r: r["position"])] == list(range(1, 5001))
+    assert by_position == expected
