@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Countries shown when the dashboard opens.
 DEFAULT_COUNTRIES = ("UK", "US", "Germany", "France", "Italy", "Spain")
@@ -48,7 +48,6 @@ class Selection:
     yoy_quarter: int = 4
     gaps: str = "row"
     fill: str = "ffill"
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         if self.view not in ("level", "qoq", "yoy"):

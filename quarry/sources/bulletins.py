@@ -104,17 +104,6 @@ def read_bulletin_records(files: DataFrame) -> DataFrame:
     )
 
 
-def header_fields(files: DataFrame) -> DataFrame:
-    """The header record of each file: the last record before its first data record."""
-    recs = split_records(files, ("file_id",))
-    first_data = (
-        recs.where(is_data_record(F.col("record"))).groupBy("file_id").agg(F.min("record_no").alias("_first"))
-    )
-    before = recs.join(first_data, "file_id").where(F.col("record_no") < F.col("_first"))
-    last = before.groupBy("file_id").agg(F.max_by(F.struct(*[f"f{i}" for i in range(1, FIELD_COUNT + 1)]), F.col("record_no")).alias("_h"))
-    return last.select("file_id", *[F.col(f"_h.f{i}").alias(f"h{i}") for i in range(1, FIELD_COUNT + 1)])
-
-
 def release_period(col: str = "release") -> Column:
     """Period of a release label such as '2025 Q3'."""
     return label_to_period(col)
