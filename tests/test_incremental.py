@@ -98,3 +98,15 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     assert_same_rows(rows(sdmx_latest.read_latest_table(spark, table)), expected)
     sdmx_latest.compact_latest_table(spark, table)
     assert_same_rows(rows(sdmx_latest.read_latest_table(spark, table)), expected)
+
+
+def test_first_refresh_is_seed_merged_with_full_build(spark, tmp_path):
+    t = tables(spark, "odd")
+    args = (t["quarterly_panel"], t["sdmx_coded_obs"], t["bulletin_files"], t["sheet_cells"], t["code_lists"])
+    got = rows(refresh.refresh_quarterly_panel(spark, str(tmp_path / "panel"), *args))
+    built = build.build_quarterly_panel(t["sdmx_coded_obs"], t["bulletin_files"], t["sheet_cells"], t["code_lists"])
+    seed = [tuple(r) for r in t["quarterly_panel"].select(*build.PANEL_ORDER).collect()]
+    new = rows(built)
+    new_keys = {(q, c, i, v) for q, c, i, _, v in new}
+    expected = [r for r in seed if (r[0], r[1], r[2], r[4]) not in new_keys] + new
+    assert_same_rows(got, expected)
