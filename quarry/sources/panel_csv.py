@@ -42,9 +42,17 @@ def write_panel_csv(df: DataFrame, path: str, header: Mapping[str, str] | None =
     out.write.options(**_CSV_OPTIONS).option("emptyValue", '""').mode("errorifexists").csv(path)
 
 
-def read_panel_csv(spark: SparkSession, path: str, schema: str = QUARTERLY_CSV_SCHEMA) -> DataFrame:
-    """Read headered panel CSV files with an explicit schema; an empty field is NULL."""
-    return spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(path)
+def read_panel_csv(
+    spark: SparkSession, path: str, schema: str = QUARTERLY_CSV_SCHEMA, multiline: bool = True
+) -> DataFrame:
+    """Read headered panel CSV files with an explicit schema; an empty field is NULL.
+
+    ``multiline`` keeps quoted line breaks inside a field, at the price of
+    reading each file in one task.  Turn it off for large single files known to
+    have no line breaks in their text, so Spark can split them.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true" if multiline else "false")
+    return reader.option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def assert_same_multiset(left: DataFrame, right: DataFrame, what: str) -> None:
