@@ -119,3 +119,27 @@ def test_global_position_across_partitions(spark):
     by_position = [(r["score"], r["name"]) for r in sorted(out, key=lambda r: r["position"])]
     assert [r["position"] for r in sorted(out, key=lambda r: r["position"])] == list(range(1, 5001))
     assert by_position == expected
+
+
+def test_invalid_sdmx_quarter_fails_the_job(spark):
+    import datetime
+
+    import pytest
+
+    from quarry.plans.harmonize import harmonize_sdmx_gva
+    from quarry.sources.tables import SCHEMAS
+
+    stamp = datetime.datetime(2025, 1, 1)
+    # A made-up extract: one valid observation and one with quarter 5.
+    obs = spark.createDataFrame(
+        [
+            ("NAMQ_10_A10", "Q", "CLV_I20", "SCA", "B1G", "C", "DE", "2001-Q1", 99.0, None, stamp),
+            ("NAMQ_10_A10", "Q", "CLV_I20", "SCA", "B1G", "C", "DE", "2001-Q5", 98.0, None, stamp),
+        ],
+        SCHEMAS["sdmx_coded_obs"],
+    )
+    codes = spark.createDataFrame([("geo", "DE", "Germany"), ("nace", "C", "Manufacturing")], SCHEMAS["code_lists"])
+    with pytest.raises(Exception, match="invalid quarter label"):
+        harmonize_sdmx_gva(obs, codes).collect()
+    ok = harmonize_sdmx_gva(obs.where("time_period = '2001-Q1'"), codes).collect()
+    assert [tuple(r) for r in ok] == [(2001.0, "Germany", "Manufacturing", 99.0, "Gross Value Added")]
