@@ -44,25 +44,16 @@ def numbered(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str
     Rows of a group are dealt to ``buckets`` by a hash of ``order`` and sorted
     inside each; bucket totals give each bucket its first number.  The order is
     therefore a fixed shuffle of the group.  Rows equal in ``order`` are
-    numbered in any order.
+    numbered in any order.  Group columns must not hold nulls.
     """
     bucket, first = f"_{out}_bucket", f"_{out}_first"
+    keys = [*group, bucket]
     dealt = df.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
     before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    totals = (
-        dealt.groupBy(*group, bucket)
-        .agg(F.count("*").alias("_n"))
-        .select(*group, bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(first))
-    )
-    totals = totals.select(*[F.col(c).alias(f"_{out}_{c}") for c in (*group, bucket)], first)
-    inside = Window.partitionBy(*group, bucket).orderBy(*order)
-    same = [F.col(c).eqNullSafe(F.col(f"_{out}_{c}")) for c in (*group, bucket)]
-    return (
-        dealt.withColumn(out, F.row_number().over(inside) - 1)
-        .join(totals, same)
-        .withColumn(out, F.col(out) + F.col(first))
-        .drop(bucket, first, *[f"_{out}_{c}" for c in (*group, bucket)])
-    )
+    totals = dealt.groupBy(*keys).agg(F.count("*").alias("_n")).select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(first))
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    placed = dealt.withColumn(out, inside).join(totals, keys)
+    return placed.withColumn(out, F.col(out) - 1 + F.col(first)).drop(bucket, first)
 
 
 def text_slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:

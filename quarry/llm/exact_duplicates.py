@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import WHITESPACE, saved
@@ -84,6 +84,17 @@ def deduplicate(batch: DataFrame, index: str, id_col: str = "doc_id", text_col:
     )
 
 
+def drop_duplicates(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``deduplicate`` keeps, with all their columns."""
+    kept = deduplicate(docs, index, id_col, text_col).where("kept")
+    kept = kept.select(F.xxhash64(id_col, "text_sha256").alias("_pair"), F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256"))
+    # Joined on id and digest together, so that the copies of one text are spread over the tasks.
+    rows = docs.withColumn("_digest", text_digest(text_col)).withColumn("_pair", F.xxhash64(id_col, "_digest"))
+    same = (F.col("_digest") == F.col("_sha256")) & F.col(id_col).eqNullSafe(F.col("_id"))
+    once = F.row_number().over(Window.partitionBy("_pair").orderBy("_pair"))
+    return rows.join(kept, "_pair").where(same).withColumn("_copy", once).where("_copy = 1").select(*docs.columns)
+
+
 def _bucket_count(spark: SparkSession, index: str) -> int:
     rows = spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").collect()
     return int(rows[0]["data_type"])

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import exact_duplicates as exact
+from quarry.llm import language_id, mixture, packing
 from quarry.llm import near_duplicates as near
-from quarry.llm.common import corpus_table
+from quarry.llm.common import corpus_table, hash_modulus
 from quarry.sources.storage import fresh_dir
 
 # Near duplicates: shingles of four words, fingerprints at most four bits apart.
 SHINGLE_WORDS = 4
 NEAR_BITS = 4
+# Documents of one source that stand together in the mixture.
+MIX_BLOCK = 100
+# Vocabulary file in the folder that TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer_file() -> str:
+    """Path of the vocabulary in the folder named by the environment variable TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,3 +37,23 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = corpus_table(spark, tables_dir, "documents")
     index = exact.open_index(spark, fresh_dir(spark, "digest_index"), documents.schema["doc_id"].dataType.simpleString())
     return exact.deduplicate(documents, index)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in a mixture that gives small sources more than their natural share."""
+    documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "source")
+    return mixture.mix_sources(documents, mixture.flattened_weights(documents), block=MIX_BLOCK)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    return packing.pack_documents(corpus_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from learning."""
+    documents = corpus_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(hash_modulus("doc_id", 4) == 2, F.lit(False))
+    model = language_id.learn_languages(documents.where(~held_out))
+    rows = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return language_id.identify_languages(rows, model).select("doc_id", "held_out", "lang_pred", "score")
