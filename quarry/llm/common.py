@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def numbered(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str
 
 def text_slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch with about ``most_bytes`` of text each; a longer text stands alone."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0), dtype=np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
     block = (np.cumsum(sizes) - 1) // most_bytes
     edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(edges, edges[1:]):
@@ -71,8 +72,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     The starts have one more entry than there are texts; a null text is empty.
     """
-    column = pa.compute.fill_null(column, "")
-    sizes = np.asarray(pa.compute.binary_length(column), dtype=np.int64)
+    column = pc.fill_null(column, "")
+    sizes = np.asarray(pc.binary_length(column), dtype=np.int64)
     starts = np.concatenate([[0], np.cumsum(sizes + 1)])
     joined = "\n".join(column.to_pylist()) + "\n" if len(column) else ""
     return np.frombuffer(joined.encode("utf-8"), dtype=np.uint8), starts

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_duplicates as exact
-from quarry.llm import language_id, mixture, packing
+from quarry.llm import archives, language_id, line_rules, mixture, packing, quality, toxicity
 from quarry.llm import near_duplicates as near
-from quarry.llm.common import corpus_table, hash_modulus
+from quarry.llm.common import corpus_table, hash_modulus, saved
 from quarry.sources.storage import fresh_dir
 
 # Near duplicates: shingles of four words, fingerprints at most four bits apart.
@@ -57,3 +57,40 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.learn_languages(documents.where(~held_out))
     rows = documents.select("doc_id", held_out.alias("held_out"), "text")
     return language_id.identify_languages(rows, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out from learning."""
+    documents, labels = (corpus_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    held_out = F.coalesce(hash_modulus("doc_id", 5) == 0, F.lit(False))
+    model = toxicity.learn_toxicity(documents, labels.where(~held_out))
+    rows = toxicity.score_toxicity(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return rows.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of them is held out from learning."""
+    documents, labels = (corpus_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    held_out = F.coalesce(hash_modulus("doc_id", 4) == 2, F.lit(False))
+    model = quality.learn_quality(documents, labels.where(~held_out))
+    rows = quality.score_quality(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return rows.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition counts of every document and whether it passes, with sources as hosts."""
+    return line_rules.judge_documents(corpus_table(spark, tables_dir, "documents")).drop("boilerplate")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and report every page's record."""
+    pages = corpus_table(spark, tables_dir, "pages")
+    packages = saved(archives.write_packages(pages, fresh_dir(spark, "page_archives")), "page_packages")
+    key = pages.schema["page_id"].dataType
+    return archives.read_packages(packages).select(
+        F.col("id").cast(key).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(key).alias("refers_to"),
+    )
