@@ -9,8 +9,8 @@ the documents of that length.
 
 from __future__ import annotations
 
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -25,11 +25,11 @@ from quarry.llm.common import numbered, saved, text_slices
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
-# Token ids of this many words are kept by a task, so that common words are tokenized once.
-KEPT_WORDS = 300_000
+# Token ids of this many word parts are kept by a task, so that common ones are tokenized once.
+KEPT_PARTS = 300_000
 
-_PLAIN = re.compile(r"[a-z]+")
-_TRAILING = re.compile(r"[.,;:!?*#&%$]+$")
+# Characters that stand after words.
+TRAILING = ".,;:!?*#&%$"
 
 
 def pack_documents(
@@ -84,56 +84,83 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
 
 
 class WordTokens:
-    """Token ids of whole texts, with each distinct word tokenized once.
+    """Token ids of whole texts, with each distinct word part tokenized once.
 
     The tokenizers this serves drop white space, so a text's ids are its words'
-    ids one after another.  A word of plain letters goes straight to the
-    vocabulary model, and trailing punctuation after a letter is a token run of
-    its own; everything else passes through the whole tokenizer.
+    ids one after another.  Punctuation after a letter is a run of tokens of its
+    own, so a word is looked up as a stem and a tail.  A stem of plain letters
+    goes straight to the vocabulary model, everything else through the whole
+    tokenizer.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.model = tokenizer.model
-        self.known: dict[str, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # The ids of part number n stand in ``flat`` from ``starts[n]`` to ``starts[n + 1]``.
+        self.parts: dict[str, int] = {}
+        self.flat, self.starts = array("I"), array("q", [0])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as little-endian 32-bit numbers, the end-of-text id last."""
+        if len(self.parts) > KEPT_PARTS:
+            self._forget()
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = split.flatten().dictionary_encode()
-        per_word = self._ids(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, per_word), dtype=np.int64, count=len(per_word))
-        flat = np.fromiter((i for ids in per_word for i in ids), dtype="<u4", count=int(sizes.sum()))
-        starts = np.cumsum(sizes) - sizes
-        words = coded.indices.to_numpy()
-        counts = sizes[words]
+        stems, tails = _stems_and_tails(coded.dictionary)
+        parts = np.stack([self._numbers(stems), self._numbers(tails)], axis=1)[coded.indices.to_numpy()].ravel()
+        starts, flat = np.array(self.starts), np.array(self.flat, dtype="<u4")
+        counts = np.diff(starts)[parts]
         ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        tokens = flat[np.arange(total) + np.repeat(starts[words] - (ends - counts), counts)] if total else flat[:0]
+        shift = np.repeat(starts[parts] - (ends - counts), counts)
+        tokens = flat[np.arange(len(shift)) + shift]
         per_text = np.asarray(pc.list_value_length(split), dtype=np.int64)
-        edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])]
+        edges = np.concatenate([[0], ends])[2 * np.concatenate([[0], np.cumsum(per_text)])]
         for lo, hi in zip(edges.tolist(), edges[1:].tolist()):
             yield np.append(tokens[lo:hi], np.uint32(END_OF_TEXT)).astype("<u4", copy=False)
 
-    def _ids(self, words: list[str]) -> list[list[int]]:
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        cores, tails = [], []
-        for word in words:
-            cut = _TRAILING.search(word)
-            at = cut.start() if cut and word[: cut.start()][-1:].isalpha() else len(word)
-            core = word[:at]
-            cores.append(core.lower() if core.isascii() and core.isalpha() else core)
-            tails.append(word[at:])
+    def _numbers(self, coded: pa.DictionaryArray) -> np.ndarray:
+        """The number of each word part; unknown ones are tokenized first."""
+        distinct = coded.dictionary.to_pylist()
         odd = []
-        for part in {*cores, *tails}.difference(self.known):
-            if _PLAIN.fullmatch(part):
-                self.known[part] = [t.id for t in self.model.tokenize(part)]
-            else:
-                odd.append(part)
+        for part in distinct:
+            if part not in self.parts:
+                if part.isascii() and part.isalpha() and part.islower():
+                    self._learn(part, [token.id for token in self.model.tokenize(part)])
+                else:
+                    odd.append(part)
         for part, encoded in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            self.known[part] = encoded.ids
-        return [self.known[core] + self.known[tail] if tail else self.known[core] for core, tail in zip(cores, tails)]
+            self._learn(part, encoded.ids)
+        numbers = np.fromiter(map(self.parts.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        return numbers[coded.indices.to_numpy()]
+
+    def _learn(self, part: str, ids: list[int]) -> None:
+        self.parts[part] = len(self.starts) - 1
+        self.flat.extend(ids)
+        self.starts.append(len(self.flat))
+
+
+def _stems_and_tails(words: pa.StringArray) -> tuple[pa.DictionaryArray, pa.DictionaryArray]:
+    """Each word without the punctuation after its last letter, and that punctuation (up to 7 characters)."""
+    bare = pc.ascii_rtrim(words, characters=TRAILING)
+    tail = np.asarray(pc.subtract(pc.binary_length(words), pc.binary_length(bare)))
+    cut = (tail > 0) & (tail <= 7) & np.asarray(pc.match_substring_regex(bare, pattern=r"\pL$"), dtype=bool)
+    stems = pc.if_else(pa.array(cut), bare, words)
+    stems = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
+
+    # A tail's bytes make up one number, so that equal tails are found without handling strings.
+    size = np.where(cut, tail, 0)
+    ends = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset + 1 : words.offset + 1 + len(words)]
+    data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)
+    keys = np.zeros(len(words), dtype=np.int64)
+    for place in range(int(size.max(initial=0))):
+        long = size > place
+        keys[long] |= data[ends[long] - 1 - place].astype(np.int64) << (8 * place)
+    distinct, which = np.unique(keys, return_inverse=True)
+    names = [int(key).to_bytes(8, "big").lstrip(b"\0").decode("ascii") for key in distinct]
+    return stems.dictionary_encode(), pa.DictionaryArray.from_arrays(pa.array(which.astype(np.int32)), pa.array(names, pa.string()))
 
 
 def packing_plan(lengths: dict[int, int], capacity: int) -> dict[str, np.ndarray]:
