@@ -57,14 +57,18 @@ def numbered(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str
     return placed.withColumn(out, F.col(out) - 1 + F.col(first)).drop(bucket, first)
 
 
-def text_slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch with about ``most_bytes`` of text each; a longer text stands alone."""
+def text_slices(batch: pa.RecordBatch, text: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch with about ``most_bytes`` of text each; a longer text stands alone.
+
+    Arrow's spare memory is given back after each slice, as a worker may idle for long afterwards.
+    """
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
     block = (np.cumsum(sizes) - 1) // most_bytes
     edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(edges, edges[1:]):
         if hi > lo:
             yield batch.slice(lo, hi - lo)
+            pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ from quarry.llm.common import numbered, saved, text_slices
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 # Token ids of this many word parts are kept by a task, so that common ones are tokenized once.
-KEPT_PARTS = 300_000
+KEPT_PARTS = 200_000
 
 # Characters that stand after words.
 TRAILING = ".,;:!?*#&%$"

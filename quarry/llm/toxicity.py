@@ -39,7 +39,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     sample = labelled_sample(docs, labels, id_col, text_col, label_col, SAMPLE_TEXTS, SAMPLE_CHARS)
 
     def features(batches):
-        for batch in (part for whole in batches for part in text_slices(whole, "text", most_bytes=2 << 20)):
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
             owner, found = word_grams(batch.column("text"), BITS)
             pairs = np.unique((owner << BITS) | found)
             cuts = np.searchsorted(pairs, np.arange(1, batch.num_rows) << BITS)
