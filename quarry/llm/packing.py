@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -66,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(Tokenizer.from_str(vocabulary.value))
+        words = _word_tokens(vocabulary.value)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 rows = []
@@ -83,6 +84,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
     return rows.mapInArrow(run, f"`{id_col}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(vocabulary: str) -> WordTokens:
+    """One instance for all tasks that a worker process runs: a tokenizer takes long to load and much memory."""
+    return WordTokens(Tokenizer.from_str(vocabulary))
+
+
 class WordTokens:
     """Token ids of whole texts, with each distinct word part tokenized once.
 
