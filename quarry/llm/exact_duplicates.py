@@ -89,10 +89,12 @@ def drop_duplicates(docs: DataFrame, index: str, id_col: str = "doc_id", text_co
     kept = deduplicate(docs, index, id_col, text_col).where("kept")
     kept = kept.select(F.xxhash64(id_col, "text_sha256").alias("_pair"), F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256"))
     # Joined on id and digest together, so that the copies of one text are spread over the tasks.
-    rows = docs.withColumn("_digest", text_digest(text_col)).withColumn("_pair", F.xxhash64(id_col, "_digest"))
-    same = (F.col("_digest") == F.col("_sha256")) & F.col(id_col).eqNullSafe(F.col("_id"))
+    # The document travels as one value, whatever its columns are called.
+    rows = docs.select(F.struct(*docs.columns).alias("_document"), text_digest(text_col).alias("_digest"), F.col(id_col).alias("_own"))
+    rows = rows.withColumn("_pair", F.xxhash64("_own", "_digest"))
+    same = (F.col("_digest") == F.col("_sha256")) & F.col("_own").eqNullSafe(F.col("_id"))
     once = F.row_number().over(Window.partitionBy("_pair").orderBy("_pair"))
-    return rows.join(kept, "_pair").where(same).withColumn("_copy", once).where("_copy = 1").select(*docs.columns)
+    return rows.join(kept, "_pair").where(same).withColumn("_copy", once).where("_copy = 1").select("_document.*")
 
 
 def _bucket_count(spark: SparkSession, index: str) -> int:
