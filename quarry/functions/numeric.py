@@ -34,11 +34,14 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
 
 
+# A decimal number; Spark's cast alone would also take '5d', '0x1p3' and 'Infinity'.
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def coerce_numeric(c, sentinels=("N.A.", "[x]")) -> Column:
     """Text to double: sentinels, empty and unparsable text become NULL."""
     x = F.trim(as_col(c).cast("string"))
-    parsed = nan_to_null(x.try_cast("double"))
-    return F.when(x.isin(*sentinels) | (x == ""), F.lit(None).cast("double")).otherwise(parsed)
+    return F.when(x.rlike(DECIMAL_NUMBER) & ~x.isin(*sentinels), x.try_cast("double"))
 
 
 def percent_label(c, digits: int = 1, is_fraction: bool = False) -> Column:

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.growth import growth_by_era
-from quarry.plans import build, refresh, releases
+from quarry.plans import build, figures, refresh, releases
 from quarry.plans import bulletin_plans as bplans
 from quarry.plans import dashboard as dash
 from quarry.plans import harmonize as harm
@@ -264,7 +264,7 @@ def harmonize_division_gva(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def harmonize_sector_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return splans.harmonize_sector_sheet(_t(spark, tables_dir, "sheet_cells"), _t(spark, tables_dir, "code_lists"))
+    return splans.harmonize_sector_sheet(_t(spark, tables_dir, "sheet_cells"))
 
 
 def contribution_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +296,7 @@ def write_panel_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     annual = _a(spark, tables_dir)
     path = storage.fresh_dir(spark, "write_panel_csv")
     panel_csv.write_panel_csv(annual, path, panel_csv.ANNUAL_HEADER)
-    back = panel_csv.read_panel_csv(spark, path, panel_csv.ANNUAL_CSV_SCHEMA)
+    back = panel_csv.read_panel_csv(spark, path, panel_csv.ANNUAL_CSV_SCHEMA, multiline=True)
     panel_csv.assert_same_multiset(back, annual, "annual panel CSV")
     return back
 
@@ -305,7 +305,7 @@ def export_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = dash.query_quarterly(_q(spark, tables_dir), EXPORT)
     path = storage.fresh_dir(spark, "export_selection")
     panel_csv.write_panel_csv(rows, path)
-    back = panel_csv.read_panel_csv(spark, path, SELECTION_CSV_SCHEMA)
+    back = panel_csv.read_panel_csv(spark, path, SELECTION_CSV_SCHEMA, multiline=True)
     panel_csv.assert_same_multiset(back, rows, "exported selection")
     return back
 
@@ -314,7 +314,7 @@ def build_annual_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel = harm.build_annual_panel(_t(spark, tables_dir, "sdmx_labelled_obs"), _t(spark, tables_dir, "code_lists"))
     path = storage.fresh_dir(spark, "build_annual_panel")
     panel_csv.write_panel_csv(panel, path)
-    return panel_csv.read_panel_csv(spark, path, panel_csv.ANNUAL_CSV_SCHEMA)
+    return panel_csv.read_panel_csv(spark, path, panel_csv.ANNUAL_CSV_SCHEMA, multiline=True)
 
 
 def build_quarterly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,7 +326,7 @@ def build_quarterly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     path = storage.fresh_dir(spark, "build_quarterly_panel")
     panel_csv.write_panel_csv(panel, path)
-    return panel_csv.read_panel_csv(spark, path, panel_csv.QUARTERLY_CSV_SCHEMA)
+    return panel_csv.read_panel_csv(spark, path, panel_csv.QUARTERLY_CSV_SCHEMA, multiline=True)
 
 
 def refresh_quarterly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,3 +360,39 @@ def build_release_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "sheet_cells"),
         _t(spark, tables_dir, "sdmx_labelled_obs"),
     )
+
+
+# --- Release figures and annual selections ---------------------------------------------
+
+# Two annual selections with different base years and some countries in common.
+ANNUAL_FIRST = dash.AnnualSelection(("UK", "Germany", "France", "US"), 2000, 2024, 2015)
+ANNUAL_SECOND = dash.AnnualSelection(("Germany", "Italy", "Spain", "US"), 2007, 2023, 2007)
+
+
+def headline_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return figures.headline_figures(_q(spark, tables_dir))
+
+
+def gdp_growth_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return figures.gdp_growth_history(_t(spark, tables_dir, "sdmx_labelled_obs"))
+
+
+def sector_composites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splans.sector_composites(_t(spark, tables_dir, "sheet_cells"), _t(spark, tables_dir, "code_lists"))
+
+
+def section_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splans.section_total_check(_t(spark, tables_dir, "sheet_cells"))
+
+
+def compare_annual_selections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dash.compare_annual_selections(_a(spark, tables_dir), ANNUAL_FIRST, ANNUAL_SECOND)
+
+
+def export_annual_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = dash.query_annual(_a(spark, tables_dir), *ANNUAL_FIRST)
+    path = storage.fresh_dir(spark, "export_annual_selection")
+    panel_csv.write_panel_csv(rows, path)
+    back = panel_csv.read_panel_csv(spark, path, panel_csv.ANNUAL_CSV_SCHEMA, multiline=True)
+    panel_csv.assert_same_multiset(back, rows, "exported annual selection")
+    return back

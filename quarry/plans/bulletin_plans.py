@@ -93,19 +93,18 @@ def anchored_trend(
     A NULL or zero anchor value makes that measure NULL; a file without an
     anchor record fails the job.
     """
-    recs = parsed_by_area(latest_release_files(files, ["oph"])).where(F.col("is_data"))
+    recs = parsed_by_area(latest_release_files(files, ["oph"]))
+    at_anchor = period_of_quarter("quarter") == F.lit(parse_label(anchor))
+    # Checked over all records of a file, so that one without any data record fails too.
+    anchors = F.count(F.when(at_anchor, F.lit(1))).over(Window.partitionBy("area", "file_id"))
+    missing = F.raise_error(F.concat(F.lit("bulletin without an anchor record: "), F.col("area"))).cast("boolean")
+    recs = recs.withColumn("_anchors", anchors).where(F.when(F.col("_anchors") == 0, missing).otherwise(F.col("is_data")))
     measures = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(v).alias("x")) for v, name in TREND_MEASURES])
     long = recs.select("file_id", "area", "quarter", F.inline(measures))
-    a = parse_label(anchor)
-    at_anchor = period_of_quarter("quarter") == F.lit(a)
     one_series = Window.partitionBy("area", "file_id", "measure")
     anchor_value = F.avg(F.when(at_anchor, F.col("x"))).over(one_series)
-    anchor_rows = F.count(F.when(at_anchor, F.lit(1))).over(one_series)
-    value = (
-        F.when(anchor_rows == 0, F.raise_error(F.concat(F.lit("bulletin without an anchor record: "), F.col("area"))))
-        .when(anchor_value.isNull() | (anchor_value == 0), F.lit(None).cast("double"))
-        .otherwise(F.try_divide(F.lit(100.0) * F.col("x"), anchor_value))
-    )
+    unusable = anchor_value.isNull() | (anchor_value == 0)
+    value = F.when(~unusable, F.try_divide(F.lit(100.0) * F.col("x"), anchor_value))
     valued = long.withColumn("value", value)
     kept = valued.where(
         (F.col("quarter") >= F.lit(parse_label(start) / 4.0)) & (F.col("quarter") <= F.lit(parse_label(end) / 4.0))

@@ -9,8 +9,9 @@ the base year may lie outside the requested range.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.periods import period_of_quarter, period_to_label, quarter_to_label, year_of_quarter
@@ -101,16 +102,39 @@ def query_annual(
     return rebased.select(*ANNUAL_COLUMNS)
 
 
+class AnnualSelection(NamedTuple):
+    """The parameters of ``query_annual``."""
+
+    countries: Sequence[str]
+    start_year: int | None = None
+    end_year: int | None = None
+    base_year: int | None = 2020
+
+
 def compare_selections(panel: DataFrame, first: Selection, second: Selection) -> DataFrame:
     """Two selections in one table, tagged with their side and whether the country is on both."""
     sides = query_quarterly(panel, first).withColumn("side", F.lit("first")).unionByName(
         query_quarterly(panel, second).withColumn("side", F.lit("second"))
     )
-    # A country's rows in two selections are bounded by the selections' quarters and
-    # industries, so a window over them replaces a second pass over both sides.
-    by_country = Window.partitionBy("country")
-    on_both = (F.min("side").over(by_country) == "first") & (F.max("side").over(by_country) == "second")
-    return sides.select("side", *SELECTION_COLUMNS, on_both.alias("on_both"))
+    return tag_shared_countries(sides).select("side", *SELECTION_COLUMNS, "on_both")
+
+
+def tag_shared_countries(sides: DataFrame) -> DataFrame:
+    """``sides`` with ``on_both``: whether the row's country has rows of both values of ``side``.
+
+    One row per country is worked out and joined back, so a country with very
+    many rows is never brought to one task.
+    """
+    shared = sides.groupBy("country").agg((F.min("side") != F.max("side")).alias("on_both"))
+    return sides.join(shared, sides["country"].eqNullSafe(shared["country"])).drop(shared["country"])
+
+
+def compare_annual_selections(panel: DataFrame, first: AnnualSelection, second: AnnualSelection) -> DataFrame:
+    """Two annual selections in one table, tagged with their side and whether the country is on both."""
+    sides = query_annual(panel, *first).withColumn("side", F.lit("first")).unionByName(
+        query_annual(panel, *second).withColumn("side", F.lit("second"))
+    )
+    return tag_shared_countries(sides).select("side", "year", "country", "variable", "value", "on_both")
 
 
 def selection_members_missing(spark: SparkSession, panel: DataFrame, sel: Selection) -> DataFrame:
@@ -161,9 +185,8 @@ def align_measures(
 def mark_events(spark: SparkSession, panel: DataFrame, sel: Selection, events: Sequence[str] = DEFAULT_EVENTS) -> DataFrame:
     """Event quarters that fall on a quarter of the selection's rows."""
     periods = sorted({parse_label(e) for e in events})
-    marks = spark.createDataFrame([(p,) for p in periods], "period INT")
     shown = query_quarterly(panel, sel).select(period_of_quarter("quarter").alias("period"))
-    hit = marks.join(shown, "period", "left_semi")
+    hit = shown.where(F.col("period").isin(*periods)).distinct()
     return hit.select(period_to_label("period").alias("event_label"), (F.col("period") / 4.0).alias("quarter"))
 
 

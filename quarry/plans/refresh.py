@@ -4,18 +4,15 @@ The stored panel is a series of immutable snapshots plus a commit log, all
 under one table folder on shared storage:
 
 * ``snapshots/<id>/`` holds one complete version of the panel (parquet);
-* ``workbooks/<id>/`` holds the ids of the workbooks that version consumed;
-* ``log/`` holds one row per committed version: its number, its two folders
-  and the landing watermarks of the SDMX extracts and bulletin files.
-
-A run reads the latest committed version (or the seed panel on the first
-run), harmonises only sources landed after its watermarks, replaces every
-stored row whose key (quarter, country, industry, variable) occurs in the new
-rows, writes the new folders and then appends its log row.  A run stopped
-before the log row leaves unreferenced folders and no change; running again
-redoes the same work and reaches the same table.  With no new landings
-nothing is written and the current version is returned.  Writing a snapshot
-also cuts the lineage, so each run plans only its own work.
+* ``log/`` holds one row per committed version: its number, its snapshot and
+  how many rows each source had.
+
+A run that finds more landed rows than the last one harmonises the sources
+together and replaces every row of the seed panel whose key (quarter, country,
+industry, variable) occurs in the result.  It writes the snapshot and then
+appends its log row, so a run stopped in between leaves an unreferenced folder
+and no change.  With no new landings nothing is written and the current version
+is returned.
 """
 
 from __future__ import annotations
@@ -29,7 +26,9 @@ from pyspark.sql import functions as F
 from quarry.plans.build import PANEL_ORDER, build_quarterly_panel
 
 PANEL_KEY = ("quarter", "country", "industry", "variable")
-LOG_SCHEMA = "version BIGINT, snapshot STRING, workbooks STRING, sdmx_mark TIMESTAMP, bulletin_mark TIMESTAMP"
+# Rows of each source at the time of a run.
+LANDED = ("sdmx_rows", "bulletin_rows", "cell_rows")
+LOG_SCHEMA = "version BIGINT, snapshot STRING, " + ", ".join(f"{c} BIGINT" for c in LANDED)
 
 
 def merge_by_key(target: DataFrame, new_rows: DataFrame, key=PANEL_KEY) -> DataFrame:
@@ -44,7 +43,9 @@ def _commits(spark: SparkSession, table: str) -> list:
     """All committed versions (one small metadata row per run), oldest first."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{table}/log")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return log.orderBy("version").collect()
 
@@ -58,52 +59,22 @@ def refresh_quarterly_panel(
     sheet_cells: DataFrame,
     code_lists: DataFrame,
 ) -> DataFrame:
-    """Upsert newly landed sources into the panel stored at ``table``; returns the current version."""
+    """Upsert the landed sources into ``seed_panel`` and store the result at ``table``; returns the current version.
+
+    A key's rows depend on all sources that feed it and on which release is the
+    latest, so once anything has landed the sources are harmonised together.
+    Several runs over growing landings therefore end with the same table as one
+    run over all of them.  Landings are append-only, and a run that finds as
+    many rows as the last one did returns the stored version at once.
+    """
     commits = _commits(spark, table)
-    if commits:
-        head = commits[-1]
-        version = head["version"]
-        target = spark.read.parquet(head["snapshot"])
-        sdmx_mark, bulletin_mark = head["sdmx_mark"], head["bulletin_mark"]
-        done = spark.read.schema("workbook_id BIGINT").parquet(*[c["workbooks"] for c in commits])
-    else:
-        version, target = 0, seed_panel.select(*PANEL_ORDER)
-        sdmx_mark = bulletin_mark = None
-        done = spark.createDataFrame([], "workbook_id BIGINT")
-
-    new_sdmx = sdmx_coded if sdmx_mark is None else sdmx_coded.where(F.col("last_update") > F.lit(sdmx_mark))
-    new_files = bulletin_files if bulletin_mark is None else bulletin_files.where(F.col("landed_at") > F.lit(bulletin_mark))
-    new_cells = sheet_cells.join(done, "workbook_id", "left_anti")
-    new_workbooks = new_cells.select("workbook_id").distinct()
-
-    marks = (
-        spark.range(1)
-        .select(
-            new_sdmx.select(F.max("last_update")).scalar().alias("s"),
-            new_files.select(F.max("landed_at")).scalar().alias("b"),
-            new_workbooks.select(F.count(F.lit(1))).scalar().alias("w"),
-        )
-        .collect()[0]
-    )
-    if marks["s"] is None and marks["b"] is None and marks["w"] == 0:
-        return target
-
-    run = uuid.uuid4().hex
-    snapshot, workbooks = f"{table}/snapshots/{run}", f"{table}/workbooks/{run}"
-    new_rows = build_quarterly_panel(new_sdmx, new_files, new_cells, code_lists)
-    merge_by_key(target, new_rows).write.mode("errorifexists").parquet(snapshot)
-    new_workbooks.write.mode("errorifexists").parquet(workbooks)
-    log_row = spark.createDataFrame(
-        [
-            (
-                version + 1,
-                snapshot,
-                workbooks,
-                marks["s"] if marks["s"] is not None else sdmx_mark,
-                marks["b"] if marks["b"] is not None else bulletin_mark,
-            )
-        ],
-        LOG_SCHEMA,
-    )
-    log_row.coalesce(1).write.mode("append").parquet(f"{table}/log")
+    landed = [source.count() for source in (sdmx_coded, bulletin_files, sheet_cells)]
+    if commits and landed == [commits[-1][c] for c in LANDED]:
+        return spark.read.parquet(commits[-1]["snapshot"])
+
+    snapshot = f"{table}/snapshots/{uuid.uuid4().hex}"
+    new_rows = build_quarterly_panel(sdmx_coded, bulletin_files, sheet_cells, code_lists)
+    merge_by_key(seed_panel.select(*PANEL_ORDER), new_rows).write.mode("errorifexists").parquet(snapshot)
+    version = commits[-1]["version"] + 1 if commits else 1
+    spark.createDataFrame([(version, snapshot, *landed)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/log")
     return spark.read.parquet(snapshot)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import percent_label, sign_label
@@ -20,6 +22,13 @@ TOTAL_HEADER = "A to T (excluding imputed rental)"
 # Quarter whose composite mean must be usable (the composite's own reference year).
 COMPOSITE_REFERENCE_YEAR = 2022
 
+# Measures of the sector sheet and the panel variable each one is.
+SECTOR_MEASURES = {
+    "Real value-added output": "Gross Value Added",
+    "Output per worker": "Output Per Worker",
+    "Labor productivity": "Output Per Hour",
+}
+
 
 def annotated_sheet(cells: DataFrame, sheet: str, header_row: int, row_labels: bool = True) -> DataFrame:
     """The cells of one sheet, each with its column's header text and (optionally) its row's column-1 text.
@@ -131,12 +140,12 @@ def harmonize_division_gva(
 
 def harmonize_sector_sheet(
     cells: DataFrame,
-    code_lists: DataFrame,
     base_year: int = 2020,
     sheet: str = "Quarterly",
     header_row: int = 3,
     sector: str = "Business sector",
     units: str = "Index (2017=100)",
+    measures: Mapping[str, str] = SECTOR_MEASURES,
 ) -> DataFrame:
     """Major-sector workbooks to business-sector GVA, output per worker and per hour, 2020 = 100.
 
@@ -144,17 +153,19 @@ def harmonize_sector_sheet(
     panel variables (others dropped), repeated rows of a measure are averaged,
     quarters with no value for any measure are dropped and each measure is
     divided by its non-NULL base-year mean (NULL when there is none or it is 0).
+    Every kept quarter has a row for each variable, NULL if the workbook lacks it.
     """
     ann = annotated_sheet(cells, sheet, header_row, row_labels=False)
     by_row = Window.partitionBy("workbook_id", "row_no")
     body = ann.where(F.col("row_no") > header_row)
     for name in ("Sector", "Measure", "Units"):
         body = body.withColumn(f"_{name.lower()}", F.max(F.when(F.col("header") == name, F.col("text"))).over(by_row))
-    measures = _codes(code_lists, "us_measure").groupBy(F.col("code").alias("_measure")).agg(F.min("label").alias("variable"))
+    variable = F.try_element_at(F.create_map(*[F.lit(x) for pair in measures.items() for x in pair]), F.col("_measure"))
     period = label_to_period(F.col("header"), layouts=("year_first",))
     chosen = (
         body.where((F.col("_sector") == sector) & (F.col("_units") == units))
-        .join(F.broadcast(measures), "_measure")
+        .withColumn("variable", variable)
+        .where("variable is not null")
         .withColumn("period", period)
     )
     means = (
@@ -164,10 +175,8 @@ def harmonize_sector_sheet(
     )
     one_quarter = Window.partitionBy("workbook_id", "period")
     kept = means.withColumn("_k", F.count("x").over(one_quarter)).where(F.col("_k") > 0)
-    # Every kept quarter appears once per measure the workbook has (at most three).
-    present = chosen.select("workbook_id", "variable").distinct()
-    quarters = kept.select("workbook_id", "area", "period").distinct()
-    grid = quarters.join(present, "workbook_id")
+    variables = F.array(*[F.lit(v) for v in dict.fromkeys(measures.values())])
+    grid = kept.select("workbook_id", "area", "period").distinct().withColumn("variable", F.explode(variables))
     series = grid.join(kept.select("workbook_id", "period", "variable", "x"), ["workbook_id", "period", "variable"], "left")
     one_measure = Window.partitionBy("workbook_id", "variable")
     m = F.avg(F.when(base_year_filter(base_year, "period", "P"), F.col("x"))).over(one_measure)
@@ -246,3 +255,79 @@ def decomposition_table(cells: DataFrame, sheet: str = "Figure 7", header_row: i
         percent_label("oph_pct").alias("label"),
         "dominant",
     )
+
+
+def _division_rows(cells: DataFrame, sheet: str = "Table_23", header_row: int = 5, first_row: int = 8) -> DataFrame:
+    """One row per quarter row of each division workbook, its cells as ``(header, col_no, number)``.
+
+    A sheet row is bounded by the sheet's width, so it is gathered whole.
+    """
+    own = cells.where(F.col("sheet") == sheet)
+    headers = own.where(F.col("row_no") == header_row).select("workbook_id", "col_no", trim_space("text").alias("header"))
+    body = own.where(F.col("row_no") >= first_row).join(headers, ["workbook_id", "col_no"], "left")
+    first = F.col("col_no") == 1
+    rows = body.groupBy("workbook_id", "row_no").agg(
+        F.max(F.when(first, trim_space("text"))).alias("quarter_label"),
+        F.max(F.when(first, F.col("area"))).alias("area"),
+        F.collect_list(F.struct("header", "col_no", "number")).alias("cells"),
+    )
+    period = label_to_period("quarter_label", layouts=("year_first",))
+    return rows.where(F.col("quarter_label").rlike(r"^\d{4} Q[1-4]$")).withColumn("period", period)
+
+
+def sector_composites(cells: DataFrame, code_lists: DataFrame, reference_year: int = COMPOSITE_REFERENCE_YEAR) -> DataFrame:
+    """Industry composites of each division workbook, their mean over ``reference_year`` being 100."""
+    groups = _codes(code_lists, "sic_group").groupBy(F.col("label").alias("composite")).agg(F.collect_set("code").alias("letters"))
+    names = F.concat("letters", F.transform("letters", lambda x: F.concat(F.lit("Part of "), x)))
+    members = F.filter("cells", lambda c: F.array_contains("names", c["header"]))
+    total = F.aggregate(members, F.lit(0.0), lambda s, c: s + F.coalesce(c["number"], F.lit(0.0)))
+    sums = _division_rows(cells).crossJoin(groups.select("composite", names.alias("names"))).withColumn("total", total)
+    in_year = F.floor(F.col("period") / 4) == reference_year
+    mean = F.avg(F.when(in_year, F.col("total"))).over(Window.partitionBy("workbook_id", "composite"))
+    return sums.withColumn("mean", mean).select(
+        "workbook_id",
+        "row_no",
+        "composite",
+        "area",
+        period_to_quarter("period").alias("quarter"),
+        F.try_divide(100 * F.col("total"), F.col("mean")).alias("value"),
+    )
+
+
+def section_total_check(cells: DataFrame, sections: str = "ABCDEFGHIJKLMNOPQRST") -> DataFrame:
+    """The sum of the sections against the published total, per quarter row of each division workbook.
+
+    A section's parts are read if the workbook has any, else its whole, so
+    nothing counts twice.  ``missing`` lists the sections without a column or
+    with a column that lacks a number in the row.
+    """
+    # The column name that stands for each section in this workbook.
+    parts = [F.concat(F.lit("Part of "), F.lit(x)) for x in sections]
+    wanted = F.array(*[
+        F.struct(F.lit(x).alias("letter"), F.when(F.array_contains("headers", part), part).otherwise(F.lit(x)).alias("header"))
+        for x, part in zip(sections, parts)
+    ])
+    heads = cells.where((F.col("sheet") == "Table_23") & (F.col("row_no") == 5)).groupBy("workbook_id").agg(
+        F.collect_list(trim_space("text")).alias("headers")
+    )
+    rows = _division_rows(cells).join(heads.withColumn("wanted", wanted), "workbook_id")
+    numbers = F.filter("cells", lambda c: c["number"].isNotNull())
+    own = F.filter(numbers, lambda c: F.exists("wanted", lambda w: w["header"] == c["header"]))
+    total = F.filter(F.array_sort(F.transform(numbers, lambda c: F.struct(c["col_no"], c["header"], c["number"]))), lambda c: c["header"] == TOTAL_HEADER)
+
+    def lacking(w: Column) -> Column:
+        columns = F.size(F.filter("headers", lambda h: h == w["header"]))
+        return (columns == 0) | (F.size(F.filter("own", lambda c: c["header"] == w["header"])) < columns)
+
+    summed = rows.withColumn("own", own).withColumn("published_total", F.get(total, 0)["number"])
+    section_sum = F.when(F.size("own") > 0, F.aggregate("own", F.lit(0.0), lambda s, c: s + c["number"]))
+    return summed.withColumn("section_sum", section_sum).select(
+        "workbook_id",
+        "row_no",
+        "area",
+        "quarter_label",
+        "section_sum",
+        "published_total",
+        F.try_divide("section_sum", "published_total").alias("ratio"),
+        F.array_join(F.transform(F.filter("wanted", lacking), lambda w: w["letter"]), "").alias("missing"),
+    )

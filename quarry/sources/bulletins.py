@@ -24,9 +24,13 @@ from quarry.functions.periods import label_to_period, period_to_quarter
 # One CSV record: fields separated by commas, each either quoted (a doubled
 # quote is a quote; commas and line breaks allowed) or bare, ended by CRLF,
 # LF or the end of the text.
-RECORD_PATTERN = r'((?:"(?:[^"]|"")*"|[^,"\r\n]*)(?:,(?:"(?:[^"]|"")*"|[^,"\r\n]*))*)(?:\r\n|\n|$)'
+# The quantifiers never give back what they matched, so a field of any length
+# is read without backtracking.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_BARE = r'[^,"\r\n]*+'
+RECORD_PATTERN = rf"((?:{_QUOTED}|{_BARE})(?:,(?:{_QUOTED}|{_BARE}))*+)(?:\r\n|\n|$)"
 # One field of a record: quoted or bare, after the record start or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"\r\n]*)'
+FIELD_PATTERN = rf"(?:^|,)({_QUOTED}|{_BARE})"
 FIELD_COUNT = 5
 # A data record: its first field, quoted or bare and trimmed, is 'YYYY Qn' or
 # 'Qn YYYY' with n 1-4.  Tested on the raw record so the check costs one match.
@@ -118,14 +122,17 @@ def release_files(files: DataFrame, figures: Sequence[str]) -> DataFrame:
 
 
 def latest_release_files(files: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """The file of the latest release per area and figure.
+    """The files of each area's latest release, one per figure.
 
-    The latest release is the greatest release quarter; among copies of one
-    release the latest landed wins (identical re-landed copies are the same
+    The latest release is the greatest release quarter that the area has for any
+    of the figures, so figures of different releases are never paired; among
+    copies of one release the latest landed wins (identical re-landed copies are the same
     file), and the file id breaks any remaining tie.  Only the small columns
     are aggregated; the chosen files' contents are fetched with a semi join.
     """
     wanted = files.where(F.col("figure").isin(*figures))
     order = F.struct(release_period().alias("r"), F.col("landed_at").alias("t"), F.col("file_id").alias("i"))
-    chosen = wanted.groupBy("area", "figure").agg(F.max_by(F.col("file_id"), order).alias("file_id"))
+    figure = wanted.groupBy("area", "figure").agg(F.max(order).alias("last"))
+    area = figure.groupBy("area").agg(F.max("last.r").alias("r"), F.collect_list("last").alias("files"))
+    chosen = area.select("r", F.explode("files").alias("file")).where("file.r <=> r").select(F.col("file.i").alias("file_id"))
     return wanted.join(chosen.select("file_id"), "file_id", "left_semi")

@@ -3,8 +3,7 @@
 Writing keeps text exactly (no trimming), quotes a field that holds a comma,
 quote or line break (a quote is doubled), writes NULL as an empty field and
 doubles with enough digits to read back bit for bit.  Reading uses an explicit
-schema and ``multiLine`` so quoted line breaks survive; files written by Spark
-come in many parts, so reading still runs one task per part.
+schema.
 """
 
 from __future__ import annotations
@@ -32,6 +31,10 @@ _CSV_OPTIONS = {
 }
 
 
+# An empty field is null by itself; a null marker that cannot occur keeps a quoted empty text apart from it.
+_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0001"}
+
+
 def write_panel_csv(df: DataFrame, path: str, header: Mapping[str, str] | None = None) -> None:
     """Write ``df`` as headered UTF-8 CSV files into a new folder ``path``.
 
@@ -43,21 +46,19 @@ def write_panel_csv(df: DataFrame, path: str, header: Mapping[str, str] | None =
 
 
 def read_panel_csv(
-    spark: SparkSession, path: str, schema: str = QUARTERLY_CSV_SCHEMA, multiline: bool = True
+    spark: SparkSession, path: str, schema: str = QUARTERLY_CSV_SCHEMA, multiline: bool = False
 ) -> DataFrame:
     """Read headered panel CSV files with an explicit schema; an empty field is NULL.
 
-    ``multiline`` keeps quoted line breaks inside a field, at the price of
-    reading each file in one task.  Turn it off for large single files known to
-    have no line breaks in their text, so Spark can split them.
+    Large files are split among tasks.  ``multiline`` is for files whose text may
+    hold line breaks: it keeps them, at the price of one task per file.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true" if multiline else "false")
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", "true" if multiline else "false")
     return reader.option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def assert_same_multiset(left: DataFrame, right: DataFrame, what: str) -> None:
     """Fail unless both DataFrames hold the same rows the same number of times (values compared exactly)."""
-    extra = left.exceptAll(right).limit(1).count()
-    missing = right.exceptAll(left).limit(1).count()
-    if extra or missing:
+    sides = left.withColumn("_n", F.lit(1)).unionByName(right.withColumn("_n", F.lit(-1)))
+    if not sides.groupBy(*left.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty():
         raise AssertionError(f"{what}: read-back rows differ from the rows written")

@@ -8,6 +8,8 @@ per observation, the row of the latest extract.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +62,20 @@ def latest_vintage(obs: DataFrame, key: Sequence[str] = CODED_KEY, stamp: str =
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*obs.columns)
 
 
+def _read_layouts(spark: SparkSession, path: str, known: str) -> list[DataFrame]:
+    """The CSV files under ``path`` as text columns, one DataFrame per distinct header line.
+
+    A header line is one that names the column ``known``.  Files of one folder
+    may order their columns differently, and Spark would take the first file's
+    order for all of them.
+    """
+    header = rf'(?i)^(.*,)?"?{known}"?(,.*)?$'
+    lines = spark.read.text(path).where(F.col("value").rlike(header)).select(F.col("_metadata.file_path").alias("file"), "value")
+    layouts = lines.distinct().groupBy("value").agg(F.collect_list("file").alias("files")).orderBy("value").collect()
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("encoding", "UTF-8")
+    return [reader.csv([unquote(f) for f in layout["files"]]) for layout in layouts] or [reader.csv(path)]
+
+
 def read_sdmx_csv(
     spark: SparkSession,
     path: str,
@@ -76,17 +92,7 @@ def read_sdmx_csv(
     timestamp.  The restrictions become filters; ``start`` is a quarter label
     compared as a period.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
-    lower = {c.lower(): c for c in raw.columns}
-    cols = []
-    for c in CODED_COLUMNS:
-        src = F.col(f"`{lower[c]}`") if c in lower else F.lit(None).cast("string")
-        if c == "obs_value":
-            src = nan_to_null(src.try_cast("double"))
-        elif c == "last_update":
-            src = src.try_cast("timestamp")
-        cols.append(src.alias(c))
-    df = raw.select(*cols)
+    df = reduce(DataFrame.unionByName, [_coded(raw) for raw in _read_layouts(spark, path, "structure_id")])
     if structure_id is not None:
         df = df.where(F.col("structure_id") == structure_id)
     if geos is not None:
@@ -115,22 +121,8 @@ def read_sdmx_labelled_csv(
     bound ``time_period`` as text (within one frequency the text order is the
     time order).
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    df = raw.select(
-        *[
-            (nan_to_null(F.col(f"`{h}`").try_cast("double")) if c == "obs_value" else F.col(f"`{h}`")).alias(c)
-            for h, c in LABELLED_HEADERS.items()
-            if h in raw.columns
-        ]
-    )
+    layouts = _read_layouts(spark, path, next(iter(LABELLED_HEADERS)))
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [_labelled(raw) for raw in layouts])
     if structure_id is not None:
         df = df.where(F.col("structure_id") == structure_id)
     if first is not None:
@@ -138,3 +130,26 @@ def read_sdmx_labelled_csv(
     if last is not None:
         df = df.where(F.col("time_period") <= last)
     return df.select("structure_id", "ref_area", "reference_area", "time_period", "obs_value", "obs_status")
+
+
+def _coded(raw: DataFrame) -> DataFrame:
+    lower = {c.lower(): c for c in raw.columns}
+    cols = []
+    for c in CODED_COLUMNS:
+        src = F.col(f"`{lower[c]}`") if c in lower else F.lit(None).cast("string")
+        if c == "obs_value":
+            src = nan_to_null(src.try_cast("double"))
+        elif c == "last_update":
+            src = src.try_cast("timestamp")
+        cols.append(src.alias(c))
+    return raw.select(*cols)
+
+
+def _labelled(raw: DataFrame) -> DataFrame:
+    return raw.select(
+        *[
+            (nan_to_null(F.col(f"`{h}`").try_cast("double")) if c == "obs_value" else F.col(f"`{h}`")).alias(c)
+            for h, c in LABELLED_HEADERS.items()
+            if h in raw.columns
+        ]
+    )

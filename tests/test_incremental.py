@@ -27,7 +27,7 @@ def test_build_is_the_union_of_its_sources(spark):
         harmonize.harmonize_sdmx_productivity(t["sdmx_coded_obs"], t["code_lists"]),
         sheet_plans.harmonize_division_gva(t["sheet_cells"], t["code_lists"]),
         bulletin_plans.harmonize_flash(t["bulletin_files"]),
-        sheet_plans.harmonize_sector_sheet(t["sheet_cells"], t["code_lists"]),
+        sheet_plans.harmonize_sector_sheet(t["sheet_cells"]),
     ]
     expected = [r for p in parts for r in rows(p.select(*build.PANEL_ORDER))]
     assert_same_rows(rows(built), expected)
