@@ -27,7 +27,7 @@ from quarry.llm.common import numbered, saved, text_slices
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 # Token ids of this many word parts are kept by a task, so that common ones are tokenized once.
-KEPT_PARTS = 200_000
+KEPT_PARTS = 300_000
 
 # Characters that stand after words.
 TRAILING = ".,;:!?*#&%$"
@@ -69,7 +69,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_tokens(vocabulary.value)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", most_bytes=4 << 20):
                 rows = []
                 for at, ids in enumerate(words.encode(part.column(1))):
                     for piece, start in enumerate(range(0, len(ids), capacity)):
