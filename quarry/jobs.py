@@ -373,6 +373,23 @@ def headline_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return figures.headline_figures(_q(spark, tables_dir))
 
 
+def growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return figures.growth_drivers(_q(spark, tables_dir))
+
+
+def dip_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return figures.dip_recovery(_q(spark, tables_dir))
+
+
+def trend_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return figures.trend_gap(_q(spark, tables_dir))
+
+
+def recode_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = ("sdmx_coded_obs", "sdmx_labelled_obs", "code_lists")
+    return val.recode_gaps(*[_t(spark, tables_dir, name) for name in tables])
+
+
 def gdp_growth_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return figures.gdp_growth_history(_t(spark, tables_dir, "sdmx_labelled_obs"))
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import round_half_even
+from quarry.functions.numeric import clear_negative_zero, round_half_even
 from quarry.functions.periods import label_to_period, period_of_quarter, period_to_label, period_to_quarter
+from quarry.plans.selection import parse_label
 
 SERIES = ("country", "industry", "variable")
 
@@ -18,6 +19,12 @@ def percent_change(new: Column, old: Column) -> Column:
     return round_half_even((F.try_divide(new, old) - 1) * 100, 2)
 
 
+def quarter_values(panel: DataFrame) -> DataFrame:
+    """One row per series and ``period`` with the mean ``v`` of the quarter's non-NULL values."""
+    valued = panel.where(F.col("value").isNotNull())
+    return valued.groupBy(*SERIES, period_of_quarter("quarter").alias("period")).agg(F.avg("value").alias("v"))
+
+
 def headline_figures(panel: DataFrame, base_year: int = 2019) -> DataFrame:
     """Each series' latest quarter against the quarter before, the year before and the base-year average.
 
@@ -25,9 +32,7 @@ def headline_figures(panel: DataFrame, base_year: int = 2019) -> DataFrame:
     the calendar: a quarter without a value gives no change.  Series without
     any value are left out.
     """
-    valued = panel.where(F.col("value").isNotNull())
-    quarters = valued.groupBy(*SERIES, period_of_quarter("quarter").alias("period")).agg(F.avg("value").alias("v"))
-    last = quarters.groupBy(*SERIES).agg(
+    last = quarter_values(panel).groupBy(*SERIES).agg(
         F.max("period").alias("last"),
         F.avg(F.when(F.floor(F.col("period") / 4) == base_year, F.col("v"))).alias("base"),
         F.map_from_entries(F.collect_list(F.struct("period", "v"))).alias("values"),
@@ -56,3 +61,110 @@ def gdp_growth_history(observations: DataFrame, areas: Sequence[str] | None = No
     return rows.groupBy("ref_area", period.alias("period")).agg(F.first("reference_area").alias("country"), F.first("obs_value").alias("growth")).select(
         "ref_area", period_to_quarter("period").alias("quarter"), period_to_label("period").alias("quarter_label"), "country", "growth"
     )
+
+
+def growth_drivers(panel: DataFrame) -> DataFrame:
+    """Yearly growth of output per hour next to its parts, output and hours worked, per country and industry.
+
+    Hours are output over output per hour.  Their growth has its sign reversed,
+    so that a fall in hours shows as a gain in productivity.  A quarter counts
+    when both measures exist and are not 0, in it and in the same quarter of
+    the year before.
+    """
+    mean_of = lambda variable: F.avg(F.when(F.col("variable") == variable, F.col("value")))
+    quarters = (
+        panel.where(F.col("variable").isin("Gross Value Added", "Output Per Hour"))
+        .groupBy("country", "industry", period_of_quarter("quarter").alias("period"))
+        .agg(mean_of("Gross Value Added").alias("gva"), mean_of("Output Per Hour").alias("oph"))
+        .where("gva <> 0 and oph <> 0")
+    )
+    year_before = Window.partitionBy("country", "industry").orderBy("period").rangeBetween(-4, -4)
+    both = quarters.withColumn("old", F.first(F.struct("gva", "oph")).over(year_before)).where("old is not null")
+    hours, old_hours = F.col("gva") / F.col("oph"), F.col("old.gva") / F.col("old.oph")
+    return both.select(
+        "country",
+        "industry",
+        period_to_quarter("period").alias("quarter"),
+        period_to_label("period").alias("quarter_label"),
+        percent_change(F.col("oph"), F.col("old.oph")).alias("oph_growth"),
+        percent_change(F.col("gva"), F.col("old.gva")).alias("gva_growth"),
+        clear_negative_zero(-percent_change(hours, old_hours)).alias("hours_reversed"),
+    )
+
+
+# The financial crisis and the pandemic: last quarter before each dip, and its end.
+DIPS = (("2007 Q4", "2009 Q2"), ("2019 Q4", "2021 Q1"))
+
+
+def dip_recovery(panel: DataFrame, dips: Sequence[tuple[str, str]] = DIPS) -> DataFrame:
+    """Depth of each dip in every series, and the quarters it took to regain the level at its start.
+
+    A series has a row for a dip if it has a value at the start and another
+    one up to the end.  ``recovered`` may lie beyond the end; it is NULL for a
+    series that never fell below the start or has not come back.
+    """
+    spans = [F.struct(F.lit(parse_label(a)).alias("start"), F.lit(parse_label(b)).alias("end")) for a, b in dips]
+    # A series holds one value per calendar quarter, so its list stays short.
+    series = quarter_values(panel).groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("period", "v"))).alias("values"))
+    at_start = F.filter("values", lambda x: x["period"] == F.col("dip.start"))
+    during = F.filter("values", lambda x: (x["period"] > F.col("dip.start")) & (x["period"] <= F.col("dip.end")))
+    back = F.filter("values", lambda x: (x["period"] > F.col("low.period")) & (x["v"] >= F.col("start_value")))
+    rows = (
+        series.withColumn("dip", F.explode(F.array(*spans)))
+        .withColumn("start_value", F.get(at_start, F.lit(0))["v"])
+        .withColumn("low", F.array_min(F.transform(during, lambda x: F.struct(x["v"].alias("v"), x["period"].alias("period")))))
+        .where("start_value is not null and low is not null")
+        .withColumn("back", F.when(F.col("low.v") < F.col("start_value"), F.get(back, F.lit(0))["period"]))
+    )
+    return rows.select(
+        period_to_quarter("dip.start").alias("dip_start"),
+        *SERIES,
+        "start_value",
+        period_to_quarter("low.period").alias("low_quarter"),
+        F.col("low.v").alias("low_value"),
+        percent_change(F.col("low.v"), F.col("start_value")).alias("change"),
+        period_to_quarter("back").alias("recovered"),
+        (F.col("back") - F.col("dip.start")).cast("int").alias("quarters_taken"),
+    )
+
+
+def trend_gap(panel: DataFrame, start: str = "2009 Q1", end: str = "2019 Q4") -> DataFrame:
+    """Every series from ``start`` on against its straight trend between ``start`` and ``end``.
+
+    The trend allows for errors that carry over from one quarter to the next
+    (two-step Cochrane-Orcutt): a least-squares line gives residuals, their
+    correlation ``r`` with the quarter before is taken out of the values, and
+    a second line through what is left gives the trend.  It needs three pairs
+    of consecutive quarters, and is NULL without them.
+    """
+    first, last = parse_label(start), parse_label(end)
+    series = Window.partitionBy(*SERIES)
+    before = series.orderBy("period").rangeBetween(-1, -1)
+    t, r = F.col("t"), F.col("r")
+    pair = F.col("u").isNotNull() & F.col("u_before").isNotNull()
+    of_pairs = lambda c: F.sum(F.when(pair, c)).over(series)
+    # Residuals this small against the values are rounding errors of a straight line.
+    noise = 1e-24 * of_pairs(F.col("y_before") ** 2)
+    squares = of_pairs(F.col("u_before") ** 2)
+    rest = F.when(pair & (of_pairs(F.lit(1)) >= 3), F.col("y") - r * F.col("y_before"))
+    rows = (
+        quarter_values(panel)
+        .where(F.col("period") >= first)
+        .withColumn("t", (F.col("period") - first).cast("double"))
+        .withColumn("y", F.when(F.col("period") <= last, F.col("v")))
+        .withColumn("u", F.col("y") - F.regr_intercept("y", "t").over(series) - F.regr_slope("y", "t").over(series) * t)
+        .withColumn("u_before", F.first("u").over(before))
+        .withColumn("y_before", F.first("y").over(before))
+        .withColumn("r", F.when(squares > noise, of_pairs(F.col("u") * F.col("u_before")) / squares).otherwise(0.0))
+        .withColumn("rest", rest)
+        .withColumn("slope", F.try_divide(F.regr_slope("rest", "t").over(series), 1 - r))
+        .withColumn("level", F.try_divide(F.regr_intercept("rest", "t").over(series) - r * F.col("slope"), 1 - r))
+        .withColumn("trend", F.col("level") + F.col("slope") * t)
+    )
+    return rows.select(
+        *SERIES,
+        period_to_quarter("period").alias("quarter"),
+        F.col("v").alias("value"),
+        "trend",
+        F.try_divide(100 * F.col("v"), F.col("trend")).alias("percent_of_trend"),
+    )

@@ -90,3 +90,33 @@ def sdmx_revisions(coded: DataFrame) -> DataFrame:
         F.max("last_update").alias("latest_update"),
     )
     return agg.withColumn("revision", F.col("latest_value") - F.col("first_value"))
+
+
+def recode_gaps(coded: DataFrame, labelled: DataFrame, codes: DataFrame) -> DataFrame:
+    """Feed values that no code list covers (``unmapped``), and codes that no feed row holds (``unused``).
+
+    Values and codes match only if equal character for character.  ``rows``
+    counts the feed rows with the value.  Area names that already are names of
+    the panel, that is labels of the ``geo`` list, need no alias.
+    """
+    entry = lambda name, value: F.struct(F.lit(name).alias("list_name"), value.alias("value"))
+    item = F.when(F.col("structure_id") == "NAMQ_10_LP_ULC", F.col("na_item"))
+    entries = F.array(entry("geo", F.col("geo")), entry("nace", F.col("nace_r2")), entry("na_item", item))
+    areas = labelled.where(F.col("structure_id") == "PDB_GR").select(entry("area_alias", F.col("reference_area")).alias("e"))
+    feed = coded.select(F.explode(entries).alias("e")).unionByName(areas).where("e.value is not null")
+    held = feed.groupBy("e.list_name", "e.value").agg(F.count("*").alias("rows"))
+
+    listed = codes.where(F.col("list_name").isin("geo", "nace", "na_item", "area_alias"))
+    names = codes.where("list_name = 'geo'").select(F.lit("area_alias").alias("list_name"), F.col("label").alias("value"), F.lit(False).alias("is_code"))
+    known = listed.select("list_name", F.col("code").alias("value"), F.lit(True).alias("is_code")).unionByName(names)
+    known = known.groupBy("list_name", "value").agg(F.max("is_code").alias("is_code"))
+    return (
+        held.join(known, ["list_name", "value"], "full")
+        .where("is_code is null or (rows is null and is_code)")
+        .select(
+            "list_name",
+            "value",
+            F.when(F.col("rows").isNull(), "unused").otherwise("unmapped").alias("status"),
+            F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        )
+    )
