@@ -58,12 +58,14 @@ def _block_slots(sizes: DataFrame, weights: DataFrame) -> DataFrame:
 
     # A source delivers its quota in each cycle until it runs out, so cycles between two such ends are alike.
     full = F.floor(F.col("_blocks") / F.col("quota"))
-    ends = shares.select(F.explode(F.array(F.lit(0).cast("long"), full, full + 1)).alias("since")).distinct()
-    until = F.lead("since").over(Window.partitionBy(F.lit(0)).orderBy("since"))
-    spans = ends.select("since", until.alias("until")).where("until is not null")
+    own_ends = F.array(F.lit(0).cast("long"), full, full + 1)
+    ends = F.array_sort(F.array_distinct(F.flatten(F.collect_list(own_ends).over(Window.partitionBy(F.lit(0))))))
+    spans = F.transform("ends", lambda end, i: F.struct(end.alias("since"), F.get("ends", i + 1).alias("until")))
     left = F.least(F.col("quota"), F.col("_blocks") - F.col("since") * F.col("quota"))
     cycles = (
-        spans.crossJoin(F.broadcast(shares))
+        shares.withColumn("ends", ends)
+        .select("_source", "_blocks", "quota", F.inline(spans))
+        .where("until is not null")
         .withColumn("jobs", left)
         .where("jobs > 0")
         .groupBy("since", "until")
