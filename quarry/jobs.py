@@ -329,12 +329,15 @@ def build_quarterly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_csv.read_panel_csv(spark, path, panel_csv.QUARTERLY_CSV_SCHEMA, multiline=True)
 
 
+def _stored_table(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder of a table kept for one landing folder, at a stable place so that reruns continue it."""
+    return storage.table_dir(spark, f"{name}-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def refresh_quarterly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # One stored panel per landing folder, at a stable place so reruns continue it.
-    name = "quarterly_panel-" + hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return refresh.refresh_quarterly_panel(
         spark,
-        storage.table_dir(spark, name),
+        _stored_table(spark, tables_dir, "quarterly_panel"),
         _q(spark, tables_dir),
         _t(spark, tables_dir, "sdmx_coded_obs"),
         _t(spark, tables_dir, "bulletin_files"),
@@ -343,12 +346,17 @@ def refresh_quarterly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Micro-batches of SDMX observations between two snapshots of their table.
+COMPACT_AFTER = 20
+
+
 def stream_sdmx_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = storage.fresh_dir(spark, "stream_sdmx_latest")
+    folder = _stored_table(spark, tables_dir, "sdmx_latest")
     query = sdmx_stream.start_latest_vintage_stream(
         spark, table_path(tables_dir, "sdmx_coded_obs"), f"{folder}/table", f"{folder}/checkpoint"
     )
     query.awaitTermination()
+    sdmx_stream.compact_latest_table(spark, f"{folder}/table", after=COMPACT_AFTER)
     return sdmx_stream.read_latest_table(spark, f"{folder}/table")
 
 

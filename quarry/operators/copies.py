@@ -21,13 +21,14 @@ def compact(df: DataFrame, columns: list[str], name: str = "copies") -> DataFram
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
 
 
-def expand_copies(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK, spread_by: list[str] | None = None) -> DataFrame:
+def expand_copies(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK, spread_by: list[str] | None = None, number: str | None = None) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with a count <= 0 vanish); drops the count.
 
     Each row is first cut into descriptors of at most ``chunk`` copies.  With
     ``spread_by``, the descriptors are hash-partitioned on those columns plus
     the chunk number, so the chunks of one huge group are expanded by many
-    tasks; the exchange moves descriptors, not the expanded rows.
+    tasks; the exchange moves descriptors, not the expanded rows.  ``number``
+    names a column that numbers the copies of a row from 1.
     """
     n = F.col(count_col)
     chunks = df.where(n >= 1).withColumn(
@@ -37,4 +38,6 @@ def expand_copies(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK, spr
     if spread_by:
         sized = sized.repartition(*[F.col(c) for c in spread_by], F.col("_chunk"))
     expanded = sized.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
+    if number:
+        expanded = expanded.withColumn(number, F.col("_chunk") * F.lit(chunk) + F.col("_copy"))
     return expanded.drop("_chunk", "_size", "_copy", count_col)

@@ -14,31 +14,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.copies import compact, expand_copies
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """1-based position of every row in ``order`` over the whole DataFrame.
 
-    The rows are range-partitioned on ``order`` and sorted inside each
-    partition, then materialised once with a reliable checkpoint (under
-    ``spark.checkpoint.dir``), so partition contents and order are fixed for
-    the two reads that follow.  A row's position is its index inside its
-    partition plus the number of rows in earlier partitions.  The table of
-    per-partition counts has one row per partition and is broadcast.
+    Equal rows are first counted, so that the copies of one row never stand in
+    one task.  The distinct rows are range-partitioned on ``order``, sorted
+    inside each partition and materialised once with a reliable checkpoint
+    (under ``spark.checkpoint.dir``), so partition contents and order are fixed
+    for the two reads that follow.  A row's first position follows from the
+    copies before it in its partition and in earlier partitions; its copies
+    take the positions from there on.  The table of per-partition counts has
+    one row per partition.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    distinct = compact(df, df.columns, "_copies")
+    ranged = distinct.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
         "_pid", F.shiftright(F.col("_rid"), 33)
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = tagged.join(F.broadcast(offsets), "_pid")
-    index = F.col("_rid") - F.shiftleft(F.col("_pid"), 33)
-    return joined.withColumn(name, (F.col("_off") + index + 1).cast("int")).drop("_rid", "_pid", "_off")
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy("_pid").agg(F.sum("_copies").alias("_n"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier(Window.orderBy("_pid"))), F.lit(0)).alias("_off"))
+    inside = F.coalesce(F.sum("_copies").over(earlier(Window.partitionBy("_pid").orderBy("_rid"))), F.lit(0))
+    placed = tagged.withColumn("_inside", inside).join(F.broadcast(offsets), "_pid")
+    rows = expand_copies(placed, "_copies", spread_by=["_rid"], number="_number")
+    position = (F.col("_off") + F.col("_inside") + F.col("_number")).cast("int")
+    return rows.select(*df.columns, position.alias(name))
 
 
 def with_position(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "position") -> DataFrame:

@@ -1,13 +1,12 @@
 """Latest vintage of SDMX observations, maintained by a streaming query.
 
-Landed extracts are read as a file stream in any order and batch size.  A
-streaming aggregation keeps, per observation key, the row with the greatest
-``last_update`` in the checkpointed state store, so a late row with an older
-stamp never wins and repeats change nothing.  Each micro-batch's updated rows
-are appended to a log-structured table; the table's current content is the
-latest row per key over everything appended.  A batch replayed after a
-failure appends identical rows, which the read collapses, so a restart from
-the checkpoint neither loses nor doubles observations.
+Landed extracts are read as a file stream in any order and batch size.  Each
+micro-batch is reduced to its latest row per observation key and appended to a
+log-structured table; the table's current content is the latest row per key
+over everything appended, so a late row with an older stamp never wins.  The
+checkpoint remembers which files were read, and the stream holds no other
+state.  A batch replayed after a failure appends identical rows, which the
+read collapses, so a restart neither loses nor doubles observations.
 
 :func:`compact_latest_table` folds the appended updates into a snapshot and
 records the last batch it covers; reads then combine the newest snapshot with
@@ -23,16 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.sources.sdmx import CODED_KEY, latest_vintage
+from quarry.sources.sdmx import latest_vintage
 from quarry.sources.tables import SCHEMAS
 
 
-def _latest_in_stream(stream: DataFrame) -> DataFrame:
-    rest = [c for c in stream.columns if c not in CODED_KEY]
-    agg = stream.groupBy(*CODED_KEY).agg(F.max_by(F.struct(*rest), F.col("last_update")).alias("_row"))
-    return agg.select(*CODED_KEY, *[F.col(f"_row.{c}").alias(c) for c in rest])
-
-
 def start_latest_vintage_stream(
     spark: SparkSession,
     source: str,
@@ -52,12 +45,11 @@ def start_latest_vintage_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source).withColumn("obs_value", F.when(F.isnan("obs_value"), None).otherwise(F.col("obs_value")))
-    latest = _latest_in_stream(stream)
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{table}/updates")
+        latest_vintage(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{table}/updates")
 
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append_updates)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_updates)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -70,7 +62,9 @@ def _latest_compaction(spark: SparkSession, table: str):
     """The newest compaction record (snapshot folder and last batch), or None."""
     try:
         log = spark.read.schema(COMPACTION_SCHEMA).parquet(f"{table}/compactions")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     rows = log.orderBy(F.col("through_batch").desc()).limit(1).collect()
     return rows[0] if rows else None
@@ -94,15 +88,17 @@ def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
     return latest_vintage(_current_rows(spark, table))
 
 
-def compact_latest_table(spark: SparkSession, table: str) -> str | None:
+def compact_latest_table(spark: SparkSession, table: str, after: int = 1) -> str | None:
     """Fold all updates appended so far into a new snapshot; returns its folder.
 
+    Nothing happens before ``after`` batches have come since the last snapshot.
     The last batch is fixed first, so updates appended while compacting are
     left for later reads and compactions.  The snapshot is written before its
     record, so a compaction stopped part way changes nothing.
     """
     through = spark.read.schema(UPDATE_SCHEMA).parquet(f"{table}/updates").select(F.max("batch_id")).collect()[0][0]
-    if through is None:
+    last = _latest_compaction(spark, table)
+    if through is None or through - (last["through_batch"] if last else -1) < after:
         return None
     snapshot = f"{table}/snapshots/{uuid.uuid4().hex}"
     latest_vintage(_current_rows(spark, table, through)).write.mode("errorifexists").parquet(snapshot)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quarry import jobs
 from quarry.plans import build, harmonize, refresh, sheet_plans, bulletin_plans
 from quarry.sources.sdmx import latest_vintage
 from quarry.sources.tables import read_table
@@ -100,6 +101,20 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     assert_same_rows(rows(sdmx_latest.read_latest_table(spark, table)), expected)
 
 
+def test_stream_job_continues_where_it_stopped(spark, tmp_path):
+    obs = read_table(spark, data_dir("sf0.001"), "sdmx_coded_obs")
+    landing = str(tmp_path / "sdmx_coded_obs.parquet")
+    early = F.pmod(F.xxhash64("geo", "last_update"), F.lit(2)) == 0
+    obs.where(early).write.parquet(landing)
+    assert_same_rows(rows(jobs.stream_sdmx_latest(spark, str(tmp_path))), rows(latest_vintage(obs.where(early))))
+    obs.where(~early).write.mode("append").parquet(landing)
+    assert_same_rows(rows(jobs.stream_sdmx_latest(spark, str(tmp_path))), rows(latest_vintage(obs)))
+    # Nothing new has landed: no batch is added.
+    assert_same_rows(rows(jobs.stream_sdmx_latest(spark, str(tmp_path))), rows(latest_vintage(obs)))
+    updates = spark.read.parquet(f"{jobs._stored_table(spark, str(tmp_path), 'sdmx_latest')}/table/updates")
+    assert updates.select("batch_id").distinct().count() == 2
+
+
 def test_first_refresh_is_seed_merged_with_full_build(spark, tmp_path):
     t = tables(spark, "odd")
     args = (t["quarterly_panel"], t["sdmx_coded_obs"], t["bulletin_files"], t["sheet_cells"], t["code_lists"])

@@ -143,3 +143,12 @@ def test_invalid_sdmx_quarter_fails_the_job(spark):
         harmonize_sdmx_gva(obs, codes).collect()
     ok = harmonize_sdmx_gva(obs.where("time_period = '2001-Q1'"), codes).collect()
     assert [tuple(r) for r in ok] == [(2001.0, "Germany", "Manufacturing", 99.0, "Gross Value Added")]
+
+
+def test_copies_of_a_row_take_consecutive_positions(spark):
+    from quarry.operators.rank import global_position
+
+    made = spark.createDataFrame([("b", None), ("a", 1), ("c", 2)], "k STRING, v INT")
+    hot = made.where("k = 'b'").crossJoin(spark.range(70_000)).drop("id")
+    out = global_position(made.unionByName(hot), [F.col("k").asc()]).groupBy("k", "v").agg(F.min("position"), F.max("position"), F.countDistinct("position"))
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 1, 1, 1, 1), ("b", None, 2, 70_002, 70_001), ("c", 2, 70_003, 70_003, 1)]
