@@ -30,22 +30,6 @@ SECTOR_MEASURES = {
 }
 
 
-def annotated_sheet(cells: DataFrame, sheet: str, header_row: int, row_labels: bool = True) -> DataFrame:
-    """The cells of one sheet, each with its column's header text and (optionally) its row's column-1 text.
-
-    Each window shuffles by its own key, so it holds one column or one row of
-    one sheet, and a workbook with a large share of all cells is spread over
-    many tasks rather than kept in one.
-    """
-    sc = cells.where(F.col("sheet") == sheet)
-    by_col = Window.partitionBy("workbook_id", "col_no")
-    by_row = Window.partitionBy("workbook_id", "row_no")
-    out = sc.withColumn("header", F.max(F.when(F.col("row_no") == header_row, F.col("text"))).over(by_col))
-    if row_labels:
-        out = out.withColumn("row_label", F.max(F.when(F.col("col_no") == 1, F.col("text"))).over(by_row))
-    return out
-
-
 def _codes(code_lists: DataFrame, name: str) -> DataFrame:
     return code_lists.where(F.col("list_name") == name).select("code", "label")
 
@@ -82,55 +66,15 @@ def harmonize_division_gva(
     by its own non-NULL base-year mean; a composite whose reference-year mean is
     zero or missing is NULL.  Rows with NULL values are left out.
     """
-    ann = annotated_sheet(cells, sheet, header_row)
-    period = label_to_period(F.col("row_label"), layouts=("year_first",))
-    data = ann.where(F.col("row_no") >= first_data_row).withColumn("period", period).where(F.col("period").isNotNull())
-    header = trim_space(F.col("header"))
-    letter = F.when(header.startswith("Part of "), F.substring(header, 9, 100)).otherwise(header)
-    groups = _codes(code_lists, "sic_group").select(F.col("code").alias("_letter"), F.col("label").alias("column"))
-    # Member numbers and, for every data row, a zero for each composite of its
-    # workbook, so that a row without member numbers sums to 0.
-    members = (
-        data.where(F.col("number").isNotNull())
-        .withColumn("_letter", letter)
-        .join(F.broadcast(groups), "_letter")
-        .select("workbook_id", "area", "row_no", "period", "column", "number")
-    )
-    workbook_groups = (
-        ann.where(F.col("row_no") == header_row)
-        .withColumn("_letter", letter)
-        .join(F.broadcast(groups), "_letter")
-        .select("workbook_id", "column")
-        .distinct()
-    )
-    zeros = (
-        data.where(F.col("col_no") == 1)
-        .join(workbook_groups, "workbook_id")
-        .select("workbook_id", "area", "row_no", "period", "column", F.lit(0.0).alias("number"))
-    )
-    composites = (
-        members.unionByName(zeros)
-        .groupBy("workbook_id", "area", "row_no", "period", "column")
-        .agg(F.sum("number").alias("x"))
-        .withColumn("composite", F.lit(True))
-    )
-    totals = (
-        data.where(header == TOTAL_HEADER)
-        .groupBy("workbook_id", "area", "row_no", "period")
-        .agg(F.max("number").alias("x"))
-        .select("workbook_id", "area", "row_no", "period", F.lit(TOTAL_HEADER).alias("column"), "x", F.lit(False).alias("composite"))
-    )
-    series = composites.unionByName(totals).withColumn("quarter", period_to_quarter("period"))
+    series = _division_columns(_division_rows(cells, sheet, header_row, first_data_row), code_lists)
     one_column = Window.partitionBy("workbook_id", "column")
-    m = F.avg(F.when(base_year_filter(base_year), F.col("x"))).over(one_column)
-    ref = F.avg(F.when(base_year_filter(COMPOSITE_REFERENCE_YEAR), F.col("x"))).over(one_column)
-    bad = m.isNull() | (m == 0) | (F.col("composite") & (ref.isNull() | (ref == 0)))
-    value = F.when(bad, F.lit(None).cast("double")).otherwise(F.try_divide(F.lit(100.0) * F.col("x"), m))
-    valued = series.withColumn("value", value).where(F.col("value").isNotNull())
+    mean_of = lambda year: F.avg(F.when(base_year_filter(year, "period", "P"), F.col("x"))).over(one_column)
+    rows = series.withColumn("mean", mean_of(base_year)).withColumn("reference", mean_of(COMPOSITE_REFERENCE_YEAR))
+    usable = F.when(F.col("composite"), F.coalesce(F.col("reference") != 0, F.lit(False))).otherwise(F.lit(True))
+    valued = rows.where(usable).withColumn("value", F.try_divide(F.lit(100.0) * F.col("x"), F.col("mean"))).where("value is not null")
     labels = _codes(code_lists, "sic_label").groupBy(F.col("code").alias("column")).agg(F.min("label").alias("industry"))
-    out = valued.join(F.broadcast(labels), "column", "left")
-    return out.select(
-        "quarter",
+    return valued.join(labels, "column", "left").select(
+        period_to_quarter("period").alias("quarter"),
         F.col("area").alias("country"),
         F.coalesce("industry", "column").alias("industry"),
         "value",
@@ -155,29 +99,28 @@ def harmonize_sector_sheet(
     divided by its non-NULL base-year mean (NULL when there is none or it is 0).
     Every kept quarter has a row for each variable, NULL if the workbook lacks it.
     """
-    ann = annotated_sheet(cells, sheet, header_row, row_labels=False)
-    by_row = Window.partitionBy("workbook_id", "row_no")
-    body = ann.where(F.col("row_no") > header_row)
-    for name in ("Sector", "Measure", "Units"):
-        body = body.withColumn(f"_{name.lower()}", F.max(F.when(F.col("header") == name, F.col("text"))).over(by_row))
-    variable = F.try_element_at(F.create_map(*[F.lit(x) for pair in measures.items() for x in pair]), F.col("_measure"))
-    period = label_to_period(F.col("header"), layouts=("year_first",))
-    chosen = (
-        body.where((F.col("_sector") == sector) & (F.col("_units") == units))
-        .withColumn("variable", variable)
-        .where("variable is not null")
-        .withColumn("period", period)
+    own = cells.where(F.col("sheet") == sheet)
+    headers = own.where(F.col("row_no") == header_row).select("workbook_id", "col_no", F.col("text").alias("header"))
+    body = own.where(F.col("row_no") > header_row).join(headers, ["workbook_id", "col_no"])
+    period = label_to_period("header", layouts=("year_first",))
+    text_under = lambda name: F.max(F.when(F.col("header") == name, F.col("text")))
+    # A sheet row is bounded by the sheet's width, so it is gathered whole.
+    rows = body.withColumn("period", period).groupBy("workbook_id", "area", "row_no").agg(
+        text_under("Sector").alias("sector"),
+        text_under("Measure").alias("measure"),
+        text_under("Units").alias("units"),
+        F.collect_list(F.when(F.col("period").isNotNull() & F.col("number").isNotNull(), F.struct("period", "number"))).alias("values"),
     )
-    means = (
-        chosen.where(F.col("period").isNotNull())
-        .groupBy("workbook_id", "area", "period", "variable")
-        .agg(F.avg("number").alias("x"))
+    variable = F.try_element_at(F.create_map(*[F.lit(x) for pair in measures.items() for x in pair]), F.col("measure"))
+    chosen = rows.where((F.col("sector") == sector) & (F.col("units") == units)).withColumn("variable", variable)
+    names = list(dict.fromkeys(measures.values()))
+    quarters = (
+        chosen.select("workbook_id", "area", "variable", F.inline("values"))
+        .where(F.col("variable").isNotNull())
+        .groupBy("workbook_id", "area", "period")
+        .agg(F.array(*[F.struct(F.lit(v).alias("variable"), F.avg(F.when(F.col("variable") == v, F.col("number"))).alias("x")) for v in names]).alias("means"))
     )
-    one_quarter = Window.partitionBy("workbook_id", "period")
-    kept = means.withColumn("_k", F.count("x").over(one_quarter)).where(F.col("_k") > 0)
-    variables = F.array(*[F.lit(v) for v in dict.fromkeys(measures.values())])
-    grid = kept.select("workbook_id", "area", "period").distinct().withColumn("variable", F.explode(variables))
-    series = grid.join(kept.select("workbook_id", "period", "variable", "x"), ["workbook_id", "period", "variable"], "left")
+    series = quarters.select("workbook_id", "area", "period", F.inline("means"))
     one_measure = Window.partitionBy("workbook_id", "variable")
     m = F.avg(F.when(base_year_filter(base_year, "period", "P"), F.col("x"))).over(one_measure)
     value = F.when(m.isNull() | (m == 0), F.lit(None).cast("double")).otherwise(F.try_divide(F.lit(100.0) * F.col("x"), m))
@@ -275,22 +218,38 @@ def _division_rows(cells: DataFrame, sheet: str = "Table_23", header_row: int =
     return rows.where(F.col("quarter_label").rlike(r"^\d{4} Q[1-4]$")).withColumn("period", period)
 
 
+def _division_columns(rows: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """The industry composites (``composite`` is true) and the published total of each row, as ``column`` and ``x``.
+
+    A composite is the sum of its member columns; absent and text cells count 0.
+    """
+    names = F.concat("letters", F.transform("letters", lambda x: F.concat(F.lit("Part of "), x)))
+    groups = _codes(code_lists, "sic_group").groupBy("label").agg(F.collect_set("code").alias("letters"))
+    every_group = groups.agg(F.collect_list(F.struct("label", names.alias("names")))).scalar()
+
+    def composite(group: Column) -> Column:
+        members = F.filter("cells", lambda c: F.array_contains(group["names"], c["header"]))
+        total = F.aggregate(members, F.lit(0.0), lambda s, c: s + F.coalesce(c["number"], F.lit(0.0)))
+        return F.struct(group["label"].alias("column"), total.alias("x"), F.lit(True).alias("composite"))
+
+    published = F.array_max(F.transform(F.filter("cells", lambda c: c["header"] == TOTAL_HEADER), lambda c: c["number"]))
+    total = F.struct(F.lit(TOTAL_HEADER).alias("column"), published.alias("x"), F.lit(False).alias("composite"))
+    columns = F.concat(F.transform("groups", composite), F.array(total))
+    return rows.withColumn("groups", every_group).select("workbook_id", "row_no", "area", "period", F.inline(columns))
+
+
 def sector_composites(cells: DataFrame, code_lists: DataFrame, reference_year: int = COMPOSITE_REFERENCE_YEAR) -> DataFrame:
     """Industry composites of each division workbook, their mean over ``reference_year`` being 100."""
-    groups = _codes(code_lists, "sic_group").groupBy(F.col("label").alias("composite")).agg(F.collect_set("code").alias("letters"))
-    names = F.concat("letters", F.transform("letters", lambda x: F.concat(F.lit("Part of "), x)))
-    members = F.filter("cells", lambda c: F.array_contains("names", c["header"]))
-    total = F.aggregate(members, F.lit(0.0), lambda s, c: s + F.coalesce(c["number"], F.lit(0.0)))
-    sums = _division_rows(cells).crossJoin(groups.select("composite", names.alias("names"))).withColumn("total", total)
-    in_year = F.floor(F.col("period") / 4) == reference_year
-    mean = F.avg(F.when(in_year, F.col("total"))).over(Window.partitionBy("workbook_id", "composite"))
+    sums = _division_columns(_division_rows(cells), code_lists).where("composite")
+    in_year = base_year_filter(reference_year, "period", "P")
+    mean = F.avg(F.when(in_year, F.col("x"))).over(Window.partitionBy("workbook_id", "column"))
     return sums.withColumn("mean", mean).select(
         "workbook_id",
         "row_no",
-        "composite",
+        F.col("column").alias("composite"),
         "area",
         period_to_quarter("period").alias("quarter"),
-        F.try_divide(100 * F.col("total"), F.col("mean")).alias("value"),
+        F.try_divide(100 * F.col("x"), F.col("mean")).alias("value"),
     )
 
 
