@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,19 +54,11 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 def drop_leading_rows(df: DataFrame, n: int, order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Drop the first ``n`` rows of each ``by`` group in ``order``.
 
-    Each step finds the smallest order key per group with a partially combined
-    ``min`` and removes that row with an anti join, so no group is ever gathered
-    into one task.  ``order`` must be unique inside a group; ``n`` is a small
-    count such as a header or a total row.
+    For groups of bounded size, such as the rows of one sheet: each is ordered
+    in one task.  ``order`` must be unique inside a group.
     """
-    out = df
-    for _ in range(max(n, 0)):
-        key = F.struct(*[F.col(c) for c in order])
-        firsts = out.groupBy(*by).agg(F.min(key).alias("_first"))
-        flagged = out.withColumn("_key", key)
-        cond = [flagged[b].eqNullSafe(firsts[b]) for b in by] + [flagged["_key"] == firsts["_first"]]
-        out = flagged.join(firsts, cond, "left_anti").drop("_key")
-    return out
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") > n).drop("_place")
 
 
 def fill_default(df: DataFrame, **defaults) -> DataFrame:

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _group_max(df: DataFrame, expr, by: Sequence[str], name: str) -> DataFrame:
-    """Attach a per-group maximum with a partially combined aggregate joined back."""
-    if not by:
-        return df.withColumn(name, df.select(F.max(expr)).scalar())
-    top = df.groupBy(*by).agg(F.max(expr).alias(name))
-    return df.join(top, list(by), "left")
+def _group_max(df: DataFrame, expr: Column, by: Sequence[str], name: str) -> DataFrame:
+    """Attach the maximum of the table, or of each group; groups are of bounded size, such as the rows of one sheet."""
+    top = F.max(expr).over(Window.partitionBy(*by)) if by else df.select(F.max(expr)).scalar()
+    return df.withColumn(name, top)
 
 
 def share_of_max(df: DataFrame, col: str, by: Sequence[str] = (), scale: float = 0.9, name: str = "relative_size") -> DataFrame:

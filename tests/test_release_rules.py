@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from quarry import jobs
 from quarry.functions.numeric import coerce_numeric
 from quarry.plans import build, bulletin_plans, dashboard, figures, refresh, sheet_plans
 from quarry.sources import bulletins, panel_csv, sdmx
+from tests.conftest import data_dir
 
 FILES = "file_id BIGINT, path STRING, area STRING, figure STRING, release STRING, landed_at TIMESTAMP, content STRING"
 CELLS = "workbook_id BIGINT, file_name STRING, area STRING, sheet STRING, row_no INT, col_no INT, text STRING, number DOUBLE"
@@ -155,3 +157,9 @@ def test_refreshing_in_steps_equals_refreshing_once(spark, tmp_path):
         stepped = refresh.refresh_quarterly_panel(spark, str(tmp_path / "steps"), seed, *parts, sheet, codes)
     once = refresh.refresh_quarterly_panel(spark, str(tmp_path / "once"), seed, *steps[-1], sheet, codes)
     panel_csv.assert_same_multiset(stepped, once, "panel")
+
+
+@pytest.mark.parametrize("job", ["harmonize_division_gva", "harmonize_sector_sheet", "contribution_table", "decomposition_table", "sector_composites"])
+def test_sheet_jobs_scan_their_cells_at_most_twice(spark, job):
+    plan = getattr(jobs, job)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= len([line for line in plan.splitlines() if "FileScan" in line and "sheet_cells" in line]) <= 2
