@@ -100,15 +100,6 @@ def year_of_quarter(c) -> Column:
     return F.floor(as_col(c)).cast("int")
 
 
-def require_label(c, message: str = "invalid quarter label") -> Column:
-    """Period of a label; fails the query with ``message`` on a non-NULL invalid label."""
-    period = label_to_period(c)
-    return F.when(
-        as_col(c).isNotNull() & period.isNull(),
-        F.raise_error(F.concat(F.lit(message + ": "), as_col(c))),
-    ).otherwise(period)
-
-
 def normalize_quarter_label(c) -> Column:
     """Rewrite 'Q3 1997', '1997-Q3' and padded labels to '1997 Q3'; other text is returned trimmed."""
     text = trim_space(c)

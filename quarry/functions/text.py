@@ -30,19 +30,13 @@ def replace_literals(c, pairs: Sequence[tuple[str, str]]) -> Column:
     return out
 
 
-def recode_with_table(
-    df: DataFrame, column: str, codes: DataFrame, out: str | None = None, fixed_list: bool = True
-) -> DataFrame:
+def recode_with_table(df: DataFrame, column: str, codes: DataFrame, out: str | None = None) -> DataFrame:
     """Recode ``column`` through a ``(code, label)`` table; unmatched values pass through.
 
     The code table is deduplicated on ``code`` (the smallest label wins when a
-    code is listed twice) and left-joined.  ``fixed_list=True`` declares a code
-    list of fixed size (geographies, industries, measures), which is broadcast;
-    otherwise the planner chooses by measured size.
+    code is listed twice) and left-joined; the planner broadcasts it if it is small.
     """
     out = out or column
     lookup = codes.groupBy(F.col("code").alias("_rc_code")).agg(F.min("label").alias("_rc_label"))
-    if fixed_list:
-        lookup = F.broadcast(lookup)
     joined = df.join(lookup, F.col(column) == F.col("_rc_code"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_rc_label"), F.col(column))).drop("_rc_code", "_rc_label")

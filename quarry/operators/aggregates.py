@@ -1,4 +1,4 @@
-"""Aggregates: base-period means, sector composites, dimension lists and bounds."""
+"""Aggregates: sector composites, dimension lists and bounds."""
 
 from __future__ import annotations
 
@@ -7,22 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.rebase import base_year_filter, base_year_stats
-
-
-def base_period_mean(df: DataFrame, keys: Sequence[str], base_year: int, time_col: str = "quarter", freq: str = "Q") -> DataFrame:
-    """Mean of each series over the base year, skipping NULLs; a partial year is used as it is."""
-    return base_year_stats(df, base_year, keys, time_col, freq).select(*keys, "base_mean")
+from quarry.operators.rebase import base_year_filter
 
 
 def sum_sector_groups(cells: DataFrame, membership: DataFrame, keys: Sequence[str], member: str = "member", value: str = "value") -> DataFrame:
     """Unweighted sum of member values per group and key; a missing value counts 0.
 
     ``membership`` maps members to groups (``member``, ``group``); groups may
-    overlap, so one member can feed several groups.  It is a fixed code list
-    and is broadcast.
+    overlap, so one member can feed several groups.
     """
-    joined = cells.join(F.broadcast(membership.select(F.col("member").alias(member), "group")), member)
+    joined = cells.join(membership.select(F.col("member").alias(member), "group"), member)
     return joined.groupBy(*keys, "group").agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("value"))
 
 

@@ -42,7 +42,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     counts = tagged.groupBy("_pid").agg(F.sum("_copies").alias("_n"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier(Window.orderBy("_pid"))), F.lit(0)).alias("_off"))
     inside = F.coalesce(F.sum("_copies").over(earlier(Window.partitionBy("_pid").orderBy("_rid"))), F.lit(0))
-    placed = tagged.withColumn("_inside", inside).join(F.broadcast(offsets), "_pid")
+    placed = tagged.withColumn("_inside", inside).join(offsets, "_pid")
     rows = expand_copies(placed, "_copies", spread_by=["_rid"], number="_number")
     position = (F.col("_off") + F.col("_inside") + F.col("_number")).cast("int")
     return rows.select(*df.columns, position.alias(name))

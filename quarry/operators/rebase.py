@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.periods import period_of_quarter
+
 
 QUARTERLY_KEYS = ("country", "industry", "variable")
 ANNUAL_KEYS = ("country", "variable")
@@ -150,8 +150,3 @@ def rebase_columns(
             c, F.when(m.isNull() | (m == 0), F.lit(None).cast("double")).otherwise(F.try_divide(F.col(c) * F.lit(100.0), m))
         )
     return joined.drop(*[f"_m_{c}" for c in columns])
-
-
-def with_period(df: DataFrame, quarter_col: str = "quarter", name: str = "period") -> DataFrame:
-    """Add the integer period of a quarter-number column."""
-    return df.withColumn(name, period_of_quarter(quarter_col))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import recode_with_table
+from quarry.operators.clean import fill_default
+from quarry.operators.sets import union_sources
 from quarry.plans import bulletin_plans, harmonize, sheet_plans
 
 PANEL_ORDER = ["quarter", "country", "industry", "value", "variable"]
@@ -44,11 +46,7 @@ def build_quarterly_panel(
         bulletin_plans.harmonize_flash(bulletin_files),
         sheet_plans.harmonize_sector_sheet(sheet_cells),
     ]
-    union = parts[0].select(*PANEL_ORDER)
-    for p in parts[1:]:
-        union = union.unionByName(p.select(*PANEL_ORDER), allowMissingColumns=True)
+    union = union_sources(*[part.select(*PANEL_ORDER) for part in parts])
     variables = code_lists.where(F.col("list_name") == "variable").select("code", "label")
-    union = recode_with_table(union, "variable", variables)
-    return union.select(
-        "quarter", "country", F.coalesce(F.col("industry"), F.lit("Total")).alias("industry"), "value", "variable"
-    )
+    named = recode_with_table(union, "variable", variables)
+    return fill_default(named, industry="Total").select(*PANEL_ORDER)

@@ -19,7 +19,7 @@ from quarry.operators.clean import filter_dimensions, filter_period_range
 from quarry.operators.growth import growth_in_range, growth_qoq, growth_yoy
 from quarry.operators.rank import order_pinned_first, with_position
 from quarry.operators.sets import members_missing
-from quarry.operators.reshape import complete_grid
+from quarry.operators.reshape import complete_grid, pivot_mean
 from quarry.operators.rebase import (
     ANNUAL_KEYS,
     QUARTERLY_KEYS,
@@ -249,14 +249,8 @@ def densify_quarterly_panel(panel: DataFrame) -> DataFrame:
 def pivot_variables_mean(panel: DataFrame) -> DataFrame:
     """One row per (quarter, country, industry); gva, oph and opw are means of non-NULL values."""
     names = [v for v, _ in VARIABLE_COLUMNS]
-    wide = (
-        panel.where(F.col("variable").isin(*names))
-        .groupBy("quarter", "country", "industry")
-        .pivot("variable", names)
-        .agg(F.avg("value"))
-    )
-    out = wide.select("quarter", "country", "industry", *[F.col(f"`{v}`").alias(c) for v, c in VARIABLE_COLUMNS])
-    return out.where(F.col("gva").isNotNull() | F.col("oph").isNotNull() | F.col("opw").isNotNull())
+    wide = pivot_mean(panel, ["quarter", "country", "industry"], "variable", "value", names)
+    return wide.select("quarter", "country", "industry", *[F.col(f"`{v}`").alias(c) for v, c in VARIABLE_COLUMNS])
 
 
 def rank_countries_by_growth(
@@ -315,11 +309,6 @@ def annual_from_quarterly(panel: DataFrame) -> DataFrame:
     return per_year.where(F.col("_n") == 4).select("year", *QUARTERLY_KEYS, "value")
 
 
-def year_of(panel: DataFrame) -> DataFrame:
-    """Calendar year of each quarterly row, for annual roll-ups."""
-    return panel.withColumn("year", year_of_quarter("quarter"))
-
-
 __all__ = [
     "query_quarterly",
     "dashboard_default_view",

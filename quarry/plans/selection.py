@@ -25,10 +25,6 @@ def parse_label(label: str) -> int:
     return int(m.group(4)) * 4 + int(m.group(3)) - 1
 
 
-def period_label(period: int) -> str:
-    return f"{period // 4} Q{period % 4 + 1}"
-
-
 @dataclass(frozen=True)
 class Selection:
     """One quarterly dashboard selection.

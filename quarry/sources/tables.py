@@ -54,8 +54,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     for c in _NAN_COLUMNS.get(name, ()):
         df = df.withColumn(c, nan_to_null(c))
     return df
-
-
-def code_list(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
-    """One code list as ``(code, label)`` rows."""
-    return read_table(spark, tables_dir, "code_lists").where(F.col("list_name") == list_name).select("code", "label")
