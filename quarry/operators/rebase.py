@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-
 QUARTERLY_KEYS = ("country", "industry", "variable")
 ANNUAL_KEYS = ("country", "variable")
 
