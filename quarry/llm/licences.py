@@ -12,9 +12,16 @@ from quarry.llm.licence_templates import templates as standard_templates
 
 # File names that hold a directory's licence.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]es?|copying|unlicense)([-_.][^/]*)?$"
-# Lines of other files that may be a notice: a template cannot match without one of these words.
+# Licence files of these names hold for their directory even if their licence is not recognised; others may be code.
+LICENCE_TEXT_FILE = r"(?i)(^|/)(licen[cs]es?|copying|unlicense)([-_][^/.]*)?(\.(txt|md|rst|html?))?$"
+# Parts of other files that may be a notice: a template cannot match without one of these words.
 NOTICE_LINE = r"(?i)licen[cs]|copyright|permission|redistribut|spdx|\bmpl\b"
 LEAST_COSINE = 0.6
+# A tag that names the licence by its identifier, without "-only", "-or-later" or "+".
+DECLARED = r"(?i)SPDX-License-Identifier:[ \t(]*([a-z0-9]+(?:[-.](?!only\b|or-later\b)[a-z0-9]+)*)"
+# The start of a comment line, and lines with nothing but such marks.
+COMMENT = r"[ \t]*(?:#|//|/\*|\*|--|;|%|!|dnl\b|rem\b)"
+BLANK_LINES = r"\n[\s#*/;%!-]*\n"
 
 
 def _terms(text: str) -> Column:
@@ -25,6 +32,16 @@ def _directory(path: str) -> Column:
     return F.regexp_replace(F.col(path), r"/?[^/]*$", "")
 
 
+def _headers(text: Column) -> Column:
+    """Parts of a file that may hold a notice wrapped over lines: runs of comment lines, block comments and paragraphs."""
+    # Each piece is one line and the comment lines after it; the first line goes unless it is a comment too.
+    runs = F.transform(F.split(text, rf"(?i)\n(?!{COMMENT})"), lambda piece: F.regexp_replace(piece, rf"(?i)\A(?!{COMMENT})[^\n]*", ""))
+    opened = F.transform(F.split(text, r"/\*|<!--"), lambda piece: F.split(piece, r"\*/|-->", 2))
+    closed = F.transform(F.filter(opened, lambda piece, i: (i > 0) & (F.size(piece) > 1)), lambda piece: piece[0])
+    quoted = F.filter(F.split(text, "\"\"\"|'''"), lambda piece, i: i % 2 == 1)
+    return F.concat(runs, closed, quoted, F.split(text, BLANK_LINES))
+
+
 def template_similarity(notices: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Best ``licence`` and its ``cosine`` for each distinct ``notice`` that shares a term with a template.
 
@@ -63,40 +80,53 @@ def file_licences(
 ) -> DataFrame:
     """The licence of every file and where it was found.
 
-    Files are compared line by line where a line may be a notice, and licence
-    files as a whole too; the most similar template counts from a cosine of
-    ``least`` on.  A file without a notice takes the licence of the nearest
-    directory at or above its own that holds a licence file; of several in one
-    directory the most similar counts, then the first path.
+    An SPDX tag names a file's licence, whether a template has it or not.
+    Otherwise lines, comments and paragraphs that may be a notice are compared,
+    and licence files as a whole too; the most similar template counts from a
+    cosine of ``least`` on.  A file without a notice takes the licence of the
+    nearest directory at or above its own that holds a licence file; of several
+    in one directory the most similar counts, then the first path.  If that
+    licence is not recognised, the file has none.
 
     Returns one row per row of ``files``: ``path, licence, cosine, found_in,
     basis``, the basis being ``file``, ``header``, ``directory`` or ``none``.  A null
     text has no notice, and a null path no directory.
     """
     whole = F.coalesce(F.col(path_col).rlike(LICENCE_FILE), F.lit(False))
-    lines = F.filter(F.split(F.coalesce(text_col, F.lit("")), "\n"), lambda line: line.rlike(NOTICE_LINE))
+    text = F.col(text_col)
+    known = templates or standard_templates()
+    names = F.create_map(*(F.lit(value) for name in sorted({name for name, _ in known}) for value in (name.lower(), name)))
+    tag = F.nullif(F.regexp_extract(text, DECLARED, 1), F.lit(""))
+    parts = F.filter(F.concat(F.split(text, "\n"), _headers(text)), lambda part: part.rlike(NOTICE_LINE))
+    notices = F.when(whole, F.concat(F.array(text), parts)).when(text.rlike(NOTICE_LINE), parts)
+    holds = whole & F.col(path_col).rlike(LICENCE_TEXT_FILE) & text.rlike(r"\S")
     rows = saved(
         files.select(
             F.monotonically_increasing_id().alias("row"),
             F.col(path_col).alias("path"),
             whole.alias("whole"),
-            F.array_distinct(F.when(whole, F.concat(F.array(text_col), lines)).otherwise(lines)).alias("notices"),
+            holds.alias("holds"),
+            F.coalesce(names[F.lower(tag)], tag).alias("declared"),
+            F.when(tag.isNull(), F.array_distinct(notices)).alias("notices"),
         ),
         "file_notices",
     )
     notices = rows.select("row", F.explode("notices").alias("notice")).where("notice is not null")
-    found = saved(template_similarity(notices, templates or standard_templates()).where(F.col("cosine") >= least), "notice_licences")
+    found = saved(template_similarity(notices, known).where(F.col("cosine") >= least), "notice_licences")
     best = F.min(F.struct((-F.col("cosine")).alias("less"), "licence")).alias("best")
     own = notices.select("row", F.xxhash64("notice").alias("id")).join(found, "id").groupBy("row").agg(best)
     marked = saved(
-        rows.drop("notices").join(own, "row", "left").select("row", "path", "whole", "best.licence", (-F.col("best.less")).alias("cosine")),
+        rows.drop("notices")
+        .join(own, "row", "left")
+        .withColumn("cosine", F.when(F.col("declared").isNotNull(), F.lit(1.0)).otherwise(-F.col("best.less")))
+        .select("row", "path", "whole", "holds", F.coalesce("declared", "best.licence").alias("licence"), "cosine"),
         "file_licences",
     )
 
     holders = (
-        marked.where("whole and licence is not null")
+        marked.where("whole and (licence is not null or holds)")
         .groupBy(_directory("path").alias("above"))
-        .agg(F.min(F.struct((-F.col("cosine")).alias("less"), F.col("path").alias("found_in"), "licence")).alias("holder"))
+        .agg(F.min(F.struct(F.coalesce(-F.col("cosine"), F.lit(0.0)).alias("less"), F.col("path").alias("found_in"), "licence")).alias("holder"))
     )
     # Each directory looks up all directories above it once, whatever the number of its files.
     parts = F.split("directory", "/")
@@ -108,6 +138,7 @@ def file_licences(
         .join(holders, "above")
         .groupBy("directory")
         .agg(F.max_by("holder", "depth").alias("holder"))
+        .where("holder.licence is not null")
     )
     missing = F.col("licence").isNull()
     return (

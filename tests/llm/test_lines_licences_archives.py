@@ -3,12 +3,13 @@
 import hashlib
 import io
 import re
+import textwrap
 import zipfile
 from collections import Counter
 
 import pyarrow as pa
 
-from quarry.llm import archives, licences, line_rules
+from quarry.llm import archives, licence_templates, licences, line_rules
 
 ODD = [None, "", " \n ", "a b c d e f g h " * 2, "x " * 40, "one two three four five six seven eight nine\n" * 3, "a#b $c\n\na#b $c", " ".join(map(str, range(5000)))]
 
@@ -65,6 +66,35 @@ def test_licences_by_notice_and_by_directory(spark):
     ]
 
 
+def test_full_texts_wrapped_headers_and_tags(spark):
+    text = {name: (licence_templates.TEXTS / f"{name}.txt").read_text() for name in licence_templates.NAMES}
+    wrapped = lambda name, mark: "\n".join(mark + line for line in textwrap.wrap(text[name], 70))
+    gnu = """This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version."""
+    # Holders and the licence of an unlisted kind are made up for the test.
+    unlisted = "The Example Terms\n\nYou may look at these files on Sundays, as long as the licence fee is paid in full."
+    files = {f"{name}/LICENSE": (f"Copyright (c) 2019, Jo Example\n{body}", name) for name, body in text.items()}
+    files |= {
+        "LICENSE": (text["Apache-2.0"], "Apache-2.0"),
+        "BSD-3-Clause/x.c": ("int x;", "BSD-3-Clause"),
+        "mit.py": ("import os\n" + wrapped("MIT", "# ") + "\nx = 1", "MIT"),
+        "mit.js": ("/*\n" + text["MIT"] + "*/\nlet x = 1", "MIT"),
+        "bsd.c": ("/*\n" + wrapped("BSD-2-Clause", " * ") + "\n */\nint x;", "BSD-2-Clause"),
+        "bsd.py": ('"""Tools.\n\n' + text["BSD-3-Clause"] + '"""\nx = 1', "BSD-3-Clause"),
+        "gpl.sql": ("select 1;\n-- " + gnu.replace("\n", "\n-- "), "GPL-2.0"),
+        "gpl.txt": ("A tool.\n\n" + gnu + "\n\nUse it with care.", "GPL-2.0"),
+        "tag.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        "tag.h": ("/* SPDX-License-Identifier: (gpl-2.0-or-later OR MIT) */", "GPL-2.0"),
+        "tag.sh": ("#!/bin/sh\n# SPDX-License-Identifier: BSD-4-Clause", "BSD-4-Clause"),
+        "own/LICENSE": (unlisted, None),
+        "own/deep/x.c": ("int x;", None),
+        "code/license.py": ("x = 1", "Apache-2.0"),
+    }
+    rows = [(path, body) for path, (body, _) in files.items()]
+    out = licences.file_licences(spark.createDataFrame(rows, "path STRING, text STRING")).collect()
+    assert {r["path"]: r["licence"] for r in out} == {path: licence for path, (_, licence) in files.items()}
+
+
 def test_pages_come_back_from_their_archives(spark, tmp_path):
     long, odd = "<p>é</p>" * 50, "line\r\n\r\nline" * 20
     pages = [(1, "http://a", "short"), (2, None, "short"), (3, "http://c d", long), (4, "", long), (5, "http://e", None), (6, "http://f", odd), (7, "http://g", "x" * 3_000_000)]
