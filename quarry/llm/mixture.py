@@ -1,22 +1,28 @@
 """Interleaving sources by target weights with proportionate-fair scheduling.
 
 Every source is cut into blocks of documents.  Time runs in slots of one
-block.  Within a cycle of ``Q`` slots a source with ``q`` blocks must deliver
-its block ``j`` no earlier than slot ``j * Q / q`` and before slot
-``(j + 1) * Q / q``.  Serving the released block with the earliest deadline
-meets all of these, so at any slot a source is less than one block away from
-its exact share.
+block.  A source with share ``w`` must deliver its block ``j`` no earlier than
+slot ``j / w`` and before slot ``(j + 1) / w``.  Serving the released block
+with the earliest deadline meets all of these, so at any slot a source is less
+than one block away from its exact share, however long the schedule is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from heapq import heapify, heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import numbered, saved
 
-# Slots of one cycle of the schedule, into which weights are rounded.
-CYCLE = 1000
+# Share of a source without a usable weight.
+LEAST_SHARE = 0.001
+# Slots by which rounding errors of divided weights may move a block's bounds.
+ROUNDING = 1e-6
 
 
 def flattened_weights(docs: DataFrame, exponent: float = 0.5, source: str = "source") -> DataFrame:
@@ -32,10 +38,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", sou
 
     ``weights`` holds ``source, weight``, one row per source; the sources are a
     bounded set of named corpora, at most a few thousand.  Weights need not add
-    up to one, and are rounded to whole slots of a cycle; a source whose weight
-    is missing, null or below one slot gets one slot, so that every document
-    has a place.  A null source counts as the source named ''.  When a source
-    has run out, the others share its slots in proportion to their weights.
+    up to one; a source whose weight is missing, null or not positive gets a
+    thousandth, so that every document has a place.  A null source counts as
+    the source named ''.  When a source has run out, the others share its slots
+    in proportion to their weights, and their shares count from there.
 
     Within a source the documents stand in a fixed random order of their ids.
     Rows are neither dropped nor repeated, repeated ids included.
@@ -49,73 +55,40 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", sou
 
 
 def _block_slots(sizes: DataFrame, weights: DataFrame) -> DataFrame:
-    """The slot of every block: ``_source, _block, mix_slot``."""
+    """The slot of every block: ``_source, _block, mix_slot``.  The driver holds a few numbers per block, not per document."""
     shares = sizes.join(weights.select(F.coalesce("source", F.lit("")).alias("_source"), "weight"), "_source", "left")
-    usable = F.when(F.col("weight") > 0, F.col("weight"))
-    total = F.sum(usable).over(Window.partitionBy(F.lit(0)))
-    quota = F.greatest(F.lit(1), F.coalesce(F.round(CYCLE * usable / total), F.lit(1))).cast("long")
-    shares = shares.select("_source", "_blocks", quota.alias("quota"))
-
-    # A source delivers its quota in each cycle until it runs out, so cycles between two such ends are alike.
-    full = F.floor(F.col("_blocks") / F.col("quota"))
-    own_ends = F.array(F.lit(0).cast("long"), full, full + 1)
-    ends = F.array_sort(F.array_distinct(F.flatten(F.collect_list(own_ends).over(Window.partitionBy(F.lit(0))))))
-    spans = F.transform("ends", lambda end, i: F.struct(end.alias("since"), F.get("ends", i + 1).alias("until")))
-    left = F.least(F.col("quota"), F.col("_blocks") - F.col("since") * F.col("quota"))
-    cycles = (
-        shares.withColumn("ends", ends)
-        .select("_source", "_blocks", "quota", F.inline(spans))
-        .where("until is not null")
-        .withColumn("jobs", left)
-        .where("jobs > 0")
-        .groupBy("since", "until")
-        .agg(F.array_sort(F.collect_list(F.struct("_source", "jobs", "quota"))).alias("sources"), F.sum("jobs").alias("slots"))
-    )
-    before = Window.partitionBy(F.lit(0)).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
-    first = F.coalesce(F.sum(F.col("slots") * (F.col("until") - F.col("since"))).over(before), F.lit(0))
-    served = (
-        cycles.withColumn("first", first)
-        .withColumn("served", _earliest_deadlines(F.col("sources"), F.col("slots")))
-        .select("since", "until", "slots", "first", "sources", F.posexplode("served").alias("slot", "who"))
-    )
-    turn = F.row_number().over(Window.partitionBy("since", "who").orderBy("slot")) - 1
-    turns = served.withColumn("job", turn).withColumn("s", F.element_at("sources", F.col("who") + 1))
-    return turns.select(
-        F.col("s._source").alias("_source"),
-        "job",
-        "slot",
-        "slots",
-        "first",
-        F.col("s.quota").alias("quota"),
-        "since",
-        F.explode(F.sequence("since", F.col("until") - 1)).alias("cycle"),
-    ).select(
-        "_source",
-        (F.col("cycle") * F.col("quota") + F.col("job")).alias("_block"),
-        (F.col("first") + (F.col("cycle") - F.col("since")) * F.col("slots") + F.col("slot")).alias("mix_slot"),
-    )
-
-
-def _earliest_deadlines(sources: Column, slots: Column) -> Column:
-    """Index of the source served in each slot of one cycle."""
-
-    def serve(state: Column, slot: Column) -> Column:
-        def window(s: Column, i: Column) -> Column:
-            done = F.element_at(state["done"], i + 1)
-            release = F.floor(done * slots / s["jobs"])
-            deadline = F.ceil((done + 1) * slots / s["jobs"])
-            return F.when((done < s["jobs"]) & (release <= slot), F.struct(deadline.alias("deadline"), i.alias("who")))
-
-        chosen = F.array_min(F.transform(sources, window))["who"]
-
-        # Binds the chosen source to a variable, so that it is worked out once per slot.
-        def take(who: Column) -> Column:
-            done = F.transform(state["done"], lambda n, i: n + F.when(i == who, F.lit(1)).otherwise(F.lit(0)).cast("long"))
-            return F.struct(done.alias("done"), F.concat(state["served"], F.array(who)).alias("served"))
-
-        return F.element_at(F.transform(F.array(chosen), take), 1)
-
-    nothing = F.struct(
-        F.transform(sources, lambda s: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("served")
-    )
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), nothing, serve, lambda state: state["served"])
+    rows = sorted(shares.collect(), key=lambda r: r["_source"])
+    usable = [r["weight"] if r["weight"] and r["weight"] > 0 else 0.0 for r in rows]
+    least = LEAST_SHARE * (sum(usable) or 1.0)
+    served = schedule([r["_blocks"] for r in rows], [float(w) or least for w in usable])
+    # The blocks of a source are served in their order.
+    slots = np.argsort(served, kind="stable")
+    counts = np.bincount(served, minlength=len(rows))
+    block = np.arange(len(served)) - np.repeat(np.cumsum(counts) - counts, counts)
+    names = pa.array([r["_source"] for r in rows], pa.string()).take(pa.array(served[slots]))
+    return sizes.sparkSession.createDataFrame(pa.table({"_source": names, "_block": block, "mix_slot": slots}))
+
+
+def schedule(blocks: list[int], weights: list[float]) -> np.ndarray:
+    """Index of the source served in each slot, until all ``blocks`` are."""
+    left, served = list(blocks), []
+    while active := [i for i, n in enumerate(left) if n]:
+        total = sum(weights[i] for i in active)
+        period = {i: total / weights[i] for i in active}
+        done = dict.fromkeys(active, 0)
+        waiting, ready = [(0, i) for i in active], []
+        heapify(waiting)
+        slot = 0
+        while True:
+            while waiting and (waiting[0][0] <= slot or not ready):
+                _, i = heappop(waiting)
+                heappush(ready, (math.ceil((done[i] + 1) * period[i] - ROUNDING), i))
+            _, i = heappop(ready)
+            served.append(i)
+            slot += 1
+            done[i] += 1
+            left[i] -= 1
+            if not left[i]:
+                break
+            heappush(waiting, (math.floor(done[i] * period[i] + ROUNDING), i))
+    return np.array(served, dtype=np.int64)

@@ -24,6 +24,14 @@ def test_every_source_stays_within_a_block_of_its_share(spark):
         assert all(abs(served[s] - slot * n / 1000) < 1 for s, n in sizes.items())
 
 
+def test_shares_hold_over_long_schedules_with_odd_weights():
+    for weights in ([1 / 3, 1 / 7, 11 / 21], [20.0] + [2.0] * 20, [1.0, 2**0.5, 3**0.5, 0.0004]):
+        share = np.array(weights) / sum(weights)
+        served = mixture.schedule([int(50_000 * w) + 2 for w in share], weights)[:50_000]
+        counts = np.cumsum(served[:, None] == np.arange(len(weights)), axis=0)
+        assert np.abs(counts - np.arange(1, 50_001)[:, None] * share).max() < 1.001
+
+
 def test_exhausted_sources_odd_weights_and_nulls(spark):
     rows = [(i, s, 0) for s, n in ((None, 5), ("big", 50), ("small", 3), ("unknown", 2)) for i in range(n)]
     docs = spark.createDataFrame(rows + rows[:1], "doc_id BIGINT, source STRING, mix_slot INT")
