@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that its predecessor kept and returns those it
-keeps, with the columns of ``documents``; the last one returns the packing.
+keeps, with the columns of ``documents``; the mixture adds each document's
+place in it, and the last stage returns the packing, which follows these places.
 Stages are written to shared storage and read back, so each can be rerun alone.
 """
 
@@ -14,6 +15,9 @@ from quarry.llm import exact_duplicates, jobs, language_id, mixture, near_duplic
 from quarry.llm.common import corpus_table, saved
 from quarry.sources.storage import fresh_dir
 
+# Slots of the mixture whose documents are packed together.
+PACKED_SLOTS = 50
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without a language (null or without letters), and store the predicted one in ``lang``."""
@@ -38,15 +42,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the documents in the order of the mixture: each file holds a stretch with the target shares."""
+    """Give every document its place in the mixture, and write them in that order."""
     whole = docs.select("doc_id", "source", F.struct(*docs.columns).alias("document"))
     mixed = mixture.mix_sources(whole, mixture.flattened_weights(docs), block=jobs.MIX_BLOCK)
-    return mixed.repartitionByRange("mix_slot", "mix_place").sortWithinPartitions("mix_slot", "mix_place").select("document.*")
+    return mixed.repartitionByRange("mix_slot", "mix_place").sortWithinPartitions("mix_slot", "mix_place").select("document.*", "mix_slot", "mix_place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document in a training sequence."""
-    return packing.pack_documents(docs, jobs.tokenizer_file())
+    """Place every document in a training sequence; consecutive sequences hold the sources in their target shares."""
+    return packing.pack_in_order(docs, jobs.tokenizer_file(), ["mix_slot", "mix_place"], stretch=PACKED_SLOTS)
 
 
 STAGES = [

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -62,8 +62,41 @@ def pack_documents(
     return ranked.mapInArrow(place, f"{fields}, sequence_id bigint, offset bigint")
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, capacity: int) -> DataFrame:
-    """Every document's token ids cut to ``capacity``: ``id, piece, start, length, ids_crc32``."""
+def pack_in_order(
+    docs: DataFrame, tokenizer_file: str, order: Sequence[str], stretch: int, id_col: str = "doc_id", text_col: str = "text", capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """``pack_documents`` for documents in a given order, which the numbers of the sequences follow.
+
+    ``order`` names whole-number columns.  Documents whose first one lies in the
+    same ``stretch`` of values are packed together, in one task, so a stretch
+    should hold some thousands.  Inside it, sequences follow their first documents.
+    """
+    pieces = token_pieces(docs, tokenizer_file, id_col, text_col, capacity, order).withColumn("_stretch", F.floor(F.col(order[0]) / stretch))
+    columns = [c for c in pieces.columns if c not in order]
+
+    def pack(table: pa.Table) -> pa.Table:
+        length, piece, *keys = (table.column(c).to_numpy() for c in ("length", "piece", *order))
+        turn = np.empty(len(length), dtype=np.int64)
+        turn[np.lexsort((piece, *reversed(keys)))] = np.arange(len(length))
+        lengths, which, counts = np.unique(length, return_inverse=True, return_counts=True)
+        rank = np.empty_like(turn)
+        rank[np.lexsort((turn, which))] = np.arange(len(length)) - np.repeat(np.cumsum(counts) - counts, counts)
+        sequence, offset = places(packing_plan(dict(zip(lengths.tolist(), counts.tolist())), capacity), length, rank)
+        first = np.flatnonzero(offset == 0)
+        number = np.empty(len(first), dtype=np.int64)
+        number[sequence[first[np.argsort(turn[first])]]] = np.arange(len(first))
+        return table.select(columns).append_column("sequence_id", pa.array(number[sequence])).append_column("offset", pa.array(offset))
+
+    fields = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in columns)
+    packed = saved(pieces.groupBy("_stretch").applyInArrow(pack, f"{fields}, sequence_id bigint, offset bigint"), "packed_stretches")
+    before = Window.partitionBy(F.lit(0)).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = packed.groupBy("_stretch").agg((F.max("sequence_id") + 1).alias("_n"))
+    firsts = sizes.select("_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    return packed.join(firsts, "_stretch").withColumn("sequence_id", F.col("sequence_id") + F.col("_first")).drop("_stretch", "_first")
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, capacity: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Every document's token ids cut to ``capacity``: ``id, piece, start, length, ids_crc32`` and the columns to ``keep``."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,11 +110,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
                         rows.append((at, piece, start, len(own), zlib.crc32(own.tobytes())))
                 at, *rest = (pa.array(c) for c in zip(*rows))
                 rest[0] = rest[0].cast(pa.int32())
-                yield pa.RecordBatch.from_arrays([part.column(0).take(at), *rest], names=[id_col, "piece", "start", "length", "ids_crc32"])
+                kept = [part.column(c).take(at) for c in keep]
+                names = [id_col, "piece", "start", "length", "ids_crc32", *keep]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(at), *rest, *kept], names=names)
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *keep)
+    more = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return rows.mapInArrow(run, f"`{id_col}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint{more}")
 
 
 @lru_cache(maxsize=1)

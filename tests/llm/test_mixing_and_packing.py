@@ -62,6 +62,27 @@ def test_pieces_hold_the_tokenizer_s_ids_and_fill_sequences_without_gaps(spark):
     assert packing.pack_documents(docs.limit(0), file).count() == 0
 
 
+def test_sequences_follow_the_mixture(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, "ab"[i % 4 == 0], "word " * (900 if i % 4 else 300 + i % 50)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, source STRING, text STRING")
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source STRING, weight DOUBLE")
+    mixed = mixture.mix_sources(docs, weights, block=5)
+    out = packing.pack_in_order(mixed, file, ["mix_slot", "mix_place"], stretch=40).collect()
+    assert sorted(r["doc_id"] for r in out) == list(range(2000))
+    last = max(r["sequence_id"] for r in out)
+    assert {r["sequence_id"] for r in out} == set(range(last + 1))
+    filled = Counter()
+    for r in sorted(out, key=lambda r: r["offset"]):
+        assert filled[r["sequence_id"]] == r["offset"]
+        filled[r["sequence_id"]] += r["length"]
+    assert max(filled.values()) <= 4096
+    for part in range(5):
+        own = [r["doc_id"] % 4 == 0 for r in out if r["sequence_id"] * 5 // (last + 1) == part]
+        assert 0.18 < sum(own) / len(own) < 0.32
+    assert packing.pack_in_order(mixed.limit(0), file, ["mix_slot", "mix_place"], stretch=40).count() == 0
+
+
 def test_a_smallest_document_gives_way_to_two_that_fit_better():
     # 6 leaves room for 3 (total 9); in its place 2 and 2 fill the bin.
     plan = packing.packing_plan({6: 1, 3: 1, 2: 2}, 10)
