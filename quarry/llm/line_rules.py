@@ -18,8 +18,10 @@ SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-# A line is boilerplate in a host if over this many of its texts hold it, and over this share.
+# A line is boilerplate in a host if over this many of its texts hold it.
 LINE_TEXTS = 20
+# Lines of at most so many words recur by chance in a large host, so they must also stand in over this share of its texts.
+SHORT_WORDS = 2
 LINE_SHARE = 0.02
 
 
@@ -95,13 +97,20 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def frequent_lines(statistics: DataFrame, texts: int = LINE_TEXTS, share: float = LINE_SHARE) -> DataFrame:
-    """``(_host, key)`` of lines in more than ``texts`` different texts and ``share`` of the different texts of a host.
+    """``(_host, key)`` of lines in more than ``texts`` different texts of a host, whatever its size.
 
+    Lines of one or two words must also stand in more than ``share`` of its different texts.
     Copies of one text count once, so duplication alone makes no line boilerplate.
     """
-    lines = statistics.select("_host", "_content", F.explode("_lines.key").alias("key")).distinct().groupBy("_host", "key").count()
+    lines = (
+        statistics.select("_host", "_content", F.explode("_lines").alias("_line"))
+        .select("_host", "_content", "_line.key", "_line.words")
+        .distinct()
+        .groupBy("_host", "key")
+        .agg(F.count("*").alias("count"), F.max("words").alias("words"))
+    )
     hosts = statistics.select("_host", "_content").distinct().groupBy("_host").agg(F.count("*").alias("_texts"))
-    common = lines.where(F.col("count") > texts).join(hosts, "_host").where(F.col("count") > share * F.col("_texts"))
+    common = lines.where(F.col("count") > texts).join(hosts, "_host").where((F.col("words") > SHORT_WORDS) | (F.col("count") > share * F.col("_texts")))
     return common.select("_host", "key")
 
 

@@ -45,6 +45,16 @@ def test_boilerplate_lines_go_and_depleted_texts_too(spark):
     assert all(100 + i in kept for i in range(30))
 
 
+def test_a_footer_goes_from_a_large_host_and_a_short_line_stays(spark):
+    footer = "All rights reserved by the owners of this site."
+    rows = [(i, " ".join(f"word{i}x{j}" for j in range(25)) + (f"\n{footer}\nRead more" if i < 25 else "")) for i in range(2000)]
+    # Digits count as equal in lines, so the texts' own words are spelt in letters.
+    docs = spark.createDataFrame([(i, text.translate(str.maketrans("0123456789", "abcdefghij")), "site") for i, text in rows], "doc_id BIGINT, text STRING, source STRING")
+    kept = {r["doc_id"]: r["text"] for r in line_rules.clean_documents(docs).collect()}
+    assert len(kept) == 2000 and all(footer not in text for text in kept.values())
+    assert sum(text.endswith("\nRead more") for text in kept.values()) == 25
+
+
 def test_licences_by_notice_and_by_directory(spark):
     apache = "Licensed under the Apache License, Version 2.0."
     files = [
