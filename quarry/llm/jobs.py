@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_duplicates as exact
-from quarry.llm import archives, language_id, line_rules, mixture, packing, quality, toxicity
+from quarry.llm import archives, language_id, line_rules, mixture, packing, quality, token_alignment, toxicity
 from quarry.llm import near_duplicates as near
 from quarry.llm.common import corpus_table, hash_modulus, saved
 from quarry.sources.storage import fresh_dir
@@ -20,11 +20,13 @@ NEAR_BITS = 4
 MIX_BLOCK = 100
 # Vocabulary file in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
+# The two vocabularies that are aligned with each other.
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
-def tokenizer_file() -> str:
-    """Path of the vocabulary in the folder named by the environment variable TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """Path of a vocabulary in the folder named by the environment variable TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +96,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast(key).alias("refers_to"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_alignment.align_tokenizers(documents, *map(tokenizer_file, ALIGNED))[0]
