@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_duplicates as exact
-from quarry.llm import archives, language_id, line_rules, mixture, packing, quality, token_alignment, toxicity
+from quarry.llm import archives, hidden_markov, language_id, line_rules, mixture, packing, quality, token_alignment, toxicity
 from quarry.llm import near_duplicates as near
 from quarry.llm.common import corpus_table, hash_modulus, saved
 from quarry.sources.storage import fresh_dir
@@ -102,3 +102,10 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in every document."""
     documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     return token_alignment.align_tokenizers(documents, *map(tokenizer_file, ALIGNED))[0]
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a language model; a seventh of them is held out from learning."""
+    held_out = F.coalesce(hash_modulus("doc_id", 7) == 2, F.lit(False))
+    documents = corpus_table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return hidden_markov.score_texts(documents, ~F.col("held_out"))
