@@ -67,8 +67,8 @@ def score_texts(docs: DataFrame, learned: Column, text_col: str = "text") -> Dat
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [F.col(c) for c in docs.columns if c not in (text_col, *new)]
     given = docs.select(F.struct(*kept).alias("document"), F.coalesce(learned, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
-    slices = saved(encoded_slices(given), "encoded_texts")
-    texts = saved(classed_texts(slices), "classed_texts")
+    slices = saved(encoded_slices(given), "encoded_texts", codec="zstd")
+    texts = saved(classed_texts(slices), "classed_texts", codec="zstd")
     model = learn_states(texts.where("learned").select("classes"))
     return with_likelihood(texts, model).select("document.*", *new)
 
@@ -76,7 +76,7 @@ def score_texts(docs: DataFrame, learned: Column, text_col: str = "text") -> Dat
 def encoded_slices(docs: DataFrame) -> DataFrame:
     """Texts as numbers of words, and beside them the words of each slice of texts.
 
-    A text's row has its ``tokens`` as 32-bit numbers; a word's row has its
+    A text's row has its ``tokens`` (see ``by_byte``); a word's row has its
     ``number`` in the slice and how often the slice's learned texts have it
     (``seen``).  The end of a text is the empty word.
     """
@@ -89,8 +89,7 @@ def encoded_slices(docs: DataFrame) -> DataFrame:
                 tokens, ends, words = word_numbers(part.column("text"))
                 learned = part.column("learned").to_numpy(zero_copy_only=False)
                 seen = np.bincount(tokens[np.repeat(learned, np.diff(ends, prepend=0))], minlength=len(words))
-                offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
-                packed = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
+                packed = pa.array([by_byte(tokens[lo:hi]) for lo, hi in zip([0, *ends.tolist()], ends.tolist())], pa.binary())
                 texts = [part.column("document"), part.column("learned"), packed]
                 vocabulary = [words, pa.array(np.arange(len(words), dtype=np.int32)), pa.array(seen)]
                 for filled, n in (([*texts, *(pa.nulls(part.num_rows, c.type) for c in vocabulary)], part.num_rows), ([*(pa.nulls(len(words), c.type) for c in texts), *vocabulary], len(words))):
@@ -101,6 +100,16 @@ def encoded_slices(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def by_byte(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then all the next ones, and so on: the higher ones are mostly zero and compress well."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_bytes(data: pa.Buffer) -> np.ndarray:
+    """The numbers that ``by_byte`` wrote."""
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Tokens of all texts as numbers of words, where each text's tokens end, and the words; the last one is the end of a text."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
@@ -140,7 +149,7 @@ def classed_texts(slices: DataFrame) -> DataFrame:
         within = np.log10((count + 1) / (sizes[0] + sizes[1] + 1)[kind])
         out = []
         for text in texts.column("tokens"):
-            own = np.frombuffer(text.as_buffer(), dtype="<i4")
+            own = from_bytes(text.as_buffer())
             out.append((kind[own].astype("<u2").tobytes(), len(own), int((count[own] > 0).sum()), total, float(base[own].sum()), float(within[own].sum())))
         return pa.table([texts.column("document"), texts.column("learned"), *map(pa.array, zip(*out))], names=names)
 
