@@ -9,6 +9,7 @@ the documents of that length.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
@@ -189,7 +190,9 @@ def _stems_and_tails(words: pa.StringArray) -> tuple[pa.DictionaryArray, pa.Dict
     """Each word without the punctuation after its last letter, and that punctuation (up to 7 characters)."""
     bare = pc.ascii_rtrim(words, characters=TRAILING)
     tail = np.asarray(pc.subtract(pc.binary_length(words), pc.binary_length(bare)))
-    cut = (tail > 0) & (tail <= 7) & np.asarray(pc.match_substring_regex(bare, pattern=r"\pL$"), dtype=bool)
+    last = pc.utf8_slice_codeunits(bare, -1).dictionary_encode()
+    letters = np.array([_stays_letter(c) for c in last.dictionary.to_pylist()], dtype=bool)
+    cut = (tail > 0) & (tail <= 7) & letters[last.indices.to_numpy()]
     stems = pc.if_else(pa.array(cut), bare, words)
     stems = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
 
@@ -206,6 +209,11 @@ def _stems_and_tails(words: pa.StringArray) -> tuple[pa.DictionaryArray, pa.Dict
     return stems.dictionary_encode(), pa.DictionaryArray.from_arrays(pa.array(which.astype(np.int32)), pa.array(names, pa.string()))
 
 
+def _stays_letter(character: str) -> bool:
+    """Whether a letter is still one at the end of its normalized lower-case form; a dot or mark there would join punctuation that follows."""
+    return unicodedata.category(character[:1] or " ")[0] == "L" and unicodedata.category(unicodedata.normalize("NFC", character).lower()[-1])[0] == "L"
+
+
 def packing_plan(lengths: dict[int, int], capacity: int) -> dict[str, np.ndarray]:
     """Best-two-fit packing of ``lengths`` (length -> number of documents).
 

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quarry.llm import mixture, packing
@@ -62,6 +63,20 @@ def test_pieces_hold_the_tokenizer_s_ids_and_fill_sequences_without_gaps(spark):
     assert packing.pack_documents(docs.limit(0), file).count() == 0
 
 
+def test_ids_equal_the_whole_tokenizer_s_for_any_characters():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = packing.WordTokens(tokenizer)
+    rng = random.Random(11)
+    spans = [(32, 126), (32, 126), (0xA1, 0x24F), (0x300, 0x36F), (0x370, 0x5FF), (0x600, 0x1FFF), (0x2000, 0x2FFF), (0xF900, 0xFDFF), (0x1F300, 0x1F6FF)]
+    texts = ["SON DAKİKA: İSTANBUL VALİLİĞİ, KARARI DEĞİŞTİRDİ."]
+    for _ in range(20_000):
+        own = [chr(rng.randint(*rng.choice(spans))) + rng.choice(["", "", "", ".", "!?", ", ", " "]) for _ in range(rng.randint(1, 12))]
+        texts.append("".join(own))
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    found = [ids[:-1].tolist() for ids in words.encode(pa.array(texts))]
+    assert [t for t, a, b in zip(texts, found, expected) if a != b] == []
+
+
 def test_sequences_follow_the_mixture(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(i, "ab"[i % 4 == 0], "word " * (900 if i % 4 else 300 + i % 50)) for i in range(2000)]
