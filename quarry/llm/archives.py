@@ -14,6 +14,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,14 +23,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.common import saved
+
 RECORDS = "archive/data.warc.gz"
 INDEX = "indexes/index.jsonl"
 # A package is closed once it holds so many bytes of records.
 PACKAGE_BYTES = 1 << 30
 # Records are read in ranges of about this size.
 RANGE_BYTES = 8 << 20
+# Ranges that one task reads.
+TASK_RANGES = 4
 # Payloads of fewer bytes are never replaced by a reference.
 LEAST_SHARED_BYTES = 100
+# What a revisit record means, as the WARC standard names it.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -66,7 +73,8 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Of pages with equal payloads of at least 100 bytes, the one with the
     smallest id becomes a response and the others revisits that refer to it.
-    A null payload is empty, and a null address is left out.  A task that is
+    A null payload is empty, and a null address is left out.  All records bear the
+    time of this call.  A task that is
     run again writes new files, and only the files of tasks that succeeded are
     returned: save the result before reading it more than once.
     """
@@ -79,8 +87,10 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.col("_bytes").cast("long").alias("bytes"),
     )
 
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record(**row) for batch in batches for part in _small(batch) for row in part.to_pylist())
+        records = (record(**row, date=now) for batch in batches for part in _small(batch) for row in part.to_pylist())
         task = TaskContext.get()
         store, path = file_system(folder)
         store.create_dir(path, recursive=True)
@@ -100,12 +110,14 @@ def _small(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
-def record(id: str | None, url: str | None, payload: str | None, first: str | None, digest: str, bytes: int) -> bytes:
+def record(id: str | None, url: str | None, payload: str | None, first: str | None, digest: str, bytes: int, date: str) -> bytes:
     """One gzipped WARC record; without a payload it is a revisit of page ``first``."""
     block = b"" if payload is None else _HTTP + payload.encode("utf-8")
     fields = {
         "WARC-Type": "revisit" if payload is None else "response",
         "WARC-Record-ID": f"<urn:page:{'' if id is None else id}>",
+        "WARC-Date": date,
+        "WARC-Profile": REVISIT_PROFILE if payload is None else None,
         "WARC-Target-URI": url and "".join(url.split()),
         "WARC-Refers-To": first and f"<urn:page:{first}>",
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -224,9 +236,10 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([_row(*r) for r in parse_records(data)], schema=kind)
 
     kind = pa.schema([(n, pa.string()) for n in ("id", "url", "record_type", "refers_to", "payload_digest")] + [("payload_bytes", pa.int64()), ("payload", pa.binary())])
-    ranges = packages.select("package").mapInArrow(find, "package string, at long, size long")
+    ranges = saved(packages.select("package").mapInArrow(find, "package string, at long, size long"), "record_ranges")
     columns = "id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
-    return ranges.repartition(F.col("package"), F.col("at")).mapInArrow(read, columns)
+    # The table of ranges is tiny, so the number of tasks comes from what they read.
+    return ranges.repartition(max(1, -(-ranges.count() // TASK_RANGES))).mapInArrow(read, columns)
 
 
 def _row(fields: dict[str, str], payload: bytes) -> dict:

@@ -122,6 +122,23 @@ def test_pages_come_back_from_their_archives(spark, tmp_path):
     assert archives.read_packages(empty).count() == 0
 
 
+def test_records_have_the_fields_that_the_standard_asks_for():
+    own = {"id": "2", "url": "http://a", "digest": "00", "bytes": 3, "date": "2025-01-02T03:04:05Z"}
+    response, revisit = (next(archives.parse_records(archives.record(**own, payload=p, first=f)))[0] for p, f in (("abc", None), (None, "1")))
+    for fields in (response, revisit):
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= fields.keys()
+    assert revisit["WARC-Profile"] == archives.REVISIT_PROFILE and "WARC-Profile" not in response
+
+
+def test_ranges_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "TASK_RANGES", 2)
+    pages = spark.range(60).selectExpr("id page_id", "'http://a' url", "repeat(string(id), 99) html").repartition(6)
+    archives.write_packages(pages, str(tmp_path / "out")).write.parquet(str(tmp_path / "packages"))
+    records = archives.read_packages(spark.read.parquet(str(tmp_path / "packages")))
+    assert records.rdd.getNumPartitions() == 3
+    assert records.count() == 60
+
+
 def test_directories_of_both_widths_are_read():
     for wide in (False, True):
         data = io.BytesIO()
