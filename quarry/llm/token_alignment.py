@@ -93,7 +93,7 @@ def aligned_slices(docs: DataFrame, first_file: str, second_file: str) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, number = _word_alignments(first.value, second.value), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in text_slices(batch, "text", most_bytes=4 << 20):
+            for part in text_slices(batch, "text", most_bytes=2 << 20):
                 counts, digests, records = words.align(part.column("text").to_pylist())
                 n = part.num_rows
                 whole = [pa.repeat(pa.scalar(number, pa.int64()), n), pa.array(np.arange(n, dtype=np.int32)), part.column("document")]
