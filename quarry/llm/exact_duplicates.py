@@ -10,31 +10,49 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import WHITESPACE, saved
 
+# Digests of one bucket, and the fewest buckets of an index.
+BUCKET_ROWS, LEAST_BUCKETS = 1_500_000, 64
+
 
 def text_digest(text: str) -> Column:
     """SHA-256 in lower-case hex of a text without its white space; null counts as empty."""
     return F.sha2(F.translate(F.coalesce(F.col(text), F.lit("")), WHITESPACE, "").cast("binary"), 256)
 
 
-def open_index(spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = 64) -> str:
+def open_index(spark: SparkSession, path: str, id_type: str = "bigint", rows: int = 0) -> str:
     """Name of the digest index stored at ``path``, created empty if there is none.
 
-    ``buckets`` holds for a new index.  About 128 MB of digests per bucket
-    (1.5 million rows) is a good size; it cannot be changed later.
+    A new index gets a bucket for every 1.5 million of the ``rows`` that it is
+    meant for (about 128 MB), and at least 64.  The number is kept beside the
+    index and holds for good, whoever opens it.
     """
     name = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (text_sha256 STRING, keep_id {id_type}) USING parquet "
-        f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{path}'"
+        f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {_stored_buckets(spark, path, rows)} BUCKETS LOCATION '{path}'"
     )
     return name
 
 
+def _stored_buckets(spark: SparkSession, path: str, rows: int) -> int:
+    """The bucket count kept beside the index at ``path``; a new index gets one for so many ``rows``."""
+    settings = f"{path.rstrip('/')}_settings"
+    try:
+        return spark.read.schema("buckets int").parquet(settings).first()["buckets"]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    buckets = max(LEAST_BUCKETS, -(-rows // BUCKET_ROWS))
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(settings)
+    return buckets
+
+
 def deduplicate(batch: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Mark which rows of ``batch`` stay, and add their digests to ``index``.
 

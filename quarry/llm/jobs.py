@@ -37,7 +37,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the row that stays for its text, from a digest index built in this run."""
     documents = corpus_table(spark, tables_dir, "documents")
-    index = exact.open_index(spark, fresh_dir(spark, "digest_index"), documents.schema["doc_id"].dataType.simpleString())
+    index = exact.open_index(spark, fresh_dir(spark, "digest_index"), documents.schema["doc_id"].dataType.simpleString(), documents.count())
     return exact.deduplicate(documents, index)
 
 

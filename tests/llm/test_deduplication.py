@@ -17,7 +17,7 @@ def docs(spark, *texts):
 
 
 def index(spark, tmp_path):
-    return exact_duplicates.open_index(spark, str(tmp_path / "index"), buckets=4)
+    return exact_duplicates.open_index(spark, str(tmp_path / "index"))
 
 
 def test_the_longest_then_first_of_equal_texts_stays(spark, tmp_path):
@@ -36,6 +36,21 @@ def test_later_batches_lose_to_earlier_ones_and_reruns_change_nothing(spark, tmp
     assert spark.table(stored).count() == 3
 
 
+def test_an_index_opened_anew_knows_all_its_texts_whatever_is_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "LEAST_BUCKETS", 3)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id BIGINT, text STRING")
+    name = exact_duplicates.open_index(spark, str(tmp_path / "index"), rows=7_000_000)
+    assert exact_duplicates._bucket_count(spark, name) == 5
+    assert exact_duplicates.deduplicate(docs, name).where("kept").count() == 200
+    # Another session knows the files only.
+    spark.sql(f"DROP TABLE {name}")
+    name = exact_duplicates.open_index(spark, str(tmp_path / "index"), rows=1)
+    assert exact_duplicates._bucket_count(spark, name) == 5
+    again = docs.selectExpr("doc_id + 1000 doc_id", "text")
+    assert exact_duplicates.deduplicate(again, name).where("kept").count() == 0
+    assert spark.table(name).count() == 200
+
+
 def test_repeated_rows_and_null_ids_leave_one_row_with_all_columns(spark, tmp_path):
     again = docs(spark, "same", "other").unionByName(docs(spark, "same")).unionByName(spark.createDataFrame([(None, "lost id", "", 0)], DOCS))
     left = exact_duplicates.drop_duplicates(again, index(spark, tmp_path))
