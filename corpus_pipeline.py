@@ -31,7 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each text."""
-    index = exact_duplicates.open_index(spark, fresh_dir(spark, "digest_index"), docs.schema["doc_id"].dataType.simpleString())
+    index = exact_duplicates.open_index(spark, fresh_dir(spark, "digest_index"), docs.schema["doc_id"].dataType.simpleString(), docs.count())
     return exact_duplicates.drop_duplicates(docs, index)
 
 
