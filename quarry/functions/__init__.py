@@ -19,7 +19,7 @@ from quarry.functions.periods import (
     quarter_to_label,
     year_of_quarter,
 )
-from quarry.functions.text import recode, replace_literals
+from quarry.functions.text import recode
 
 __all__ = [
     "clear_negative_zero",
@@ -38,5 +38,4 @@ __all__ = [
     "quarter_to_label",
     "year_of_quarter",
     "recode",
-    "replace_literals",
 ]

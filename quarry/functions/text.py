@@ -1,8 +1,8 @@
-"""Text recoding: whole-value dictionary lookups and literal replacements."""
+"""Text recoding: whole-value dictionary lookups."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +22,6 @@ def recode(c, mapping: Mapping[str, str]) -> Column:
     return F.coalesce(F.try_element_at(lit_map, as_col(c)), as_col(c))
 
 
-def replace_literals(c, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Apply literal (non-regex) substring replacements in order."""
-    out = as_col(c)
-    for old, new in pairs:
-        out = F.replace(out, F.lit(old), F.lit(new))
-    return out
-
-
 def recode_with_table(df: DataFrame, column: str, codes: DataFrame, out: str | None = None) -> DataFrame:
     """Recode ``column`` through a ``(code, label)`` table; unmatched values pass through.
 

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.growth import growth_by_era
-from quarry.plans import build, figures, refresh, releases
+from quarry.plans import build, cycles, figures, refresh, releases
 from quarry.plans import bulletin_plans as bplans
 from quarry.plans import dashboard as dash
 from quarry.plans import harmonize as harm
@@ -21,7 +21,7 @@ from quarry.plans import reports as rep
 from quarry.plans import sheet_plans as splans
 from quarry.plans import validate as val
 from quarry.plans.selection import Selection, parse_label
-from quarry.sources import bulletins, panel_csv, storage, workbooks
+from quarry.sources import bulletins, panel_csv, storage, workbook_files, workbooks
 from quarry.sources.sdmx import latest_vintage
 from quarry.sources.tables import read_table, table_path
 from quarry.streaming import sdmx_latest as sdmx_stream
@@ -129,6 +129,18 @@ def mark_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.mark_events(spark, _q(spark, tables_dir), EVENT_VIEW)
 
 
+def selection_with_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dash.selection_with_events(_q(spark, tables_dir), Selection())
+
+
+def comparison_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dash.comparison_members(_q(spark, tables_dir), COMPARE_FIRST, COMPARE_SECOND)
+
+
+def growth_by_cycle_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cycles.growth_by_cycle_phase(_q(spark, tables_dir))
+
+
 def panel_dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.panel_dimension_values(_q(spark, tables_dir))
 
@@ -206,6 +218,10 @@ def harmonize_sdmx_productivity(spark: SparkSession, tables_dir: str) -> DataFra
     return harm.harmonize_sdmx_productivity(_t(spark, tables_dir, "sdmx_coded_obs"), _t(spark, tables_dir, "code_lists"))
 
 
+def display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return harm.display_labels(_t(spark, tables_dir, "sdmx_coded_obs"), _t(spark, tables_dir, "code_lists"))
+
+
 def growth_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.growth_league_table(_t(spark, tables_dir, "sdmx_labelled_obs"), "2025-Q3")
 
@@ -243,6 +259,10 @@ def anchored_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bplans.anchored_trend(_t(spark, tables_dir, "bulletin_files"))
 
 
+def bulletin_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bplans.bulletin_measures(_t(spark, tables_dir, "bulletin_files"))
+
+
 def bulletin_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bplans.bulletin_revisions(_t(spark, tables_dir, "bulletin_files"))
 
@@ -255,6 +275,13 @@ def read_workbook_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.read_workbook_region(_t(spark, tables_dir, "sheet_cells"), "Table_23", 5, "A,C:W", 8)
 
 
+def ingest_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells of every landed workbook file, written as a table; damaged files are set aside in a table of their own."""
+    files = _t(spark, tables_dir, "workbook_files").select("file_id", "path", "content")
+    cells, _ = workbook_files.ingest_workbook_files(files, storage.fresh_dir(spark, "workbook_cells"))
+    return cells
+
+
 def match_sheet_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splans.match_sheet_headers(_t(spark, tables_dir, "sheet_cells"))
 

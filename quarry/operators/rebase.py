@@ -123,28 +123,3 @@ def rebase_to_period(
             F.try_divide(F.col(value_col) * F.lit(100.0), a)
         ),
     ).drop("_anchor")
-
-
-def rebase_columns(
-    df: DataFrame,
-    columns: Sequence[str],
-    base_year: int,
-    keys: Sequence[str],
-    time_col: str = "quarter",
-) -> DataFrame:
-    """Rebase each measure column of a wide table to its own base-year mean.
-
-    No guard: a series with no base rows, all-NULL base values or a zero mean
-    gives NULL.  Used by the harmonisers of bulletins and workbooks.
-    """
-    if not keys:
-        raise ValueError("rebase_columns needs at least one series key column")
-    in_base = base_year_filter(base_year, time_col, "Q")
-    stats = df.where(in_base).groupBy(*keys).agg(*[F.avg(c).alias(f"_m_{c}") for c in columns])
-    joined = _null_safe_join(df, stats, keys)
-    for c in columns:
-        m = F.col(f"_m_{c}")
-        joined = joined.withColumn(
-            c, F.when(m.isNull() | (m == 0), F.lit(None).cast("double")).otherwise(F.try_divide(F.col(c) * F.lit(100.0), m))
-        )
-    return joined.drop(*[f"_m_{c}" for c in columns])

@@ -14,11 +14,6 @@ def union_sources(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def members_union(a: DataFrame, b: DataFrame, col: str) -> DataFrame:
-    """Distinct non-NULL members found in either selection."""
-    return a.select(col).unionByName(b.select(col)).where(F.col(col).isNotNull()).distinct()
-
-
 def members_missing(present: DataFrame, wanted: DataFrame, col: str) -> DataFrame:
     """Distinct members of ``wanted`` that ``present`` lacks (exact, case-sensitive match)."""
     return wanted.select(col).distinct().join(present.select(col).distinct(), col, "left_anti")

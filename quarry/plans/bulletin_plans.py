@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.periods import period_of_quarter, quarter_to_label
+from quarry.functions.periods import period_of_quarter, period_to_label, period_to_quarter, quarter_to_label
 from quarry.operators.growth import growth_by_era
 from quarry.plans.selection import parse_label
 from quarry.sources.bulletins import FILE_COLUMNS, latest_release_files, parse_files, release_files, release_period
@@ -17,6 +17,20 @@ FLASH_FIGURES = (("oph", "Output Per Hour"), ("opw", "Output Per Worker"))
 METHOD_FIGURES = ("method_oph", "method_opw")
 # Measures of the output-per-hour bulletin by field: GVA, hours, output per hour.
 TREND_MEASURES = (("v1", "Gross Value Added"), ("v2", "Hours Worked"), ("v3", "Output Per Hour"))
+# Measures of all bulletins: the figure and field that each one stands in.
+MEASURES = {
+    "gva": ("oph", "v1"),
+    "hours": ("oph", "v2"),
+    "oph": ("oph", "v3"),
+    "oph_trend": ("oph", "v4"),
+    "workers": ("opw", "v2"),
+    "opw": ("opw", "v3"),
+    "opw_trend": ("opw", "v4"),
+    "lfs_oph": ("method_oph", "v1"),
+    "rti_oph": ("method_oph", "v2"),
+    "lfs_opw": ("method_opw", "v1"),
+    "rti_opw": ("method_opw", "v2"),
+}
 # Eras compared by the method bulletins: before and after COVID.
 METHOD_ERAS = (("pre-COVID", "2014 Q4", "2019 Q1"), ("post-COVID", "2021 Q2", "2025 Q3"))
 
@@ -93,7 +107,9 @@ def anchored_trend(
     A NULL or zero anchor value makes that measure NULL; a file without an
     anchor record fails the job.
     """
-    recs = parsed_by_area(latest_release_files(files, ["oph"]))
+    # The added line end gives an empty file one record, so that it is checked too.
+    latest = latest_release_files(files, ["oph"]).withColumn("content", F.concat("content", F.lit("\n")))
+    recs = parsed_by_area(latest)
     at_anchor = period_of_quarter("quarter") == F.lit(parse_label(anchor))
     # Checked over all records of a file, so that one without any data record fails too.
     anchors = F.count(F.when(at_anchor, F.lit(1))).over(Window.partitionBy("area", "file_id"))
@@ -112,6 +128,26 @@ def anchored_trend(
     return kept.select("area", quarter_to_label("quarter").alias("quarter_label"), "measure", "value")
 
 
+def bulletin_measures(files: DataFrame) -> DataFrame:
+    """Everything that the latest bulletins publish about an area, side by side per quarter.
+
+    Each figure is taken from its own latest release.  All figures are parsed in
+    one pass and meet in one aggregate per area and quarter; quarters that no
+    file has, between the first and the last, are there with NULLs.
+    """
+    order = F.struct(release_period(), F.col("landed_at"), F.col("file_id"))
+    latest = files.where(F.col("figure").isin(*{figure for figure, _ in MEASURES.values()})).groupBy("area", "figure").agg(F.max_by("file_id", order).alias("file_id"))
+    recs = parse_files(files.join(latest.select("file_id"), "file_id", "left_semi")).where("is_data")
+    means = [F.avg(F.when(F.col("figure") == figure, F.col(field))).alias(name) for name, (figure, field) in MEASURES.items()]
+    found = recs.groupBy("area", period_of_quarter("quarter").alias("found")).agg(*means)
+    # One row per quarter of an area; each also stands for the empty quarters after it.
+    following = F.lead("found").over(Window.partitionBy("area").orderBy("found"))
+    last = found.withColumn("last", F.coalesce(following - 1, F.col("found")))
+    filled = last.withColumn("period", F.explode(F.sequence("found", "last")))
+    values = [F.when(F.col("period") == F.col("found"), F.col(name)).alias(name) for name in MEASURES]
+    return filled.select("area", period_to_quarter("period").alias("quarter"), period_to_label("period").alias("quarter_label"), *values)
+
+
 def bulletin_revisions(files: DataFrame, figures: Sequence[str] = ("oph", "opw")) -> DataFrame:
     """How each release revised the headline measure of earlier quarters.
 

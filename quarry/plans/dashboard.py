@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.periods import period_of_quarter, period_to_label, quarter_to_label, year_of_quarter
+from quarry.functions.periods import period_of_quarter, period_to_label, period_to_quarter, quarter_to_label, year_of_quarter
 from quarry.operators.clean import filter_dimensions, filter_period_range
 from quarry.operators.growth import growth_in_range, growth_qoq, growth_yoy
 from quarry.operators.rank import order_pinned_first, with_position
@@ -190,6 +190,28 @@ def mark_events(spark: SparkSession, panel: DataFrame, sel: Selection, events: S
     return hit.select(period_to_label("period").alias("event_label"), (F.col("period") / 4.0).alias("quarter"))
 
 
+def selection_with_events(panel: DataFrame, sel: Selection, events: Sequence[str] = DEFAULT_EVENTS) -> DataFrame:
+    """The selection's rows with the latest marked event up to each one's quarter.
+
+    ``is_event`` marks rows of an event quarter and ``quarters_since`` counts from
+    ``last_event``, which may lie before the selection's range.  Both are NULL
+    before the first event.
+    """
+    marked = F.array(*[F.lit(p) for p in sorted({parse_label(e) for e in events})]).cast("array<int>")
+    rows = query_quarterly(panel, sel)
+    period = period_of_quarter("quarter")
+    last = F.array_max(F.filter(marked, lambda e: e <= period))
+    return rows.select(
+        *SELECTION_COLUMNS, F.array_contains(marked, period).alias("is_event"), period_to_quarter(last).alias("last_event"), (period - last).alias("quarters_since")
+    )
+
+
+def comparison_members(panel: DataFrame, first: Selection, second: Selection) -> DataFrame:
+    """Every country with a row in either selection, and which of the two have it: the legend of both charts."""
+    sides = [query_quarterly(panel, sel).select("country", F.lit(own).alias("first")) for sel, own in ((first, True), (second, False))]
+    return sides[0].unionByName(sides[1]).groupBy("country").agg(F.bool_or("first").alias("on_first"), F.bool_or(~F.col("first")).alias("on_second"))
+
+
 def panel_dimension_values(panel: DataFrame) -> DataFrame:
     """Distinct non-NULL quarters (as labels), countries, industries and variables."""
     pairs = F.array(
@@ -321,6 +343,8 @@ __all__ = [
     "facet_by_industry",
     "align_measures",
     "mark_events",
+    "selection_with_events",
+    "comparison_members",
     "panel_dimension_values",
     "panel_period_bounds",
     "country_menu_order",

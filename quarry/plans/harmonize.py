@@ -123,3 +123,18 @@ def build_annual_panel(labelled: DataFrame, code_lists: DataFrame, structure_id:
     dense = observed.unionByName(missing.select("year", "country", "value"))
     dense = recode_with_table(dense, "country", _codes(code_lists, "area_alias"))
     return dense.select("year", "country", "value", F.lit("GDP per hour worked").alias("variable"))
+
+
+def display_labels(observations: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Long and short label of every industry code in the GVA feed.
+
+    Names that the list of short names holds are shortened wherever they stand in
+    a label, longer ones first; codes and labels without an entry stay as they are.
+    """
+    lists = {name: code_lists.where(F.col("list_name") == name).select("code", "label") for name in ("nace", "industry_short")}
+    codes = observations.where("structure_id = 'NAMQ_10_A10' AND nace_r2 IS NOT NULL").select("nace_r2").distinct()
+    labelled = recode_with_table(codes, "nace_r2", lists["nace"], "label")
+    names = lists["industry_short"].groupBy("code").agg(F.min("label").alias("label"))
+    pairs = names.agg(F.array_sort(F.collect_list(F.struct((-F.length("code")).alias("order"), "code", "label")))).scalar()
+    short = F.aggregate("pairs", F.col("label"), lambda text, pair: F.replace(text, pair["code"], pair["label"]))
+    return labelled.withColumn("pairs", pairs).select("nace_r2", "label", short.alias("short_label"))

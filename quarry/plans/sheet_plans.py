@@ -269,7 +269,9 @@ def section_total_check(cells: DataFrame, sections: str = "ABCDEFGHIJKLMNOPQRST"
     heads = cells.where((F.col("sheet") == "Table_23") & (F.col("row_no") == 5)).groupBy("workbook_id").agg(
         F.collect_list(trim_space("text")).alias("headers")
     )
-    rows = _division_rows(cells).join(heads.withColumn("wanted", wanted), "workbook_id")
+    # A workbook without a header row lacks every section.
+    headers = F.coalesce("headers", F.array().cast("array<string>"))
+    rows = _division_rows(cells).join(heads, "workbook_id", "left").withColumn("headers", headers).withColumn("wanted", wanted)
     numbers = F.filter("cells", lambda c: c["number"].isNotNull())
     own = F.filter(numbers, lambda c: F.exists("wanted", lambda w: w["header"] == c["header"]))
     total = F.filter(F.array_sort(F.transform(numbers, lambda c: F.struct(c["col_no"], c["header"], c["number"]))), lambda c: c["header"] == TOTAL_HEADER)

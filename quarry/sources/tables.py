@@ -31,6 +31,8 @@ SCHEMAS = {
         "workbook_id BIGINT, file_name STRING, area STRING, sheet STRING, row_no INT, col_no INT, "
         "text STRING, number DOUBLE"
     ),
+    "workbook_landings": "workbook_id BIGINT, landed_at TIMESTAMP",
+    "workbook_files": "file_id BIGINT, path STRING, landed_at TIMESTAMP, content BINARY",
     "code_lists": "list_name STRING, code STRING, label STRING",
 }
 

@@ -2,10 +2,14 @@ import math
 import os
 from collections import Counter
 from datetime import timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH", "")])
+
 
 def data_dir(scale: str = "sf0.01") -> str:
     """Folder of one scale of the stored tables, under $TEST_DATA_DIR."""

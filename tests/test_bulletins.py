@@ -196,3 +196,33 @@ def test_bulletin_revisions_match_python(landed):
             expected.append((area, figure, release, f"{y} Q{int(round((quarter - y) * 4)) + 1}", v, prev_v, rev))
     actual = [tuple(r) for r in bulletin_plans.bulletin_revisions(df).collect()]
     assert_same_rows(actual, expected)
+
+
+def test_bulletin_measures_stand_side_by_side_for_every_quarter(spark):
+    for scale in ("sf0.01", "odd"):
+        table = read_table(spark, data_dir(scale), "bulletin_files")
+        files = [f.asDict() for f in table.collect()]
+        latest = {}
+        for f in files:
+            year, quarter = f["release"].split(" Q")
+            key = (int(year) * 4 + int(quarter), f["landed_at"], f["file_id"])
+            latest[f["area"], f["figure"]] = max(latest.get((f["area"], f["figure"]), (key, f)), (key, f), key=lambda x: x[0])
+        values = defaultdict(list)
+        quarters = defaultdict(set)
+        for _, area, figure, _, _, _, quarter, *fields in python_records([f for _, f in latest.values()]):
+            if figure in {figure for figure, _ in bulletin_plans.MEASURES.values()}:
+                quarters[area].add(int(quarter * 4))
+                for n, v in enumerate(fields, 1):
+                    values[area, int(quarter * 4), figure, f"v{n}"] += [] if v is None else [v]
+        mean = lambda x: sum(x) / len(x) if x else None
+        expected = [
+            (area, p / 4, f"{p // 4} Q{p % 4 + 1}", *[mean(values[area, p, *place]) for place in bulletin_plans.MEASURES.values()])
+            for area, own in quarters.items() for p in range(min(own), max(own) + 1)
+        ]
+        assert_same_rows([tuple(r) for r in bulletin_plans.bulletin_measures(table).collect()], expected)
+
+
+def test_a_bulletin_without_any_record_fails_the_anchored_trend(spark):
+    files = spark.createDataFrame([(1, "p", "UK", "oph", "2025 Q3", None, "")], "file_id BIGINT, path STRING, area STRING, figure STRING, release STRING, landed_at TIMESTAMP, content STRING")
+    with pytest.raises(Exception, match="without an anchor record: UK"):
+        bulletin_plans.anchored_trend(files).collect()

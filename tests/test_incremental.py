@@ -73,6 +73,38 @@ def test_refresh_rerun_and_restart(spark, tmp_path, monkeypatch):
     assert_same_rows(rows(refresh.refresh_quarterly_panel(spark, two, *full_args)), expected)
 
 
+def stored_parts(folder):
+    return {p.name for p in (folder / "rows").iterdir()}
+
+
+def test_refresh_notices_every_change_and_updates_only_its_countries(spark, tmp_path, monkeypatch):
+    t = tables(spark, "sf0.001")
+    names = ("quarterly_panel", "sdmx_coded_obs", "bulletin_files", "sheet_cells", "code_lists")
+    monkeypatch.setattr(refresh, "MOST_PARTS", 2)
+    table = tmp_path / "steps"
+    refresh.refresh_quarterly_panel(spark, str(table), *[t[n] for n in names])
+    german = F.col("country") == "Germany"
+    corrected = {"quarterly_panel": t["quarterly_panel"].withColumn("value", F.when(german, F.col("value") + 1).otherwise(F.col("value")))}
+    # A withdrawn country, a renamed one, a revised extract of equal length, and one workbook fewer.
+    others = {
+        "quarterly_panel": t["quarterly_panel"].where(~german),
+        "code_lists": t["code_lists"].withColumn("label", F.when(F.col("code") == "FR", "Frankreich").otherwise(F.col("label"))),
+        "sdmx_coded_obs": t["sdmx_coded_obs"].withColumn("obs_value", F.when(F.col("geo") == "IT", F.col("obs_value") * 2).otherwise(F.col("obs_value"))),
+        "sheet_cells": t["sheet_cells"].where("workbook_id > 0"),
+    }
+    for change, countries in ((corrected, 1), (others, None)):
+        before = stored_parts(table)
+        inputs = [(t | change)[n] for n in names]
+        got = rows(refresh.refresh_quarterly_panel(spark, str(table), *inputs))
+        assert_same_rows(got, rows(refresh.merge_by_key(inputs[0], build.build_quarterly_panel(*inputs[1:]))))
+        if countries:
+            (new,) = stored_parts(table) - before
+            assert spark.read.parquet(str(table / "rows" / new)).select("country").distinct().count() == countries
+    before = stored_parts(table)
+    refresh.refresh_quarterly_panel(spark, str(table), *inputs)
+    assert stored_parts(table) == before
+
+
 def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     obs = read_table(spark, data_dir("sf0.01"), "sdmx_coded_obs")
     landing = tmp_path / "landing"

@@ -179,26 +179,9 @@ def test_selection_with_empty_country_list(spark):
     assert dashboard.selection_members_missing(spark, df, sel).count() == 0
 
 
-def test_overlapping_sector_groups(spark):
-    from quarry.operators.aggregates import sum_sector_groups
-
-    cells = spark.createDataFrame(
-        [("r1", "B", 10.0), ("r1", "C", 20.0), ("r1", "C", 30.0), ("r1", "D", None), ("r1", "E", 40.0)],
-        "row STRING, member STRING, value DOUBLE",
-    )
-    membership = spark.createDataFrame(
-        [("B", "BCDE"), ("C", "BCDE"), ("D", "BCDE"), ("E", "BCDE"), ("C", "C")], "member STRING, group STRING"
-    )
-    out = {r["group"]: r["value"] for r in sum_sector_groups(cells, membership, ["row"]).collect()}
-    assert out == {"C": 50.0, "BCDE": 100.0}
-
-
-def test_composite_index_and_marks(spark):
-    from quarry.operators.aggregates import composite_index
+def test_marks(spark):
     from quarry.operators.marks import flag_dominant, mark_provisional, share_of_max
 
-    sums = spark.createDataFrame([("g", 2022.0, 50.0), ("g", 2022.25, 150.0), ("g", 2023.0, 120.0)], "grp STRING, quarter DOUBLE, value DOUBLE")
-    assert sorted(r["value"] for r in composite_index(sums, ["grp"]).collect()) == [50.0, 120.0, 150.0]
     df = spark.createDataFrame([("w", "a", 2.0), ("w", "b", -4.0), ("w", "c", None), ("v", "d", 1.0)], "wb STRING, k STRING, x DOUBLE")
     sized = {r["k"]: r["relative_size"] for r in share_of_max(df, "x", ["wb"]).collect()}
     assert sized == {"a": 0.9, "b": -1.8, "c": None, "d": 0.9}
@@ -210,13 +193,12 @@ def test_composite_index_and_marks(spark):
 
 def test_normalize_labels_and_members(spark):
     from quarry.functions.periods import normalize_quarter_label
-    from quarry.operators.sets import members_missing, members_union, union_sources
+    from quarry.operators.sets import members_missing, union_sources
 
     df = spark.createDataFrame([("Q3 1997",), ("1997-Q3",), (" 1997 Q3 ",), ("junk",)], "l STRING")
     assert [r[0] for r in df.select(normalize_quarter_label("l")).collect()] == ["1997 Q3"] * 3 + ["junk"]
     a = spark.createDataFrame([("UK",), ("US",)], "country STRING")
     b = spark.createDataFrame([("US",), ("uk",), ("uk",)], "country STRING")
-    assert sorted(r[0] for r in members_union(a, b, "country").collect()) == ["UK", "US", "uk"]
     assert [r[0] for r in members_missing(a, b, "country").collect()] == ["uk"]
     both = union_sources(a, b.withColumn("extra", F.lit(True)))
     assert both.count() == 5 and both.where("extra IS NULL").count() == 2

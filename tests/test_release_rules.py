@@ -114,6 +114,11 @@ def test_section_total_check(spark):
     assert rows(out) == [(8, "2022 Q1", 10.0, 20.0, 0.5, "I"), (9, "2022 Q2", 3.0, 0.0, None, "GHI")]
 
 
+def test_a_workbook_without_a_header_row_lacks_every_section(spark):
+    out = sheet_plans.section_total_check(cells(spark, "Table_23", {k: v for k, v in DIVISION.items() if k[0] > 5}), "GHI")
+    assert rows(out.drop("workbook_id", "area")) == [(8, "2022 Q1", None, None, None, "GHI"), (9, "2022 Q2", None, None, None, "GHI")]
+
+
 def test_sector_composites(spark):
     codes = spark.createDataFrame([("sic_group", "G", "GH"), ("sic_group", "H", "GH"), ("sic_group", "H", "H")], "list_name STRING, code STRING, label STRING")
     out = sheet_plans.sector_composites(cells(spark, "Table_23", DIVISION), codes).select("row_no", "composite", F.round("value", 4))

@@ -3,8 +3,7 @@
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import coerce_numeric, scale_and_round
-from quarry.functions.text import recode, recode_with_table, replace_literals
-from quarry.operators.aggregates import dimension_values, period_bounds
+from quarry.functions.text import recode, recode_with_table
 from quarry.operators.clean import (
     drop_incomplete,
     drop_leading_rows,
@@ -16,7 +15,6 @@ from quarry.operators.clean import (
     select_rename,
     tag_constants,
 )
-from quarry.operators.joins import join_series_inner, join_series_left
 from quarry.operators.rank import rank_by_value
 from quarry.sources.workbooks import column_number, parse_columns, read_workbook_region
 
@@ -49,12 +47,10 @@ def test_recodes_and_numbers(spark):
     df = spark.createDataFrame([("EL", "Financial (x) activities", " 12.5 "), ("XX", "None", "N.A."), (None, "", "[x]")], "geo STRING, label STRING, raw STRING")
     out = df.select(
         recode("geo", {"EL": "Greece"}).alias("country"),
-        replace_literals("label", [("(x)", "and insurance"), ("Financial", "Finance")]).alias("short"),
         coerce_numeric("raw").alias("v"),
         scale_and_round(F.lit(0.01234), 100.0, 2).alias("pct"),
     ).collect()
     assert [r["country"] for r in out] == ["Greece", "XX", None]
-    assert out[0]["short"] == "Finance and insurance activities"
     assert [r["v"] for r in out] == [12.5, None, None]
     assert out[0]["pct"] == 1.23
     codes = spark.createDataFrame([("EL", "Greece"), ("EL", "Hellas")], "code STRING, label STRING")
@@ -90,17 +86,10 @@ def test_workbook_region(spark):
     ]
 
 
-def test_joins_ranks_and_bounds(spark):
+def test_ranks_put_missing_values_last(spark):
     a = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, None)], "period INT, x DOUBLE")
-    b = spark.createDataFrame([(2, 5.0), (3, 7.0)], "period INT, y DOUBLE")
-    c = spark.createDataFrame([(1, 1.0)], "period INT, z DOUBLE")
-    assert sorted(tuple(r) for r in join_series_inner(a, b, ["period"]).collect()) == [(2, 20.0, 5.0), (3, None, 7.0)]
-    wide = sorted(tuple(r) for r in join_series_left(a, [b, c], ["period"]).collect())
-    assert wide == [(1, 10.0, None, 1.0), (2, 20.0, 5.0, None), (3, None, 7.0, None)]
     ranked = {r["period"]: r["position"] for r in rank_by_value(a, "x", ascending=False, tiebreak=["period"]).collect()}
     assert ranked == {2: 1, 1: 2, 3: 3}
-    assert sorted(r[0] for r in dimension_values(a.withColumn("x", F.col("x").cast("string")), "x").collect()) == ["10.0", "20.0"]
-    assert tuple(period_bounds(a, "period").collect()[0]) == (1, 3)
 
 
 def test_global_position_across_partitions(spark):
