@@ -11,6 +11,7 @@ TEXTS = Path(__file__).with_name("licence_texts")
 NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache-2.0"),
     "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
     "GPL-2.0": ("GNU General Public License, version 2", "GPL-2.0"),

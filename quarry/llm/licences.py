@@ -46,17 +46,18 @@ def template_similarity(notices: DataFrame, templates: Sequence[tuple[str, str]]
     """Best ``licence`` and its ``cosine`` for each distinct ``notice`` that shares a term with a template.
 
     Texts are sparse vectors of terms, weighted by frequency in the text and
-    rarity among all notices and templates.  On a tie the first identifier wins.
+    rarity among the templates, so that a notice's similarity depends on nothing
+    else in the scan.  On a tie the first identifier wins.
     """
     spark = notices.sparkSession
     known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "template int, licence string, text string")
     texts = notices.select(F.lit(None).cast("int").alias("template"), F.col("notice").alias("text")).distinct()
     both = texts.unionByName(known.select("template", "text")).select("template", F.xxhash64("text").alias("id"), F.explode(_terms("text")).alias("term"))
     counts = saved(both.groupBy("template", "id", "term").count(), "notice_terms")
-    total = counts.select("template", "id").distinct().count()
-    rarity = counts.groupBy("term").agg(F.log(1 + F.lit(total) / F.count("*")).alias("rarity"))
-    weight = (1 + F.log("count")) * F.col("rarity")
-    weighted = counts.join(rarity, "term").select("template", "id", "term", weight.alias("weight"))
+    using = counts.where("template is not null").groupBy("term").agg(F.count("*").alias("using"))
+    # A term that no template has is as rare as one of a single template.
+    rarity = F.log(1 + F.lit(len(templates)) / F.coalesce("using", F.lit(1)))
+    weighted = counts.join(using, "term", "left").select("template", "id", "term", ((1 + F.log("count")) * rarity).alias("weight"))
     size = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("size")
     mine = weighted.where("template is null").drop("template")
     theirs = weighted.where("template is not null").select("template", "term", F.col("weight").alias("other"))

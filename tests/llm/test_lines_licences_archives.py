@@ -2,12 +2,14 @@
 
 import hashlib
 import io
+import math
 import re
 import textwrap
 import zipfile
 from collections import Counter
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from quarry.llm import archives, licence_templates, licences, line_rules
 
@@ -105,6 +107,26 @@ the Free Software Foundation; either version 2 of the License, or\n(at your opti
     assert {r["path"]: r["licence"] for r in out} == {path: licence for path, (_, licence) in files.items()}
 
 
+def test_a_notice_s_similarity_is_that_of_plain_vectors_and_does_not_depend_on_others(spark):
+    known = licence_templates.templates()
+    words = lambda text: Counter(w for w in re.split("[^a-z0-9]+", text.lower()) if w)
+    using = Counter(w for _, text in known for w in words(text))
+    vector = lambda text: {w: (1 + math.log(n)) * math.log(1 + len(known) / (using[w] or 1)) for w, n in words(text).items()}
+    size = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    cosine = lambda a, b: sum(x * b.get(w, 0) for w, x in a.items()) / (size(a) * size(b))
+    # Holders and unrelated notices are made up for the test.
+    texts = ["Copyright 2020 Jo Example. " + (licence_templates.TEXTS / "ISC.txt").read_text(), "# Licensed under the Apache License, Version 2.0", "permission to enter"]
+    others = [f"permission number {i} of garden {i * 7}" for i in range(300)]
+    for scan in (texts, texts + others):
+        found = licences.template_similarity(spark.createDataFrame([(t,) for t in scan], "notice string"), known)
+        ids = spark.createDataFrame([(t,) for t in texts], "text string").select("text", F.xxhash64("text").alias("id"))
+        rows = {r["text"]: r for r in ids.join(found, "id").collect()}
+        for text in texts:
+            best = max(cosine(vector(text), vector(other)) for _, other in known)
+            assert math.isclose(rows[text]["cosine"], best, abs_tol=2e-6)
+        assert [rows[t]["licence"] for t in texts[:2]] == ["ISC", "Apache-2.0"]
+
+
 def test_pages_come_back_from_their_archives(spark, tmp_path):
     long, odd = "<p>é</p>" * 50, "line\r\n\r\nline" * 20
     pages = [(1, "http://a", "short"), (2, None, "short"), (3, "http://c d", long), (4, "", long), (5, "http://e", None), (6, "http://f", odd), (7, "http://g", "x" * 3_000_000)]
