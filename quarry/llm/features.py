@@ -72,6 +72,15 @@ def word_grams(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found)
 
 
+def hashed_words(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, feature)`` of every word, A-Z in lower case and without punctuation."""
+    data, starts = text_bytes(texts)
+    word = _WORD[data]
+    inside = np.flatnonzero(word)
+    first = np.diff(inside, prepend=-2) > 1
+    return np.searchsorted(starts, inside[first], side="right") - 1, spread(_run_hashes(word[inside], first), bits)
+
+
 def token_shapes(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """``(text, feature)`` of the shape of every token, pair of shapes, and repetition of the token before.
 

@@ -1,6 +1,6 @@
 """Quality scores by a vote of the nearest labelled texts in a latent-semantic space.
 
-Texts are counted as token shapes and shape pairs, weighted by rarity, and
+Texts are counted as words, token shapes and shape pairs, weighted by rarity, and
 projected on the main directions of a labelled sample.  Every text is compared
 with every labelled one, block by block, and its nearest neighbours vote with
 the cosine of the angle between them.
@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.features import labelled_sample, scored, token_shapes
+from quarry.llm.features import hashed_words, labelled_sample, scored, token_shapes
 
+# Words and shapes are hashed to two to the power of this each.
 BITS = 12
+FEATURES = 2 << BITS
 DIRECTIONS = 48
 NEIGHBOURS = 15
 # The labelled sample: at most so many texts of at most so many characters.
@@ -44,20 +46,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
-                own = [row.astype("<f2").tobytes() for row in shape_counts(part.column("text"))]
+                own = [row.astype("<f2").tobytes() for row in damped_counts(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(own, pa.binary()), part.column("label")], names=["id", "counts", "label"])
 
     kind = sample.schema["id"].dataType.simpleString()
     rows = sample.mapInArrow(counts, f"id {kind}, counts binary, label int").orderBy(F.xxhash64("id"), "id", "label").collect()
-    table = np.frombuffer(b"".join(r["counts"] for r in rows), dtype="<f2").reshape(-1, 1 << BITS).astype(np.float32)
+    table = np.frombuffer(b"".join(r["counts"] for r in rows), dtype="<f2").reshape(-1, FEATURES).astype(np.float32)
     return fit_space(table, np.array([r["label"] for r in rows], dtype=np.float32))
 
 
-def shape_counts(texts: pa.Array) -> np.ndarray:
-    """Damped counts of every feature in each text."""
-    owner, found = token_shapes(texts, BITS)
-    table = np.bincount((owner << BITS) | found, minlength=len(texts) << BITS)
-    return np.log1p(table.reshape(len(texts), 1 << BITS)).astype(np.float32)
+def damped_counts(texts: pa.Array) -> np.ndarray:
+    """The logarithm of the count of every feature in each text: first its words, then its shapes."""
+    kinds = [np.bincount((owner << BITS) | found, minlength=len(texts) << BITS) for owner, found in (kind(texts, BITS) for kind in (hashed_words, token_shapes))]
+    return np.log1p(np.hstack([counts.reshape(len(texts), 1 << BITS) for counts in kinds])).astype(np.float32)
 
 
 def fit_space(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
@@ -91,7 +92,7 @@ def quality_scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
     scores = np.zeros(len(texts))
     near = min(NEIGHBOURS, len(model.labels))
     for at in range(0, len(texts) if near else 0, BLOCK):
-        vectors = unit(shape_counts(texts.slice(at, BLOCK)) @ model.project)
+        vectors = unit(damped_counts(texts.slice(at, BLOCK)) @ model.project)
         cosines = vectors @ model.vectors.T
         best = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
         votes = np.maximum(np.take_along_axis(cosines, best, axis=1), 0)

@@ -3,6 +3,8 @@
 import os
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import jobs, language_id, quality, toxicity
@@ -59,6 +61,22 @@ def test_odd_texts_and_no_labels(spark):
             assert len(scores) == len(ODD) and all(0 <= r["score"] <= 1 for r in scores)
 
 
+def test_votes_equal_a_plain_comparison_with_every_labelled_text():
+    rng = np.random.default_rng(6)
+    good, poor = ["river", "stone", "cloud", "field"], ["cheap", "offer", "click", "prize"]
+    texts = [" ".join(rng.choice(own, 12)) + "." for own in (good, poor) for _ in range(30)]
+    labels = np.repeat([1.0, 0.0], 30).astype(np.float32)
+    model = quality.fit_space(quality.damped_counts(pa.array(texts)), labels)
+    new = ["river stone cloud field river.", "cheap offer click prize cheap.", "river offer."]
+    scores = quality.quality_scores(model, pa.array(new))
+    for text, score in zip(new, scores):
+        vector = quality.damped_counts(pa.array([text]))[0] @ model.project
+        votes = sorted(((float(vector @ v) / float(np.linalg.norm(vector)), float(label)) for v, label in zip(model.vectors, labels)), reverse=True)[: quality.NEIGHBOURS]
+        assert abs(score - sum(c * label for c, label in votes) / sum(c for c, _ in votes)) < 1e-4
+    # The two differ in their words only.
+    assert scores[0] > 0.9 and scores[1] < 0.1
+
+
 def test_the_automaton_holds_exactly_the_substrings():
     text = [1, 2, 2, 1, 2, 3, 1]
     table = language_id.suffix_automaton(text, 4)
