@@ -320,21 +320,13 @@ SELECTION_CSV_SCHEMA = (
 
 
 def write_panel_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    annual = _a(spark, tables_dir)
-    path = storage.fresh_dir(spark, "write_panel_csv")
-    panel_csv.write_panel_csv(annual, path, panel_csv.ANNUAL_HEADER)
-    back = panel_csv.read_panel_csv(spark, path, panel_csv.ANNUAL_CSV_SCHEMA, multiline=True)
-    panel_csv.assert_same_multiset(back, annual, "annual panel CSV")
-    return back
+    folder = storage.fresh_dir(spark, "write_panel_csv")
+    return panel_csv.export_panel_csv(_a(spark, tables_dir), folder, panel_csv.ANNUAL_CSV_SCHEMA, panel_csv.ANNUAL_HEADER)
 
 
 def export_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = dash.query_quarterly(_q(spark, tables_dir), EXPORT)
-    path = storage.fresh_dir(spark, "export_selection")
-    panel_csv.write_panel_csv(rows, path)
-    back = panel_csv.read_panel_csv(spark, path, SELECTION_CSV_SCHEMA, multiline=True)
-    panel_csv.assert_same_multiset(back, rows, "exported selection")
-    return back
+    return panel_csv.export_panel_csv(rows, storage.fresh_dir(spark, "export_selection"), SELECTION_CSV_SCHEMA)
 
 
 def build_annual_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,8 +435,4 @@ def compare_annual_selections(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def export_annual_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = dash.query_annual(_a(spark, tables_dir), *ANNUAL_FIRST)
-    path = storage.fresh_dir(spark, "export_annual_selection")
-    panel_csv.write_panel_csv(rows, path)
-    back = panel_csv.read_panel_csv(spark, path, panel_csv.ANNUAL_CSV_SCHEMA, multiline=True)
-    panel_csv.assert_same_multiset(back, rows, "exported annual selection")
-    return back
+    return panel_csv.export_panel_csv(rows, storage.fresh_dir(spark, "export_annual_selection"), panel_csv.ANNUAL_CSV_SCHEMA)

@@ -8,9 +8,9 @@ schema.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 QUARTERLY_CSV_SCHEMA = "quarter DOUBLE, country STRING, industry STRING, value DOUBLE, variable STRING"
@@ -57,8 +57,24 @@ def read_panel_csv(
     return reader.option("mode", "FAILFAST").schema(schema).csv(path)
 
 
-def assert_same_multiset(left: DataFrame, right: DataFrame, what: str) -> None:
-    """Fail unless both DataFrames hold the same rows the same number of times (values compared exactly)."""
-    sides = left.withColumn("_n", F.lit(1)).unionByName(right.withColumn("_n", F.lit(-1)))
-    if not sides.groupBy(*left.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty():
-        raise AssertionError(f"{what}: read-back rows differ from the rows written")
+def export_panel_csv(df: DataFrame, path: str, schema: str, header: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``df`` as ``write_panel_csv`` does and return the rows read back, after checking that they are the same.
+
+    The rows are counted and summed up while they are written, so ``df`` is
+    worked out once.
+    """
+    written = Observation()
+    write_panel_csv(df.observe(written, *_sums(df.columns)), path, header)
+    back = read_panel_csv(df.sparkSession, path, schema, multiline=True)
+    check_rows(back, written.get, path)
+    return back
+
+
+def check_rows(rows: DataFrame, written: Mapping[str, object], what: str) -> None:
+    """Fail unless ``rows`` have the count and the order-free checksum that were ``written``."""
+    if rows.agg(*_sums(rows.columns)).first().asDict() != dict(written):
+        raise AssertionError(f"{what}: the rows read back differ from the rows written")
+
+
+def _sums(columns: Sequence[str]) -> list[Column]:
+    return [F.count("*").alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("checksum")]

@@ -73,11 +73,13 @@ def test_an_impossible_quarter_fails_the_build(spark):
 
 def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
     panel = spark.createDataFrame([(2020, "", 1.0, " a "), (2021, None, None, 'b,"\nc')], panel_csv.ANNUAL_CSV_SCHEMA)
-    panel_csv.write_panel_csv(panel, str(tmp_path / "out"))
-    back = panel_csv.read_panel_csv(spark, str(tmp_path / "out"), panel_csv.ANNUAL_CSV_SCHEMA, multiline=True)
-    panel_csv.assert_same_multiset(back, panel, "panel")
-    with pytest.raises(AssertionError):
-        panel_csv.assert_same_multiset(back.unionByName(back), panel, "panel")
+    back = panel_csv.export_panel_csv(panel, str(tmp_path / "out"), panel_csv.ANNUAL_CSV_SCHEMA)
+    assert sorted(back.collect(), key=str) == sorted(panel.collect(), key=str)
+    written = back.agg(*panel_csv._sums(back.columns)).first().asDict()
+    panel_csv.check_rows(panel.orderBy("year"), written, "panel")
+    for other in (back.unionByName(back), back.withColumn("value", F.lit(2.0)), back.limit(0)):
+        with pytest.raises(AssertionError):
+            panel_csv.check_rows(other, written, "panel")
 
 
 def test_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
@@ -161,7 +163,7 @@ def test_refreshing_in_steps_equals_refreshing_once(spark, tmp_path):
     for parts in steps:
         stepped = refresh.refresh_quarterly_panel(spark, str(tmp_path / "steps"), seed, *parts, sheet, codes)
     once = refresh.refresh_quarterly_panel(spark, str(tmp_path / "once"), seed, *steps[-1], sheet, codes)
-    panel_csv.assert_same_multiset(stepped, once, "panel")
+    assert sorted(map(str, stepped.collect())) == sorted(map(str, once.collect()))
 
 
 @pytest.mark.parametrize("job", ["harmonize_division_gva", "harmonize_sector_sheet", "contribution_table", "decomposition_table", "sector_composites"])
