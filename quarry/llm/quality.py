@@ -51,7 +51,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     kind = sample.schema["id"].dataType.simpleString()
     rows = sample.mapInArrow(counts, f"id {kind}, counts binary, label int").orderBy(F.xxhash64("id"), "id", "label").collect()
-    table = np.frombuffer(b"".join(r["counts"] for r in rows), dtype="<f2").reshape(-1, FEATURES).astype(np.float32)
+    table = np.empty((len(rows), FEATURES), dtype=np.float32)
+    for n, r in enumerate(rows):
+        table[n] = np.frombuffer(r["counts"], dtype="<f2")
     return fit_space(table, np.array([r["label"] for r in rows], dtype=np.float32))
 
 
@@ -64,7 +66,8 @@ def damped_counts(texts: pa.Array) -> np.ndarray:
 def fit_space(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
     """Latent directions by a randomised singular value decomposition with a fixed seed."""
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = unit(counts * rarity)
+    weighted = counts * rarity
+    weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
     size = min(DIRECTIONS + 10, *weighted.shape) if len(weighted) else 0
     basis = np.random.default_rng(11).standard_normal((weighted.shape[1], size)).astype(np.float32)
     for _ in range(4):
