@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.growth import growth_by_era
-from quarry.plans import build, cycles, figures, refresh, releases
+from quarry.plans import build, cycles, figures, monitoring, nowcast, refresh, releases, revisions
 from quarry.plans import bulletin_plans as bplans
 from quarry.plans import dashboard as dash
 from quarry.plans import harmonize as harm
@@ -24,6 +24,7 @@ from quarry.plans.selection import Selection, parse_label
 from quarry.sources import bulletins, panel_csv, storage, workbook_files, workbooks
 from quarry.sources.sdmx import latest_vintage
 from quarry.sources.tables import read_table, table_path
+from quarry.streaming import observation_history as history
 from quarry.streaming import sdmx_latest as sdmx_stream
 
 # Named eras compared in releases: before COVID (2014 Q4 - 2019 Q1) and after (2021 Q2 - 2025 Q3).
@@ -379,6 +380,18 @@ def stream_sdmx_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sdmx_stream.read_latest_table(spark, f"{folder}/table")
 
 
+def observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = _stored_table(spark, tables_dir, "sdmx_history")
+    history.start_vintage_stream(spark, table_path(tables_dir, "sdmx_coded_obs"), f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
+    return history.publish_history(spark, f"{folder}/table")
+
+
+def panel_release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored panel against a build from everything landed, before that build replaces it."""
+    sources = ("sdmx_coded_obs", "bulletin_files", "sheet_cells", "code_lists")
+    return revisions.panel_release_diff(_q(spark, tables_dir), build.build_quarterly_panel(*[_t(spark, tables_dir, name) for name in sources]))
+
+
 def build_release_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return releases.build_release_tables(
         spark,
@@ -436,3 +449,27 @@ def compare_annual_selections(spark: SparkSession, tables_dir: str) -> DataFrame
 def export_annual_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = dash.query_annual(_a(spark, tables_dir), *ANNUAL_FIRST)
     return panel_csv.export_panel_csv(rows, storage.fresh_dir(spark, "export_annual_selection"), panel_csv.ANNUAL_CSV_SCHEMA)
+
+
+# --- Checks and estimates around a release ---------------------------------------------
+
+
+def industry_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return figures.industry_contributions(_t(spark, tables_dir, "sdmx_coded_obs"))
+
+
+def growth_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.growth_reliability(_t(spark, tables_dir, "sdmx_coded_obs"))
+
+
+def nowcast_latest_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nowcast.nowcast_latest_quarter(_q(spark, tables_dir))
+
+
+def unusual_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.unusual_jumps(_q(spark, tables_dir))
+
+
+def landing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sources = ("sdmx_coded_obs", "bulletin_files", "sheet_cells", "workbook_landings")
+    return monitoring.landing_log(*[_t(spark, tables_dir, name) for name in sources])

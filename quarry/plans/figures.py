@@ -168,3 +168,36 @@ def trend_gap(panel: DataFrame, start: str = "2009 Q1", end: str = "2019 Q4") ->
         "trend",
         F.try_divide(100 * F.col("v"), F.col("trend")).alias("percent_of_trend"),
     )
+
+
+def industry_contributions(coded: DataFrame) -> DataFrame:
+    """Percentage points that each industry adds to the yearly growth of gross value added, per country.
+
+    Growth comes from volumes, and an industry's weight from its share in
+    current prices a year before.  Manufacturing is part of industry as a whole,
+    and both have rows.  Industries without growth or share are left out.
+    """
+    kept = coded.where("structure_id = 'NAMQ_10_A10' and freq = 'Q' and na_item = 'B1G' and s_adj = 'SCA' and nace_r2 is not null")
+    latest = lambda unit: F.max_by("obs_value", F.when(F.col("unit") == unit, F.col("last_update")))
+    values = (
+        kept.where(F.col("unit").isin("CLV_I20", "CP_MEUR"))
+        .groupBy("geo", "nace_r2", label_to_period("time_period").alias("period"))
+        .agg(latest("CLV_I20").alias("v"), latest("CP_MEUR").alias("p"))
+        .where("period is not null")
+    )
+    # All windows share one shuffle by country, which holds a row per industry and quarter.
+    own = Window.partitionBy("geo", "nace_r2").orderBy("period").rangeBetween(-4, -4)
+    country = Window.partitionBy("geo").orderBy("period")
+    total = lambda column, back: F.max(F.when(F.col("nace_r2") == "TOTAL", F.col(column))).over(country.rangeBetween(-back, -back))
+    growth = lambda new, old: (F.try_divide(new, old) - 1) * 100
+    rows = values.repartition("geo").select(
+        "geo",
+        "nace_r2",
+        period_to_quarter("period").alias("quarter"),
+        growth(F.col("v"), F.first("v").over(own)).alias("growth"),
+        F.try_divide(F.first("p").over(own), total("p", 4)).alias("share"),
+        growth(total("v", 0), total("v", 4)).alias("total_growth"),
+    )
+    return rows.where("nace_r2 <> 'TOTAL' and growth is not null and share is not null").select(
+        "geo", "nace_r2", "quarter", "growth", "share", (F.col("share") * F.col("growth")).alias("contribution"), "total_growth"
+    )

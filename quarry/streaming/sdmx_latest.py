@@ -26,15 +26,8 @@ from quarry.sources.sdmx import latest_vintage
 from quarry.sources.tables import SCHEMAS
 
 
-def start_latest_vintage_stream(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream from landed parquet extracts at ``source`` into ``table``."""
+def observation_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed parquet extracts at ``source`` as a stream of observations; a NaN value is NULL."""
     reader = spark.readStream.schema(SCHEMAS["sdmx_coded_obs"])
     folder, name = source.rstrip("/").rsplit("/", 1)
     if name.endswith(".parquet") and not any(ch in name for ch in "*?[{"):
@@ -44,7 +37,19 @@ def start_latest_vintage_stream(
         source = f"{folder}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source).withColumn("obs_value", F.when(F.isnan("obs_value"), None).otherwise(F.col("obs_value")))
+    return reader.parquet(source).withColumn("obs_value", F.when(F.isnan("obs_value"), None).otherwise(F.col("obs_value")))
+
+
+def start_latest_vintage_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the stream from landed parquet extracts at ``source`` into ``table``."""
+    stream = observation_stream(spark, source, max_files_per_trigger)
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
         latest_vintage(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{table}/updates")

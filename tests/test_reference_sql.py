@@ -9,7 +9,7 @@ from quarry import jobs
 from quarry.plans.reference_sql import reference_sql
 from tests.conftest import assert_same_rows, data_dir
 
-TABLES = ["quarterly_panel", "annual_panel", "sdmx_coded_obs", "sdmx_labelled_obs", "bulletin_files", "sheet_cells", "code_lists"]
+TABLES = ["quarterly_panel", "annual_panel", "sdmx_coded_obs", "sdmx_labelled_obs", "bulletin_files", "sheet_cells", "workbook_landings", "code_lists"]
 
 
 def duck_rows(sql: str, tables_dir: str):
