@@ -17,8 +17,13 @@ LICENCE_TEXT_FILE = r"(?i)(^|/)(licen[cs]es?|copying|unlicense)([-_][^/.]*)?(\.(
 # Parts of other files that may be a notice: a template cannot match without one of these words.
 NOTICE_LINE = r"(?i)licen[cs]|copyright|permission|redistribut|spdx|\bmpl\b"
 LEAST_COSINE = 0.6
-# A tag that names the licence by its identifier, without "-only", "-or-later" or "+".
-DECLARED = r"(?i)SPDX-License-Identifier:[ \t(]*([a-z0-9]+(?:[-.](?!only\b|or-later\b)[a-z0-9]+)*)"
+# A tag that names the licence by its identifier or an expression of several.  It must start its line or
+# comment: a sentence about such tags declares nothing.
+IDENTIFIER = r"\(*[a-z0-9]+(?:[-.][a-z0-9]+)*\+?\)*"
+DECLARED = rf"(?im)^(?:[^a-z0-9\n]*|[ \t]*(?:dnl|rem)[ \t]+)SPDX-License-Identifier:[ \t]*({IDENTIFIER}(?:[ \t]+(?-i:AND|OR|WITH)[ \t]+{IDENTIFIER})*)"
+# Endings that say which versions of a licence hold, and brackets around a whole expression.
+VERSIONS = r"(?i)(?:-only|-or-later|\+)(?=[\s)]|$)"
+OUTER = r"^\(([^()]*)\)$"
 # The start of a comment line, and lines with nothing but such marks.
 COMMENT = r"[ \t]*(?:#|//|/\*|\*|--|;|%|!|dnl\b|rem\b)"
 BLANK_LINES = r"\n[\s#*/;%!-]*\n"
@@ -32,6 +37,11 @@ def _directory(path: str) -> Column:
     return F.regexp_replace(F.col(path), r"/?[^/]*$", "")
 
 
+def _spelled(part: Column, names: Column) -> Column:
+    name = F.regexp_replace(part, "[()]", "")
+    return F.replace(part, name, F.coalesce(names[F.lower(name)], name))
+
+
 def _headers(text: Column) -> Column:
     """Parts of a file that may hold a notice wrapped over lines: runs of comment lines, block comments and paragraphs."""
     # Each piece is one line and the comment lines after it; the first line goes unless it is a comment too.
@@ -81,7 +91,8 @@ def file_licences(
 ) -> DataFrame:
     """The licence of every file and where it was found.
 
-    An SPDX tag names a file's licence, whether a template has it or not.
+    An SPDX tag at the start of a line or comment names a file's licence, whether
+    a template has it or not; an expression of several licences stays whole.
     Otherwise lines, comments and paragraphs that may be a notice are compared,
     and licence files as a whole too; the most similar template counts from a
     cosine of ``least`` on.  A file without a notice takes the licence of the
@@ -97,7 +108,10 @@ def file_licences(
     text = F.col(text_col)
     known = templates or standard_templates()
     names = F.create_map(*(F.lit(value) for name in sorted({name for name, _ in known}) for value in (name.lower(), name)))
-    tag = F.nullif(F.regexp_extract(text, DECLARED, 1), F.lit(""))
+    tag = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, DECLARED, 1), VERSIONS, ""), OUTER, "$1")
+    # Identifiers are spelled as the templates spell them.
+    spelled = F.transform(F.split(tag, "[ \t]+"), lambda part: _spelled(part, names))
+    tag = F.nullif(F.array_join(spelled, " "), F.lit(""))
     parts = F.filter(F.concat(F.split(text, "\n"), _headers(text)), lambda part: part.rlike(NOTICE_LINE))
     notices = F.when(whole, F.concat(F.array(text), parts)).when(text.rlike(NOTICE_LINE), parts)
     holds = whole & F.col(path_col).rlike(LICENCE_TEXT_FILE) & text.rlike(r"\S")
@@ -107,7 +121,7 @@ def file_licences(
             F.col(path_col).alias("path"),
             whole.alias("whole"),
             holds.alias("holds"),
-            F.coalesce(names[F.lower(tag)], tag).alias("declared"),
+            tag.alias("declared"),
             F.when(tag.isNull(), F.array_distinct(notices)).alias("notices"),
         ),
         "file_notices",

@@ -96,7 +96,7 @@ the Free Software Foundation; either version 2 of the License, or\n(at your opti
         "gpl.sql": ("select 1;\n-- " + gnu.replace("\n", "\n-- "), "GPL-2.0"),
         "gpl.txt": ("A tool.\n\n" + gnu + "\n\nUse it with care.", "GPL-2.0"),
         "tag.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
-        "tag.h": ("/* SPDX-License-Identifier: (gpl-2.0-or-later OR MIT) */", "GPL-2.0"),
+        "tag.h": ("/* SPDX-License-Identifier: (gpl-2.0-or-later OR MIT) */", "GPL-2.0 OR MIT"),
         "tag.sh": ("#!/bin/sh\n# SPDX-License-Identifier: BSD-4-Clause", "BSD-4-Clause"),
         "own/LICENSE": (unlisted, None),
         "own/deep/x.c": ("int x;", None),
@@ -107,6 +107,18 @@ the Free Software Foundation; either version 2 of the License, or\n(at your opti
     assert {r["path"]: r["licence"] for r in out} == {path: licence for path, (_, licence) in files.items()}
 
 
+def test_tags_keep_whole_expressions_and_count_only_as_notices(spark):
+    files = {
+        "a.c": ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", "MIT OR Apache-2.0"),
+        "b.c": ("/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) */", "GPL-2.0 WITH Classpath-exception-2.0"),
+        "c.m4": ("dnl SPDX-License-Identifier: (MIT AND ISC) OR Zlib", "(MIT AND ISC) OR Zlib"),
+        "d.py": ("#!/bin/python\n# SPDX-License-Identifier: gpl-3.0-only or later texts", "GPL-3.0"),
+        "docs/README.md": ("Add `SPDX-License-Identifier: GPL-3.0-only` to the first line of a file.", None),
+    }
+    out = licences.file_licences(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path STRING, text STRING")).collect()
+    assert {r["path"]: r["licence"] for r in out} == {path: licence for path, (_, licence) in files.items()}
+
+
 def test_a_notice_s_similarity_is_that_of_plain_vectors_and_does_not_depend_on_others(spark):
     known = licence_templates.templates()
     words = lambda text: Counter(w for w in re.split("[^a-z0-9]+", text.lower()) if w)
