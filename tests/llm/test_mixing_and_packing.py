@@ -16,21 +16,51 @@ def test_every_source_stays_within_a_block_of_its_share(spark):
     sizes = {"a": 600, "b": 300, "c": 100}
     docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id BIGINT, source STRING")
     weights = spark.createDataFrame([(s, float(n)) for s, n in sizes.items()], "source STRING, weight DOUBLE")
-    out = mixture.mix_sources(docs, weights, block=2).collect()
-    order = [s for _, s in sorted({(r["mix_slot"], r["source"]) for r in out})]
-    assert len(out) == 1000 and len(order) == 500
+    out = mixture.mix_sources(docs, weights, block=4).collect()
+    order = [r["source"] for r in sorted(out, key=lambda r: (r["mix_slot"], r["mix_place"]))]
+    assert len(order) == 1000 and len({r["mix_slot"] for r in out}) == 500
     served = Counter()
-    for slot, source in enumerate(order, 1):
+    for place, source in enumerate(order, 1):
         served[source] += 1
-        assert all(abs(served[s] - slot * n / 1000) < 1 for s, n in sizes.items())
+        assert all(abs(served[s] - place * n / 1000) < 4 for s, n in sizes.items())
 
 
-def test_shares_hold_over_long_schedules_with_odd_weights():
+def test_shares_hold_over_long_schedules_with_odd_weights(spark):
     for weights in ([1 / 3, 1 / 7, 11 / 21], [20.0] + [2.0] * 20, [1.0, 2**0.5, 3**0.5, 0.0004]):
         share = np.array(weights) / sum(weights)
-        served = mixture.schedule([int(50_000 * w) + 2 for w in share], weights)[:50_000]
+        sizes = [(str(i), int(30_000 * w) + 2) for i, w in enumerate(share)]
+        given = spark.createDataFrame([(str(i), w) for i, w in enumerate(weights)], "source STRING, weight DOUBLE")
+        rows = mixture.run_slots(spark.createDataFrame(sizes, "_source STRING, runs BIGINT"), given).orderBy("mix_slot").collect()
+        assert [r["mix_slot"] for r in rows] == list(range(sum(n for _, n in sizes)))
+        turns = Counter()
+        for r in rows:
+            assert r["_run"] == turns[r["_source"]]
+            turns[r["_source"]] += 1
+        served = np.array([int(r["_source"]) for r in rows[:30_000]])
         counts = np.cumsum(served[:, None] == np.arange(len(weights)), axis=0)
-        assert np.abs(counts - np.arange(1, 50_001)[:, None] * share).max() < 1.001
+        # Two runs are one block.
+        assert np.abs(counts - np.arange(1, 30_001)[:, None] * share).max() < 2
+
+
+def test_stretches_keep_exact_shares_and_a_bounded_number():
+    rng = random.Random(5)
+    for _ in range(60):
+        weights = [rng.choice((1.0, 1e-3, 1e-6)) * rng.uniform(0.1, 9) for _ in range(rng.randint(1, 30))]
+        runs = [rng.choice((1, 50, 4000, 3_000_000)) + rng.randint(0, 99) for _ in weights]
+        done, slot, end = np.zeros(len(runs), int), 0, 0
+        found = list(mixture.stretches(runs, weights))
+        assert len(found) <= mixture.MOST_STRETCHES + 2 * len(runs)
+        for first, sources, starts, quotas in found:
+            assert first == slot and (starts == done[sources]).all() and (quotas > 0).all()
+            if slot == end:
+                # Shares hold until the first source's last run is due, and then count anew without it.
+                since, base, active = slot, done.copy(), np.flatnonzero(done < runs)
+                share = np.array(weights)[active] / np.array(weights)[active].sum()
+                end += int(np.ceil(((np.array(runs) - done)[active] / share).min() - 1e-6))
+            done[sources] += quotas
+            slot += int(quotas.sum())
+            assert np.abs((done - base)[active] - (slot - since) * share).max() < 1.001
+        assert (done == runs).all()
 
 
 def test_exhausted_sources_odd_weights_and_nulls(spark):
