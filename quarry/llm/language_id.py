@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from quarry.llm.common import text_bytes, text_slices
 
 UNDETERMINED = "und"
-# The labelled sample of each language: so many texts, and so many characters from the start of each.
+# The labelled sample of each language: so many texts, and so many characters from a place in each that its id decides.
 SAMPLE_TEXTS = 160
 SAMPLE_CHARS = 400
 # Texts are parsed in stretches of this many bytes, many at a time.
@@ -31,18 +31,25 @@ STRETCH = 512
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Suffix automata of several languages in one transition table.
+    """Suffix automata of several languages, with nothing stored for moves that do not exist.
 
-    ``moves[state * width + symbol]`` is the next state, or 0 if there is none;
     ``symbols`` maps a byte to its symbol, 0 standing for bytes not in the sample.
+    The move of a state stands at ``offset[state] + symbol`` if ``owner`` names the
+    state there; the rows of all states are laid into each other's gaps.
     """
 
     languages: list[str]
     roots: np.ndarray
     place_bits: np.ndarray
     symbols: np.ndarray
-    width: int
-    moves: np.ndarray
+    offset: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+
+    def after(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The next state of each pair, or 0 if there is none."""
+        at = self.offset[state] + symbol
+        return np.where(self.owner[at] == state, self.target[at], 0)
 
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -51,7 +58,9 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows without a label or without a letter are passed over.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    rows = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+    spare = F.greatest(F.length(text_col) - SAMPLE_CHARS, F.lit(0))
+    excerpt = F.substring(F.col(text_col), (F.pmod(F.xxhash64(id_col), spare + 1) + 1).cast("int"), F.lit(SAMPLE_CHARS))
+    rows = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), excerpt.alias("text"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "text")
     chosen = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)
     texts: dict[str, list[str]] = {}
@@ -67,14 +76,39 @@ def language_model(texts: dict[str, list[str]]) -> LanguageModel:
     known = np.unique(np.concatenate([np.empty(0, np.uint8), *[_spaced(s) for s in samples.values()]]))
     symbols[known] = np.arange(1, len(known) + 1)
     symbols[ord("\n")] = symbols[ord(" ")]
-    width, tables, roots, first = len(known) + 1, [np.zeros(len(known) + 1, np.int32)], [], 1
+    # State 0 stands for no move.
+    moves: list[dict[int, int]] = [{}]
+    roots = []
     for sample in samples.values():
-        table = suffix_automaton(symbols[sample].tolist(), width)
-        tables.append(np.where(table > 0, table + first, 0).astype(np.int32).ravel())
+        first = len(moves)
         roots.append(first)
-        first += len(table)
+        moves += [{symbol: state + first for symbol, state in own.items()} for own in suffix_automaton(symbols[sample].tolist())]
     bits = np.log2([max(2, len(s)) for s in samples.values()])
-    return LanguageModel(list(samples), np.array(roots, np.int64), bits, symbols, width, np.concatenate(tables))
+    return LanguageModel(list(samples), np.array(roots, np.int64), bits, symbols, *interleaved(moves, len(known) + 1))
+
+
+def interleaved(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``offset, owner, target`` of a :class:`LanguageModel`: each state's moves at the first place where all of them fit."""
+    total = sum(map(len, moves))
+    size = 2 * total + width * (2 + sum(len(own) > 1 for own in moves))
+    offset, taken, owner, target = np.zeros(len(moves), np.int32), bytearray(size), np.full(size, -1, np.int32), np.zeros(size, np.int32)
+    # States with many moves first: those with one fill the gaps.
+    free: dict[int, int] = {}
+    for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+        own = moves[state]
+        if not own:
+            break
+        least, kind = min(own), len(own)
+        at = taken.find(0, max(least, free.get(kind, 0)))
+        while any(taken[at - least + symbol] for symbol in own):
+            at = taken.find(0, at + 1)
+        free[kind] = at
+        offset[state] = at - least
+        for symbol, after in own.items():
+            place = at - least + symbol
+            taken[place], owner[place], target[place] = 1, state, after
+    end = taken.rfind(1) + 1 + width
+    return offset, owner[:end].copy(), target[:end].copy()
 
 
 def _spaced(data: np.ndarray) -> np.ndarray:
@@ -86,8 +120,8 @@ def letters(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), pattern=r"[^\pL]+", replacement=" ")
 
 
-def suffix_automaton(text: list[int], width: int) -> np.ndarray:
-    """Transition table, state by symbol, of the automaton of all substrings; the root is 0, and so is no move."""
+def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
+    """Moves of each state, by symbol, of the automaton of all substrings; the root is state 0."""
     moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in text:
@@ -113,11 +147,7 @@ def suffix_automaton(text: list[int], width: int) -> np.ndarray:
                     at = link[at]
                 link[target] = link[state] = clone
         last = state
-    table = np.zeros((len(moves), width), dtype=np.int32)
-    for state, own in enumerate(moves):
-        for symbol, target in own.items():
-            table[state, symbol] = target
-    return table
+    return moves
 
 
 def phrase_counts(model: LanguageModel, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -137,17 +167,16 @@ def phrase_counts(model: LanguageModel, data: np.ndarray, starts: np.ndarray) ->
     owner, begin, size = owner[order], begin[order], size[order]
 
     symbols = model.symbols[data]
-    roots = np.tile(model.roots * model.width, (len(owner), 1))
-    state, count = roots.copy(), np.ones((len(owner), languages), dtype=np.int64)
+    roots = np.tile(model.roots, (len(owner), 1))
+    state, count = roots.copy(), np.zeros((len(owner), languages), dtype=np.int64)
     for step in range(int(size[0]) if len(size) else 0):
         live = int(np.searchsorted(-size, -step, side="left"))
         symbol = symbols[begin[:live] + step][:, None]
-        after = model.moves[state[:live] + symbol]
-        ended = after == 0
-        anew = model.moves[roots[:live] + symbol]
-        # A symbol that the language lacks is a phrase of its own.
-        count[:live] += ended + (ended & (anew == 0))
-        state[:live] = np.where(ended, np.where(anew == 0, model.roots, anew), after).astype(np.int64) * model.width
+        after = model.after(state[:live], symbol)
+        anew = model.after(roots[:live], symbol)
+        # A phrase starts where the last one cannot go on; a symbol that the language lacks is one of its own.
+        count[:live] += (after == 0) | (state[:live] == roots[:live])
+        state[:live] = np.where(after > 0, after, np.where(anew > 0, anew, roots[:live]))
     total = np.zeros((texts, languages), dtype=np.int64)
     np.add.at(total, owner, count)
     return total

@@ -25,6 +25,8 @@ SAMPLE_CHARS = 20_000
 PASSES = 3
 # Learning rate, its smoothing, and the penalties on absolute and squared weights.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 3.0, 0.1
+# Share of toxic texts that is assumed when there is no label to learn from.
+PRIOR = 0.05
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 
 def fit_ftrl(texts: list[np.ndarray], labels: list[int]) -> ToxicityModel:
-    """Online logistic regression over distinct features of each text; the bias has no penalty."""
+    """Online logistic regression over distinct features of each text; the bias has no penalty.
+
+    Without any text the model gives every text the score ``PRIOR``.
+    """
+    if not labels:
+        return ToxicityModel(float(np.log(PRIOR / (1 - PRIOR))), np.empty(0, np.int64), np.empty(0))
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
     bias_z = bias_n = 0.0
     for _ in range(PASSES):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from quarry.llm import jobs, language_id, quality, toxicity
-from quarry.llm.common import corpus_table
+from quarry.llm.common import corpus_table, text_bytes
 
 
 @pytest.fixture(scope="module")
@@ -79,12 +79,63 @@ def test_votes_equal_a_plain_comparison_with_every_labelled_text():
 
 def test_the_automaton_holds_exactly_the_substrings():
     text = [1, 2, 2, 1, 2, 3, 1]
-    table = language_id.suffix_automaton(text, 4)
+    moves = language_id.suffix_automaton(text)
     inside = {tuple(text[i:j]) for i in range(7) for j in range(i + 1, 8)}
     for word in inside | {(3, 3), (2, 1, 1), (1, 3)}:
         state = 0
         for at, symbol in enumerate(word):
-            state = table[state, symbol]
+            state = moves[state].get(symbol, 0)
             if not state:
                 break
         assert bool(state) == (word in inside)
+
+
+def phrases_by_search(sample, text):
+    """Phrases of a greedy parse, each found by looking for longer and longer strings in the sample."""
+    count = at = 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at : at + size + 1] in sample:
+            size += 1
+        count, at = count + 1, at + size
+    return max(count, 1)
+
+
+def test_phrase_counts_equal_a_plain_search_in_the_samples():
+    rng = np.random.default_rng(3)
+    texts = {"aa": ["".join(rng.choice(list("abc é"), 300)) for _ in range(3)], "bb": ["".join(rng.choice(list("bcdж "), 200))], "cc": ["x"]}
+    model = language_id.language_model(texts)
+    new = ["".join(rng.choice(list("abcdéжxq "), n)) for n in (1, 2, 30, 100, 200)] + [texts["aa"][1][40:200], "q", ""]
+    plain = language_id.letters(pa.array(new))
+    data, starts = text_bytes(plain)
+    samples = [text_bytes(language_id.letters(pa.array(own)))[0].tobytes().replace(b"\n", b" ") for own in texts.values()]
+    expected = [[phrases_by_search(sample, text.encode()) for sample in samples] for text in plain.to_pylist()]
+    found = language_id.phrase_counts(model, data, starts)
+    # A text that is empty has no stretch to parse.
+    assert found[:-1].tolist() == expected[:-1] and not found[-1].any()
+
+
+def test_without_labels_no_text_is_called_toxic():
+    model = toxicity.fit_ftrl([], [])
+    assert np.allclose(toxicity.toxicity_scores(model, pa.array(["a b c", "", None])), toxicity.PRIOR)
+
+
+def test_regression_equals_a_plain_one_written_feature_by_feature():
+    rng = np.random.default_rng(8)
+    texts = [np.unique(rng.integers(0, 12, 5)).astype("<i4") for _ in range(80)]
+    labels = [int(3 in t) for t in texts]
+    z, n = {}, {}
+    weight = lambda i: 0.0 if i != "bias" and abs(z.get(i, 0.0)) <= toxicity.L1 else -(z.get(i, 0.0) - (0 if i == "bias" else np.sign(z[i]) * toxicity.L1)) / (
+        (toxicity.BETA + n.get(i, 0.0) ** 0.5) / toxicity.ALPHA + (0 if i == "bias" else toxicity.L2)
+    )
+    for _ in range(toxicity.PASSES):
+        for own, label in zip(texts, labels):
+            used = {i: weight(i) for i in ["bias", *own.tolist()]}
+            gradient = 1 / (1 + np.exp(-sum(used.values()))) - label
+            for i, w in used.items():
+                rate = ((n.get(i, 0.0) + gradient**2) ** 0.5 - n.get(i, 0.0) ** 0.5) / toxicity.ALPHA
+                z[i], n[i] = z.get(i, 0.0) + gradient - rate * w, n.get(i, 0.0) + gradient**2
+    model = toxicity.fit_ftrl(texts, labels)
+    kept = {i: weight(i) for i in range(12) if weight(i)}
+    assert np.isclose(model.bias, weight("bias")) and model.features.tolist() == sorted(kept)
+    assert np.allclose(model.weights, [kept[i] for i in sorted(kept)]) and 3 in kept
