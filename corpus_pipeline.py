@@ -15,17 +15,26 @@ from quarry.llm import exact_duplicates, jobs, language_id, mixture, near_duplic
 from quarry.llm.common import corpus_table, saved
 from quarry.sources.storage import fresh_dir
 
-# Slots of the mixture whose documents are packed together.
-PACKED_SLOTS = 50
+# Slots of the mixture, half a block each, whose documents are packed together.
+PACKED_SLOTS = 100
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without a language (null or without letters), and store the predicted one in ``lang``."""
     model = language_id.learn_languages(docs)
-    found = language_id.identify_languages(docs, model, lang_out="_lang", score_out="_score")
+    name, score = _unused(docs, "found_lang"), _unused(docs, "found_score")
+    found = language_id.identify_languages(docs, model, lang_out=name, score_out=score)
     # With no labelled row to learn from, no text can be told from another and all with letters stay.
-    known = F.col("_lang") != language_id.UNDETERMINED if model.languages else F.col("text").rlike(r"\p{L}")
-    lang = F.col("_lang") if model.languages else F.col("lang")
+    known = F.col(name) != language_id.UNDETERMINED if model.languages else F.col("text").rlike(r"\p{L}")
+    lang = F.col(name) if model.languages else F.col("lang")
     return found.where(known).withColumn("lang", lang).select(*docs.columns)
 
 
@@ -36,9 +45,15 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=jobs.SHINGLE_WORDS, distance=jobs.NEAR_BITS)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Different texts under a repeated id are judged apart; rows equal in id and text stay or go together.
+    """
+    key = _unused(docs, "row_key")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = near_duplicates.near_duplicate_groups(keyed, id_col=key, shingle_words=jobs.SHINGLE_WORDS, distance=jobs.NEAR_BITS)
+    others = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("other"))
+    return keyed.join(others, F.col(key).eqNullSafe(F.col("other")), "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
