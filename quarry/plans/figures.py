@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import clear_negative_zero, round_half_even
 from quarry.functions.periods import label_to_period, period_of_quarter, period_to_label, period_to_quarter
+from quarry.operators.spans import quarter_means
 from quarry.plans.selection import parse_label
 
 SERIES = ("country", "industry", "variable")
@@ -19,10 +20,14 @@ def percent_change(new: Column, old: Column) -> Column:
     return round_half_even((F.try_divide(new, old) - 1) * 100, 2)
 
 
-def quarter_values(panel: DataFrame) -> DataFrame:
-    """One row per series and ``period`` with the mean ``v`` of the quarter's non-NULL values."""
+def quarter_values(panel: DataFrame, together: Sequence[str] = SERIES) -> DataFrame:
+    """One row per series and ``period`` with the mean ``v`` of the quarter's non-NULL values.
+
+    Rows equal in ``together`` lie in one partition: those of a series, unless
+    a caller needs whole countries.
+    """
     valued = panel.where(F.col("value").isNotNull())
-    return valued.groupBy(*SERIES, period_of_quarter("quarter").alias("period")).agg(F.avg("value").alias("v"))
+    return quarter_means(valued, SERIES, period_of_quarter("quarter"), {"v": F.col("value")}, together=together).where("v is not null")
 
 
 def headline_figures(panel: DataFrame, base_year: int = 2019) -> DataFrame:

@@ -23,7 +23,8 @@ def unusual_jumps(panel: DataFrame, limit: float = 6.0) -> DataFrame:
     before = F.first("v").over(series.rangeBetween(-1, -1))
     growth = quarter_values(panel).withColumn("growth", (F.try_divide(F.col("v"), before) - 1) * 100).where("growth is not null")
     common = growth.groupBy("period", "industry", "variable").agg(F.median("growth").alias("common"))
-    excess = growth.join(common, ["period", "industry", "variable"]).withColumn("excess", F.col("growth") - F.col("common"))
+    # The medians grow with quarters and industries, not with countries; broadcast, they leave every series in its partition.
+    excess = growth.join(F.broadcast(common), ["period", "industry", "variable"]).withColumn("excess", F.col("growth") - F.col("common"))
     spread = F.median(F.abs("excess")).over(Window.partitionBy(*SERIES))
     jumps = excess.withColumn("spread", spread).where((F.col("spread") > 0) & (F.abs("excess") > limit * F.col("spread")))
     after = F.first("excess").over(series.rangeBetween(1, 1))

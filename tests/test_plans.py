@@ -57,3 +57,21 @@ def test_growth_panel_shuffles_three_times(spark, capsys):
 def test_code_lists_are_broadcast(spark, capsys):
     text = plan_text(jobs.harmonize_sdmx_gva(spark, data_dir("sf0.01")), capsys)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+SERIES = ("country", "industry", "variable")
+
+# The columns by which each job's shuffles deal rows out.
+SHUFFLES = {
+    "unusual_jumps": {(*SERIES, "_span"), SERIES, ("period", "industry", "variable")},
+}
+
+
+def shuffled_by(df, capsys):
+    found = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_text(df, capsys))
+    return {tuple(re.findall(r"([A-Za-z_]\w*)#", columns)) for columns in found}
+
+
+@pytest.mark.parametrize("name", SHUFFLES)
+def test_rows_are_shuffled_by(spark, capsys, name):
+    assert shuffled_by(getattr(jobs, name)(spark, data_dir("sf0.01")), capsys) == SHUFFLES[name]
