@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import round_half_even
 from quarry.functions.periods import label_to_period, period_of_quarter, period_to_quarter
+from quarry.operators.spans import quarter_means
 from quarry.plans.figures import SERIES
 
 # Index series of the coded feed: volume indexes and other indexes.
@@ -25,9 +26,9 @@ def panel_release_diff(old: DataFrame, new: DataFrame, min_change: float = 0.1)
     rows = old.select(*SERIES, "quarter", F.col("value").alias("old"), F.lit(0).alias("side")).unionByName(
         new.select(*SERIES, "quarter", F.col("value").alias("new"), F.lit(1).alias("side")), allowMissingColumns=True
     )
-    quarters = rows.groupBy(*SERIES, period_of_quarter("quarter").alias("period")).agg(
-        F.avg("old").alias("old"), F.avg("new").alias("new"), F.min("side").alias("first"), F.max("side").alias("last")
-    )
+    means = {"old": F.col("old"), "new": F.col("new")}
+    sides = {"first": F.min("side"), "last": F.max("side")}
+    quarters = quarter_means(rows, SERIES, period_of_quarter("quarter"), means, sides)
     revision = F.abs(F.try_divide("new", "old") - 1) * 100
     last = lambda side: period_to_quarter(F.max(F.when(F.col(side).isNotNull(), F.col("period"))))
     return (

@@ -76,3 +76,8 @@ def shuffled_by(df, capsys):
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_rows_are_shuffled_by(spark, capsys, name):
     assert shuffled_by(getattr(jobs, name)(spark, data_dir("sf0.01")), capsys) == SHUFFLES[name]
+
+
+def test_release_diff_groups_spans(spark, capsys):
+    moves = shuffled_by(jobs.panel_release_diff(spark, data_dir("sf0.01")), capsys)
+    assert (*SERIES, "_span") in moves and (*SERIES, "period") not in moves
