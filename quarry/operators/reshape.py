@@ -29,7 +29,9 @@ def to_wide(df: DataFrame, index: Sequence[str], column: str, value: str, values
 
 def pivot_mean(df: DataFrame, index: Sequence[str], column: str, value: str, values: Sequence[str]) -> DataFrame:
     """Long to wide averaging duplicates over non-NULL values; all-NULL rows are dropped."""
-    wide = df.where(F.col(column).isin(*values)).groupBy(*index).pivot(column, list(values)).agg(F.avg(value))
+    # A pivot would group, and move, the rows twice.
+    cells = [F.avg(F.when(F.col(column) == v, F.col(value))).alias(v) for v in values]
+    wide = df.where(F.col(column).isin(*values)).groupBy(*index).agg(*cells)
     keep = F.lit(False)
     for v in values:
         keep = keep | F.col(f"`{v}`").isNotNull()

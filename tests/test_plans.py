@@ -65,6 +65,7 @@ SERIES = ("country", "industry", "variable")
 SHUFFLES = {
     "unusual_jumps": {(*SERIES, "_span"), SERIES, ("period", "industry", "variable")},
     "panel_key_conflicts": {("quarter", *SERIES)},
+    "pivot_variables_mean": {("quarter", "country", "industry")},
 }
 
 
