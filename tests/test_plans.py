@@ -66,6 +66,7 @@ SHUFFLES = {
     "unusual_jumps": {(*SERIES, "_span"), SERIES, ("period", "industry", "variable")},
     "panel_key_conflicts": {("quarter", *SERIES)},
     "pivot_variables_mean": {("quarter", "country", "industry")},
+    "headline_figures": {(*SERIES, "_span"), SERIES},
 }
 
 
