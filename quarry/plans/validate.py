@@ -42,23 +42,27 @@ def series_coverage(panel: DataFrame) -> DataFrame:
 
     ``quarters`` counts distinct quarters with at least one row; ``gaps`` the
     quarters between the first and last that have no row; ``null_values`` the
-    rows whose value is NULL.  Rows are first combined per series and quarter,
-    then per series.
+    rows whose value is NULL.  Rows are first combined per series and span of 32
+    quarters, each of which is one bit of a number, then per series.
     """
     p = F.round(F.col("quarter") * 4).cast("int")
     series = ["country", "industry", "variable"]
-    per_quarter = panel.groupBy(*series, p.alias("_p")).agg(
-        F.min("quarter").alias("_q"),
+    spans = panel.select(*series, "quarter", "value", p.alias("_p"), F.floor(p / 32).alias("_span")).groupBy(*series, "_span").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("_p", F.lit(32)))).alias("_present"),
+        F.min("quarter").alias("_first"),
+        F.max("quarter").alias("_last"),
+        F.min("_p").alias("_from"),
+        F.max("_p").alias("_to"),
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("_nulls"),
     )
-    agg = per_quarter.groupBy(*series).agg(
-        F.min("_q").alias("first_quarter"),
-        F.max("_q").alias("last_quarter"),
-        F.count(F.lit(1)).alias("quarters"),
+    agg = spans.groupBy(*series).agg(
+        F.min("_first").alias("first_quarter"),
+        F.max("_last").alias("last_quarter"),
+        F.sum(F.bit_count("_present")).alias("quarters"),
         F.sum("_rows").alias("rows"),
         F.sum("_nulls").alias("null_values"),
-        (F.max("_p") - F.min("_p") + 1).alias("_span"),
+        (F.max("_to") - F.min("_from") + 1).alias("_span"),
     )
     return agg.select(
         "country",

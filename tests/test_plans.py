@@ -67,6 +67,7 @@ SHUFFLES = {
     "panel_key_conflicts": {("quarter", *SERIES)},
     "pivot_variables_mean": {("quarter", "country", "industry")},
     "headline_figures": {(*SERIES, "_span"), SERIES},
+    "series_coverage": {(*SERIES, "_span"), SERIES},
 }
 
 
