@@ -68,6 +68,7 @@ SHUFFLES = {
     "pivot_variables_mean": {("quarter", "country", "industry")},
     "headline_figures": {(*SERIES, "_span"), SERIES},
     "series_coverage": {(*SERIES, "_span"), SERIES},
+    "dip_recovery": {(*SERIES, "_span"), SERIES},
 }
 
 
