@@ -41,15 +41,14 @@ def cycle_phases(values: DataFrame, falls: int = 2) -> DataFrame:
 def growth_by_cycle_phase(panel: DataFrame) -> DataFrame:
     """Average quarterly growth in percent of every series in each phase of its own country.
 
-    Only series with values above 0 in both end quarters have a rate.  The
-    phases are a table that meets the series' values at their two ends, by
-    country and quarter, so no range of quarters is searched.
+    Only series with values above 0 in both end quarters have a rate.  Phases
+    and series meet by country, in whose partition both already lie; a series
+    is one row there, from which the values at a phase's two ends are taken.
     """
-    values = quarter_values(panel)
-    phases = cycle_phases(values)
-    usable = values.where("v > 0")
-    first = phases.join(usable.select(*SERIES, F.col("period").alias("start"), F.col("v").alias("from")), ["country", "start"])
-    both = first.join(usable.select(*SERIES, F.col("period").alias("end"), F.col("v").alias("to")), [*SERIES, "end"])
+    values = quarter_values(panel, together=["country"])
+    series = values.where("v > 0").groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("period", "v"))).alias("values"))
+    ends = {name: F.try_element_at("values", F.col(end)) for name, end in (("from", "start"), ("to", "end"))}
+    both = series.join(cycle_phases(values), "country").withColumns(ends).where("`from` is not null and `to` is not null")
     rate = F.pow(F.col("to") / F.col("from"), 1 / (F.col("end") - F.col("start"))) - 1
     quarters = [period_to_quarter(c).alias(f"{c}_quarter") for c in ("start", "end")]
     return both.select("country", *quarters, "phase", "industry", "variable", (rate * 100).alias("growth"))

@@ -69,6 +69,7 @@ SHUFFLES = {
     "headline_figures": {(*SERIES, "_span"), SERIES},
     "series_coverage": {(*SERIES, "_span"), SERIES},
     "dip_recovery": {(*SERIES, "_span"), SERIES},
+    "growth_by_cycle_phase": {(*SERIES, "_span"), ("country",)},
 }
 
 
