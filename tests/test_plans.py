@@ -70,6 +70,7 @@ SHUFFLES = {
     "series_coverage": {(*SERIES, "_span"), SERIES},
     "dip_recovery": {(*SERIES, "_span"), SERIES},
     "growth_by_cycle_phase": {(*SERIES, "_span"), ("country",)},
+    "annual_from_quarterly": {("year", *SERIES)},
 }
 
 
