@@ -14,8 +14,8 @@ or when the previous value is 0.  Two options follow common dashboard use:
 Rows are first compacted to ``(series, period, value, copies)``: copies of one
 row are indistinguishable, so the first copy is compared with the preceding
 distinct row and every later copy with an identical value.  The window then
-runs over at most one row per distinct value and quarter of a series, which is
-bounded by the calendar rather than by how often a row is repeated.
+runs over at most one row per distinct value and quarter of a series and
+stretch of the input (one task's share), rather than one per copy.
 """
 
 from __future__ import annotations
@@ -104,10 +104,15 @@ def series_growth(
 
     Output columns are the keys, the quarter, the value and ``growth``.
     """
-    c = compact(df.select(*keys, quarter_col, value_col), [*keys, quarter_col, value_col])
+    row = [*keys, quarter_col, value_col]
+    # Rows of a series that are read together move together, and compress well.
+    # Copies are combined per stretch of the input, so many tasks share a hot group.
+    # Those of several stretches follow each other in the window, like single copies.
+    stretches = df.select(*row, F.spark_partition_id().alias("_stretch")).repartition(*keys, "_stretch")
+    c = compact(stretches, [*row, "_stretch"]).drop("_stretch").repartition(*keys)
     c = c.withColumn("_period", period_of_quarter(quarter_col))
     g = compact_growth(c, keys, gaps, fill, "_period", value_col)
-    return expand_growth(g.drop("_period"), spread_by=[*keys, quarter_col])
+    return expand_growth(g.drop("_period"), spread_by=keys)
 
 
 def quarter_of_year_filter(quarter_of_year: int, quarter_col: str = "quarter") -> Column:

@@ -64,6 +64,7 @@ SERIES = ("country", "industry", "variable")
 # The columns by which each job's shuffles deal rows out.
 SHUFFLES = {
     "unusual_jumps": {(*SERIES, "_span"), SERIES, ("period", "industry", "variable")},
+    "growth_qoq_panel": {(*SERIES, "_stretch"), SERIES, (*SERIES, "_chunk")},
     "panel_key_conflicts": {("quarter", *SERIES)},
     "pivot_variables_mean": {("quarter", "country", "industry")},
     "headline_figures": {(*SERIES, "_span"), SERIES},
