@@ -37,10 +37,14 @@ MOST_PARTS = 20
 
 def merge_by_key(target: DataFrame, new_rows: DataFrame, key=PANEL_KEY) -> DataFrame:
     """Target rows whose key is absent from ``new_rows`` (with their repeats), plus all new rows."""
+    return kept_rows(target, new_rows, key).unionByName(new_rows.select(*PANEL_ORDER))
+
+
+def kept_rows(target: DataFrame, new_rows: DataFrame, key=PANEL_KEY) -> DataFrame:
+    """Target rows whose key is absent from ``new_rows``, with their repeats."""
     keys = new_rows.select(*key).distinct()
     cond = [target[k].eqNullSafe(keys[k]) for k in key]
-    kept = target.join(keys, cond, "left_anti")
-    return kept.select(*PANEL_ORDER).unionByName(new_rows.select(*PANEL_ORDER))
+    return target.join(keys, cond, "left_anti").select(*PANEL_ORDER)
 
 
 def _owner(country: str = "country") -> Column:
@@ -114,7 +118,10 @@ def refresh_quarterly_panel(
     if commits:
         # A workbook may name areas that have not changed; theirs stay as they are stored.
         seed_panel, new = (rows.select(*PANEL_ORDER, _owner()).join(changed, "owner", "left_semi") for rows in (seed_panel, new))
-    merge_by_key(seed_panel, new).write.parquet(f"{table}/rows/part={part}")
+    # The new rows are built once; their keys are read back from the part that holds them.
+    rows = f"{table}/rows/part={part}"
+    new.select(*PANEL_ORDER).write.parquet(rows)
+    kept_rows(seed_panel, spark.read.schema(PANEL_SCHEMA).parquet(rows)).write.mode("append").parquet(rows)
 
     if len(_parts(present)) > MOST_PARTS:
         whole, gathered = uuid.uuid4().hex, f"{table}/state/{uuid.uuid4().hex}"

@@ -1,5 +1,7 @@
 """Refresh and streaming jobs: reruns and restarts reach the same table."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +159,15 @@ def test_first_refresh_is_seed_merged_with_full_build(spark, tmp_path):
     new_keys = {(q, c, i, v) for q, c, i, _, v in new}
     expected = [r for r in seed if (r[0], r[1], r[2], r[4]) not in new_keys] + new
     assert_same_rows(got, expected)
+
+
+def test_refresh_builds_the_new_rows_once(spark, tmp_path, monkeypatch):
+    # Made-up sources: a build that gives other keys each time it is read.
+    t = tables(spark, "sf0.001")
+    drawn = F.udf(lambda n: 2000.0 + random.SystemRandom().randrange(500), "double").asNondeterministic()
+    total = [F.lit("UK").alias("country"), F.lit("Total").alias("industry")]
+    seed = spark.range(500).select((F.col("id") + 2000.0).alias("quarter"), *total, F.lit(1.0).alias("value"), F.lit("v").alias("variable"))
+    new = spark.range(1).select(drawn("id").alias("quarter"), *total, F.lit(2.0).alias("value"), F.lit("v").alias("variable"))
+    monkeypatch.setattr(refresh, "build_quarterly_panel", lambda *sources: new)
+    got = refresh.refresh_quarterly_panel(spark, str(tmp_path / "panel"), seed, t["sdmx_coded_obs"], t["bulletin_files"], t["sheet_cells"], t["code_lists"])
+    assert (got.count(), got.select("quarter").distinct().count()) == (500, 500)
