@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.periods import period_to_quarter
-from quarry.plans.figures import SERIES, quarter_values
+from quarry.plans.figures import SERIES, quarter_values, series_values
 
 
 def cycle_phases(values: DataFrame, falls: int = 2) -> DataFrame:
@@ -46,7 +46,8 @@ def growth_by_cycle_phase(panel: DataFrame) -> DataFrame:
     is one row there, from which the values at a phase's two ends are taken.
     """
     values = quarter_values(panel, together=["country"])
-    series = values.where("v > 0").groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("period", "v"))).alias("values"))
+    above = F.filter("values", lambda x: x["v"] > 0)
+    series = series_values(panel, together=["country"]).select(*SERIES, F.map_from_entries(above).alias("values"))
     ends = {name: F.try_element_at("values", F.col(end)) for name, end in (("from", "start"), ("to", "end"))}
     both = series.join(cycle_phases(values), "country").withColumns(ends).where("`from` is not null and `to` is not null")
     rate = F.pow(F.col("to") / F.col("from"), 1 / (F.col("end") - F.col("start"))) - 1

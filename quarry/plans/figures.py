@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import clear_negative_zero, round_half_even
 from quarry.functions.periods import label_to_period, period_of_quarter, period_to_label, period_to_quarter
-from quarry.operators.spans import quarter_means
+from quarry.operators.spans import quarter_lists, quarter_means
 from quarry.plans.selection import parse_label
 
 SERIES = ("country", "industry", "variable")
@@ -30,6 +30,11 @@ def quarter_values(panel: DataFrame, together: Sequence[str] = SERIES) -> DataFr
     return quarter_means(valued, SERIES, period_of_quarter("quarter"), {"v": F.col("value")}, together=together).where("v is not null")
 
 
+def series_values(panel: DataFrame, together: Sequence[str] = SERIES) -> DataFrame:
+    """One row per series with ``values``: the rows of :func:`quarter_values` as ``(period, v)``, in order."""
+    return quarter_lists(panel.where(F.col("value").isNotNull()), SERIES, period_of_quarter("quarter"), F.col("value"), together)
+
+
 def headline_figures(panel: DataFrame, base_year: int = 2019) -> DataFrame:
     """Each series' latest quarter against the quarter before, the year before and the base-year average.
 
@@ -37,10 +42,12 @@ def headline_figures(panel: DataFrame, base_year: int = 2019) -> DataFrame:
     the calendar: a quarter without a value gives no change.  Series without
     any value are left out.
     """
-    last = quarter_values(panel).groupBy(*SERIES).agg(
-        F.max("period").alias("last"),
-        F.avg(F.when(F.floor(F.col("period") / 4) == base_year, F.col("v"))).alias("base"),
-        F.map_from_entries(F.collect_list(F.struct("period", "v"))).alias("values"),
+    in_base = F.filter("values", lambda x: F.floor(x["period"] / 4) == base_year)
+    last = series_values(panel).select(
+        *SERIES,
+        F.element_at("values", -1)["period"].alias("last"),
+        F.try_divide(F.aggregate(in_base, F.lit(0.0), lambda total, x: total + x["v"]), F.size(in_base)).alias("base"),
+        F.map_from_entries("values").alias("values"),
     )
     at = lambda back: F.try_element_at("values", F.col("last") - back)
     return last.select(
