@@ -117,7 +117,7 @@ def dip_recovery(panel: DataFrame, dips: Sequence[tuple[str, str]] = DIPS) -> Da
     """
     spans = [F.struct(F.lit(parse_label(a)).alias("start"), F.lit(parse_label(b)).alias("end")) for a, b in dips]
     # A series holds one value per calendar quarter, so its list stays short.
-    series = quarter_values(panel).groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("period", "v"))).alias("values"))
+    series = series_values(panel)
     at_start = F.filter("values", lambda x: x["period"] == F.col("dip.start"))
     during = F.filter("values", lambda x: (x["period"] > F.col("dip.start")) & (x["period"] <= F.col("dip.end")))
     back = F.filter("values", lambda x: (x["period"] > F.col("low.period")) & (x["v"] >= F.col("start_value")))

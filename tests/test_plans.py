@@ -90,7 +90,7 @@ def test_release_diff_groups_spans(spark, capsys):
     assert (*SERIES, "_span") in moves and (*SERIES, "period") not in moves
 
 
-@pytest.mark.parametrize("name", ["headline_figures"])
+@pytest.mark.parametrize("name", ["headline_figures", "dip_recovery"])
 def test_series_are_gathered_from_spans(spark, capsys, name):
     # A row per quarter, with the series' names in each, would fill a task's memory.
     assert "inline(" not in plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")), capsys)
