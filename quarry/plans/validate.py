@@ -84,14 +84,17 @@ def sdmx_revisions(coded: DataFrame) -> DataFrame:
     count once.  ``revision`` is latest minus first, NULL when either is NULL.
     """
     key = ["structure_id", "freq", "unit", "s_adj", "na_item", "nace_r2", "geo", "time_period"]
-    # One row per vintage first (repeats of a vintage are copies), then per key.
-    vintages = coded.groupBy(*key, "last_update").agg(F.max("obs_value").alias("obs_value"))
-    agg = vintages.groupBy(*key).agg(
-        F.min_by("obs_value", "last_update").alias("first_value"),
-        F.max_by("obs_value", "last_update").alias("latest_value"),
-        F.count(F.lit(1)).alias("vintages"),
-        F.min("last_update").alias("first_update"),
-        F.max("last_update").alias("latest_update"),
+    # Rows of an observation are as few as the extracts that hold it, so they meet in one partition.
+    # Structs are aggregated over sorted rows: a task holds each row once, in one sort for both groupings.
+    vintages = coded.repartition(*key).groupBy(*key, "last_update").agg(F.max(F.struct("obs_value")).alias("own"))
+    vintage = F.when(F.col("last_update").isNotNull(), F.struct("last_update", "own.obs_value"))
+    agg = vintages.groupBy(*key).agg(F.min(vintage).alias("first"), F.max(vintage).alias("latest"), F.count(F.lit(1)).alias("vintages")).select(
+        *key,
+        F.col("first.obs_value").alias("first_value"),
+        F.col("latest.obs_value").alias("latest_value"),
+        "vintages",
+        F.col("first.last_update").alias("first_update"),
+        F.col("latest.last_update").alias("latest_update"),
     )
     return agg.withColumn("revision", F.col("latest_value") - F.col("first_value"))
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quarry import jobs
+from quarry.sources.sdmx import CODED_KEY
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -72,6 +73,7 @@ SHUFFLES = {
     "dip_recovery": {(*SERIES, "_span"), SERIES},
     "growth_by_cycle_phase": {(*SERIES, "_span"), ("country",)},
     "annual_from_quarterly": {("year", *SERIES)},
+    "sdmx_revisions": {CODED_KEY},
 }
 
 
